@@ -119,7 +119,7 @@ def java_double_string(c: Column | str) -> Column:
         F.sequence(F.lit(0), F.lit(16)),
         lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x),
     )
-    shortest = F.element_at(F.filter(renderings, lambda s: s.try_cast("double") == x), 1)
+    shortest = F.try_element_at(F.filter(renderings, lambda s: s.try_cast("double") == x), F.lit(1))
     digits = F.regexp_replace(
         F.concat(
             F.regexp_extract(shortest, r"^-?([0-9])", 1),
