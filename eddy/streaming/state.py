@@ -1,0 +1,172 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of a micro-batch (possibly in several
+pandas chunks), orders them by the arrival columns, continues from the state
+left by earlier micro-batches and stores the new state.  State is a small
+fixed-size tuple per key (counts and sums), except for sessions, which keep
+one summary row per open session of the key.
+
+Arrow turns a NaN coming back from pandas into NULL, so sums travel with a
+separate NaN flag and are rebuilt in Spark.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship these functions to Python workers by value, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = list(chunks)
+    df = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return df.sort_values(order, kind="mergesort").reset_index(drop=True)
+
+
+def running_count_state(order: list[str]):
+    """State: the key's token count so far.  Emits each row with its running count."""
+
+    def fn(key, chunks, state):
+        df = _rows(chunks, order)
+        seen = state.get[0] if state.exists else 0
+        counts = seen + np.arange(1, len(df) + 1, dtype="int64")
+        state.update((int(counts[-1]),))
+        yield df.assign(count=counts)
+
+    return fn
+
+
+def running_sum_state(order: list[str], value: str):
+    """State: count and sum so far.  Emits each row with running count and sum.
+
+    The sum is extended one value at a time, in order, so it equals a
+    sequential sum across micro-batches.
+    """
+
+    def fn(key, chunks, state):
+        df = _rows(chunks, order)
+        if state.exists:
+            n0, s0, nan0 = state.get
+            s0 = math.nan if nan0 else s0
+        else:
+            n0, s0 = 0, None
+        vals = df[value].to_numpy(dtype="float64")
+        sums = np.empty(len(vals))
+        acc = s0
+        for i, v in enumerate(vals):
+            acc = v if acc is None else acc + v
+            sums[i] = acc
+        counts = n0 + np.arange(1, len(df) + 1, dtype="int64")
+        last = float(sums[-1])
+        state.update((int(counts[-1]), 0.0 if math.isnan(last) else last, math.isnan(last)))
+        yield df.assign(
+            run_count=counts, run_sum=np.where(np.isnan(sums), 0.0, sums), run_sum_nan=np.isnan(sums)
+        )
+
+    return fn
+
+
+def threshold_alert_state(order: list[str], value: str, threshold: float, integer: bool = False):
+    """State: the current segment's count and sum (NaN flag; int sum when ``integer``).
+
+    A reading at or above the threshold reports the segment, then starts the
+    next one holding itself.  Emits each reading with ``exceeded``,
+    ``prior_count`` and the prior sum (NULL below the threshold).
+    """
+
+    def fn(key, chunks, state):
+        df = _rows(chunks, order)
+        if state.exists:
+            count, total, nan = state.get
+            total = math.nan if nan else total
+        else:
+            count, total = 0, 0.0
+        n = len(df)
+        exceeded = np.zeros(n, dtype=bool)
+        prior_count = np.full(n, -1, dtype="int64")
+        prior_sum = np.zeros(n)
+        for i, v in enumerate(df[value].to_numpy(dtype="float64")):
+            if v >= threshold and not math.isnan(v):
+                exceeded[i] = True
+                prior_count[i] = count
+                prior_sum[i] = total
+                count, total = 0, 0.0
+            count += 1
+            if integer:
+                total = _narrow_to_int(total + v)
+            else:
+                total = v if count == 1 else total + v
+        state.update((count, 0.0 if math.isnan(total) else total, math.isnan(total)))
+        yield df.assign(
+            exceeded=exceeded,
+            prior_count=np.where(prior_count >= 0, prior_count.astype("float64"), np.nan),
+            prior_sum=np.where(np.isnan(prior_sum), 0.0, prior_sum),
+            prior_sum_nan=np.isnan(prior_sum),
+        )
+
+    return fn
+
+
+def _narrow_to_int(s: float) -> float:
+    """Java's ``(int)`` of a double: NaN to 0, clamped to the INT range, toward zero."""
+    if math.isnan(s):
+        return 0.0
+    if s >= 2147483647:
+        return 2147483647.0
+    if s <= -2147483648:
+        return -2147483648.0
+    return float(math.trunc(s))
+
+
+def session_state(key_names: list[str], time_us: str, value: str, gap_us: int):
+    """State: the key's sessions as parallel lists (start, last, max, max-is-NaN).
+
+    ``time_us`` holds event times as microseconds since the epoch.
+
+    New rows, however late, are merged in: a row within ``gap_us`` of a
+    session extends it, and sessions that come within the gap of each other
+    merge.  Emits every session of the key after the merge.
+    """
+
+    def fn(key, chunks, state):
+        df = pd.concat(list(chunks), ignore_index=True)
+        spans = []
+        if state.exists:
+            starts, lasts, maxes, nans = state.get
+            for s, l, m, nn in zip(starts, lasts, maxes, nans):
+                spans.append((int(s), int(l), math.nan if nn else float(m)))
+        for t, v in zip(df[time_us].to_numpy(dtype="int64"), df[value].to_numpy(dtype="float64")):
+            spans.append((int(t), int(t), float(v)))
+        spans.sort(key=lambda s: (s[0], s[1]))
+        merged = []
+        for s, l, m in spans:
+            if merged and s - merged[-1][1] <= gap_us:
+                ps, pl, pm = merged[-1]
+                mm = math.nan if (math.isnan(pm) or math.isnan(m)) else max(pm, m)
+                merged[-1] = (ps, max(pl, l), mm)
+            else:
+                merged.append((s, l, m))
+        state.update((
+            [s for s, _, _ in merged],
+            [l for _, l, _ in merged],
+            [0.0 if math.isnan(m) else m for _, _, m in merged],
+            [math.isnan(m) for _, _, m in merged],
+        ))
+        out = {name: [key[i]] * len(merged) for i, name in enumerate(key_names)}
+        yield pd.DataFrame({
+            **out,
+            "start_us": [s for s, _, _ in merged],
+            "last_us": [l for _, l, _ in merged],
+            "max_value": [0.0 if math.isnan(m) else m for _, _, m in merged],
+            "max_nan": [math.isnan(m) for _, _, m in merged],
+        })
+
+    return fn
