@@ -339,7 +339,8 @@ def _alert_stream(rows: DataFrame, keys: list[str], job: StreamJob, thanks: str)
     group = rows.groupBy(*keys) if keys else rows.withColumn("__k", F.lit(1)).groupBy("__k")
     key_cols = ", ".join(f"{k} BIGINT" for k in keys)
     out_schema = (f"{key_cols}, " if keys else "__k INT, ") + (
-        "reading_id BIGINT, speed DOUBLE, exceeded BOOLEAN, prior_count DOUBLE, prior_sum DOUBLE, prior_sum_nan BOOLEAN"
+        "reading_id BIGINT, speed DOUBLE, speed_nan BOOLEAN, exceeded BOOLEAN, prior_count DOUBLE, prior_sum DOUBLE, "
+        "prior_sum_nan BOOLEAN"
     )
     scored = group.applyInPandasWithState(
         st.threshold_alert_state(["reading_id"], "speed", alerts.DEFAULT_THRESHOLD),
@@ -349,8 +350,9 @@ def _alert_stream(rows: DataFrame, keys: list[str], job: StreamJob, thanks: str)
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     prior_sum = F.when(F.col("prior_sum_nan"), F.lit(float("nan"))).otherwise(F.col("prior_sum"))
+    speed = F.when(F.col("speed_nan"), F.lit(float("nan"))).otherwise(F.col("speed"))
     out = scored.select(
-        *keys, "reading_id", "speed", "exceeded",
+        *keys, "reading_id", speed.alias("speed"), "exceeded",
         F.col("prior_count").cast("bigint").alias("prior_count"),
         F.when(F.col("prior_count") > 0, prior_sum / F.col("prior_count")).alias("prior_avg"),
     )

@@ -79,7 +79,8 @@ def threshold_alert_state(order: list[str], value: str, threshold: float, intege
 
     A reading at or above the threshold reports the segment, then starts the
     next one holding itself.  Emits each reading with ``exceeded``,
-    ``prior_count`` and the prior sum (NULL below the threshold).
+    ``prior_count`` and the prior sum (NULL below the threshold); NaN
+    readings come back as 0 with the ``<value>_nan`` flag set.
     """
 
     def fn(key, chunks, state):
@@ -105,7 +106,9 @@ def threshold_alert_state(order: list[str], value: str, threshold: float, intege
             else:
                 total = v if count == 1 else total + v
         state.update((count, 0.0 if math.isnan(total) else total, math.isnan(total)))
+        readings = df[value].to_numpy(dtype="float64")
         yield df.assign(
+            **{value: np.where(np.isnan(readings), 0.0, readings), f"{value}_nan": np.isnan(readings)},
             exceeded=exceeded,
             prior_count=np.where(prior_count >= 0, prior_count.astype("float64"), np.nan),
             prior_sum=np.where(np.isnan(prior_sum), 0.0, prior_sum),
