@@ -107,28 +107,31 @@ def java_double_string(c: Column | str) -> Column:
     Decimal notation with at least one digit after the point for magnitudes in
     [1e-3, 1e7), otherwise ``d.dddE<exp>``; ``NaN``, ``Infinity``, ``-Infinity``,
     ``0.0`` and ``-0.0`` as themselves.  Spark's cast already prints Java's
-    layout; when that text carries 16 or more significant digits the shortest
-    ``%e`` rendering that reads back to the same double is used instead, since
-    some JVMs print one digit too many there.
+    layout, and some JVMs print one or two digits too many when the text has
+    16 or more significant digits; there the nearest renderings with one and
+    two digits fewer are tried and the shortest that reads back to the same
+    double wins.
     """
     x = _col(c)
     jvm = x.cast("string")
     mant = F.regexp_extract(jvm, r"^-?([0-9.]+)", 1)
     sig = F.length(F.regexp_replace(F.regexp_replace(mant, r"\.", ""), r"^0+|0+$", ""))
-    renderings = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x),
-    )
-    shortest = F.try_element_at(F.filter(renderings, lambda s: s.try_cast("double") == x), F.lit(1))
+
+    def rendering(digits_after_point: Column) -> Column:
+        return F.printf(F.concat(F.lit("%."), digits_after_point.cast("string"), F.lit("e")), x)
+
+    two_less = rendering(sig - 3)
+    one_less = rendering(sig - 2)
+    shorter = F.when(two_less.try_cast("double") == x, two_less).when(one_less.try_cast("double") == x, one_less)
     digits = F.regexp_replace(
         F.concat(
-            F.regexp_extract(shortest, r"^-?([0-9])", 1),
-            F.regexp_extract(shortest, r"^-?[0-9]\.?([0-9]*)e", 1),
+            F.regexp_extract(shorter, r"^-?([0-9])", 1),
+            F.regexp_extract(shorter, r"^-?[0-9]\.?([0-9]*)e", 1),
         ),
         r"0+$",
         "",
     )
-    e = F.regexp_extract(shortest, r"e([+-][0-9]+)$", 1).cast("int")
+    e = F.regexp_extract(shorter, r"e([+-][0-9]+)$", 1).cast("int")
     n = F.length(digits)
     fn = F.call_function
     plain = F.when(

@@ -218,6 +218,25 @@ def language_count(spark: SparkSession, source: str, job: StreamJob, size: str =
     return latest_per_key(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key="lang"), ["window_start", "lang"])
 
 
+def language_count_by_arrival_time(spark: SparkSession, source: str, job: StreamJob,
+                                   size: str = "10 seconds") -> DataFrame:
+    """Valid messages per language per window of arrival (processing) time.
+
+    Each row is stamped with the time its micro-batch started, so windows
+    group messages by when they reached the job rather than when they were
+    sent; results depend on arrival and are not repeatable.
+    """
+    msgs = _lang_stream(spark, source, job).withColumn("arrived", F.current_timestamp())
+    counts = (
+        msgs.where("valid")
+        .groupBy(F.window("arrived", size).alias("w"), "lang")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "count")
+    )
+    job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i))
+    return latest_per_key(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key="lang"), ["window_start", "lang"])
+
+
 def sliding_word_count(spark: SparkSession, source: str, job: StreamJob, size: str = "30 seconds",
                        slide: str | None = "5 seconds") -> DataFrame:
     """Trimmed-token counts per window, counting rows however late (update mode)."""
@@ -417,6 +436,11 @@ def resumable_language_count_query(spark: SparkSession, base: str) -> DataFrame:
     return language_count(spark, table_path(base, "feed_messages"), _fresh(spark, "resumable_language_count"))
 
 
+def language_count_by_arrival_time_query(spark: SparkSession, base: str) -> DataFrame:
+    return language_count_by_arrival_time(spark, table_path(base, "feed_messages"),
+                                          _fresh(spark, "language_count_by_arrival_time"))
+
+
 def resumable_sliding_word_count_query(spark: SparkSession, base: str) -> DataFrame:
     return sliding_word_count(spark, table_path(base, "word_lines"), _fresh(spark, "resumable_sliding_word_count"))
 

@@ -167,3 +167,62 @@ def test_late_arrivals(spark, sf001):
         high = ts if high is None else max(high, ts)
     got = {r.reading_id for r in speeds.late_arrivals(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("span", [7, 500])
+def test_alerts_across_many_buckets(spark, sf001, span):
+    """Small order ranges force segments and keys to span many buckets."""
+    from eddy.operators import alerts
+    from eddy.operators.running import order_bucket
+
+    rows = speeds.readings(spark, sf001)
+    for keys, per_sensor in (([], False), (["sensor_id"], True)):
+        src = speeds.sensor_readings(spark, sf001) if per_sensor else rows
+        out = alerts.threshold_alerts(src, keys, ["reading_id"], bucket=order_bucket("reading_id", span)).toPandas()
+        expected = _expected_alerts(sf001, per_sensor, "double")
+        got = {}
+        for r in out.itertuples():
+            got.setdefault(r.reading_id, []).append(
+                (bool(r.exceeded), None if pd.isna(r.prior_count) else int(r.prior_count),
+                 None if pd.isna(r.prior_avg) else r.prior_avg))
+        for rid, exp in expected.items():
+            for (ge, gc, ga), (ee, ec, ea) in zip(sorted(got[rid], key=repr), sorted(exp, key=repr)):
+                assert ge == ee and gc == ec and _same(ea, ga), (rid, got[rid], exp)
+        state = alerts.alert_state(speeds.sensor_readings(spark, sf001), ["sensor_id"], ["reading_id"],
+                                   bucket=order_bucket("reading_id", span))
+        want = {r.sensor_id: r for r in speeds.speed_alert_state_per_sensor(spark, sf001).collect()}
+        for r in state.collect():
+            w = want[r.sensor_id]
+            assert (r.readings, r.breaches, r.open_count) == (w.readings, w.breaches, w.open_count)
+            assert _same(w.open_avg, r.open_avg)
+
+
+@pytest.mark.parametrize("span", [3, 1000])
+def test_running_totals_across_many_buckets(spark, sf001, span):
+    from eddy.operators.running import order_bucket, running_totals
+
+    rows = views.valid_views(spark, sf001)
+    small = running_totals(rows, ["page"], ["line_id"], "seconds", bucket=order_bucket("line_id", span))
+    big = running_totals(rows, ["page"], ["line_id"], "seconds")
+    def rows_of(df):
+        return sorted((r.line_id, r.page, r.run_count, "NaN" if math.isnan(r.run_sum) else round(r.run_sum, 6))
+                      for r in df.collect())
+
+    a, b = rows_of(small), rows_of(big)
+    assert a == b
+
+
+def test_integer_alerts_across_buckets(spark, sf001):
+    from eddy.operators import alerts
+    from eddy.operators.running import order_bucket
+
+    out = alerts.threshold_alerts_integer(speeds.readings(spark, sf001), [], ["reading_id"],
+                                          bucket=order_bucket("reading_id", 11)).toPandas()
+    expected = _expected_alerts(sf001, False, "int")
+    got = {}
+    for r in out.itertuples():
+        got.setdefault(r.reading_id, []).append(
+            (bool(r.exceeded), None if pd.isna(r.prior_count) else int(r.prior_count),
+             None if pd.isna(r.prior_avg) else int(r.prior_avg)))
+    for rid, exp in expected.items():
+        assert sorted(got[rid], key=repr) == sorted(exp, key=repr), rid
