@@ -11,7 +11,7 @@ from eddy.functions.text import (
     JAVA_DOUBLE_PATTERN,
     clamp_int_trunc,
     is_java_double,
-    java_double_string,
+    with_java_double_text,
     parse_java_double,
     round_half_up,
     split_fields,
@@ -24,7 +24,7 @@ __all__ = [
     "clamp_int_trunc",
     "is_java_double",
     "is_object",
-    "java_double_string",
+    "with_java_double_text",
     "member_as_text",
     "parse_java_double",
     "parse_json",

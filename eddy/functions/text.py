@@ -12,11 +12,11 @@ against: ``Double.parseDouble`` for numbers, ``String.split`` for fields,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that Java's String.trim removes: every code point up to U+0020.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROLS = "".join(chr(i) for i in range(0x21))
 
 # The Java floating literal grammar accepted by Double.parseDouble after trimming:
 # optional sign, then NaN, Infinity, a decimal literal with optional exponent or
@@ -39,7 +39,7 @@ def strip_controls(c: Column | str) -> Column:
     Spark's ``trim`` only removes spaces; no-break spaces and other Unicode
     spaces are deliberately kept, as Java's ``trim`` keeps them.
     """
-    return F.regexp_replace(_col(c), _EDGE_CONTROLS, "")
+    return F.call_function("btrim", _col(c), F.lit(_EDGE_CONTROLS))
 
 
 def is_java_double(c: Column | str) -> Column:
@@ -101,39 +101,58 @@ def clamp_int_trunc(c: Column | str) -> Column:
     )
 
 
-def java_double_string(c: Column | str) -> Column:
-    """Print a double as Java does: shortest round-trip digits in Java's layout.
+def with_java_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: the double column ``value`` printed as Java prints it.
 
-    Decimal notation with at least one digit after the point for magnitudes in
-    [1e-3, 1e7), otherwise ``d.dddE<exp>``; ``NaN``, ``Infinity``, ``-Infinity``,
-    ``0.0`` and ``-0.0`` as themselves.  Spark's cast already prints Java's
-    layout, and some JVMs print one or two digits too many when the text has
-    16 or more significant digits; there the nearest renderings with one and
-    two digits fewer are tried and the shortest that reads back to the same
-    double wins.
+    Shortest round-trip digits in Java's layout: decimal notation with at
+    least one digit after the point for magnitudes in [1e-3, 1e7), otherwise
+    ``d.dddE<exp>``; ``NaN``, ``Infinity``, ``-Infinity``, ``0.0`` and
+    ``-0.0`` as themselves.  Spark's cast already prints Java's layout, and
+    some JVMs print one or two digits too many when the text has 16 or more
+    significant digits; there the nearest renderings with one and two digits
+    fewer are tried and the shortest that reads back to the same double wins.
+
+    The work is split over a few projections so that each intermediate value
+    is computed once per row and the generated code stays small.
     """
-    x = _col(c)
-    jvm = x.cast("string")
-    mant = F.regexp_extract(jvm, r"^-?([0-9.]+)", 1)
-    sig = F.length(F.regexp_replace(F.regexp_replace(mant, r"\.", ""), r"^0+|0+$", ""))
+    x = F.col("__jd_x")
+    fn = F.call_function
 
     def rendering(digits_after_point: Column) -> Column:
         return F.printf(F.concat(F.lit("%."), digits_after_point.cast("string"), F.lit("e")), x)
 
-    two_less = rendering(sig - 3)
-    one_less = rendering(sig - 2)
-    shorter = F.when(two_less.try_cast("double") == x, two_less).when(one_less.try_cast("double") == x, one_less)
-    digits = F.regexp_replace(
-        F.concat(
-            F.regexp_extract(shorter, r"^-?([0-9])", 1),
-            F.regexp_extract(shorter, r"^-?[0-9]\.?([0-9]*)e", 1),
+    staged = df.withColumn("__jd_x", F.col(value)).withColumn("__jd_jvm", x.cast("string"))
+    mant = F.regexp_extract(F.col("__jd_jvm"), r"^-?([0-9.]+)", 1)
+    # Texts of 16 characters or fewer cannot hold 16 significant digits.
+    staged = staged.withColumn(
+        "__jd_sig",
+        F.when(
+            F.length("__jd_jvm") > 16,
+            F.length(F.regexp_replace(F.regexp_replace(mant, r"\.", ""), r"^0+|0+$", "")),
         ),
-        r"0+$",
-        "",
     )
-    e = F.regexp_extract(shorter, r"e([+-][0-9]+)$", 1).cast("int")
+    plain_case = F.when(F.length("__jd_jvm") <= 16, F.lit(True)).otherwise(
+        F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) | (x == 0) | (F.col("__jd_sig") < 16)
+    )
+    staged = staged.withColumn("__jd_plain", plain_case).withColumn(
+        "__jd_c2", F.when(~F.col("__jd_plain"), rendering(F.col("__jd_sig") - 3))
+    ).withColumn("__jd_c1", F.when(~F.col("__jd_plain"), rendering(F.col("__jd_sig") - 2)))
+    staged = staged.withColumn(
+        "__jd_short",
+        F.when(F.col("__jd_c2").try_cast("double") == x, F.col("__jd_c2"))
+        .when(F.col("__jd_c1").try_cast("double") == x, F.col("__jd_c1")),
+    )
+    short = F.col("__jd_short")
+    staged = staged.withColumn(
+        "__jd_digits",
+        F.regexp_replace(
+            F.concat(F.regexp_extract(short, r"^-?([0-9])", 1), F.regexp_extract(short, r"^-?[0-9]\.?([0-9]*)e", 1)),
+            r"0+$",
+            "",
+        ),
+    ).withColumn("__jd_e", F.regexp_extract(short, r"e([+-][0-9]+)$", 1).cast("int"))
+    digits, e = F.col("__jd_digits"), F.col("__jd_e")
     n = F.length(digits)
-    fn = F.call_function
     plain = F.when(
         e >= 0,
         F.concat(
@@ -153,6 +172,5 @@ def java_double_string(c: Column | str) -> Column:
         F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
         F.when((e >= -3) & (e < 7), plain).otherwise(sci),
     )
-    return F.when(
-        F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) | (x == 0) | (sig < 16), jvm
-    ).otherwise(F.coalesce(shortened, jvm))
+    text = F.when(F.col("__jd_plain") | short.isNull(), F.col("__jd_jvm")).otherwise(shortened)
+    return staged.withColumn(out, text).drop(*[c for c in staged.columns if c.startswith("__jd_")])

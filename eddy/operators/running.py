@@ -3,7 +3,7 @@
 A running count or sum per key emits one row per input row.  A plain window
 ``partitionBy(key).orderBy(id)`` sends every row of a key to one task, so a
 key holding a third of the feed would serialise a third of the work.  Here
-each key's rows are cut into order ranges ("buckets", by default 2^16
+each key's rows are cut into order ranges ("buckets", by default 2^14
 arrival ids each):
 
 1. one window per ``(key, bucket)`` computes the running values inside the bucket;
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SPAN = 1 << 16
+DEFAULT_BUCKET_SPAN = 1 << 14
 
 
 def order_bucket(order_col: str | Column, span: int = DEFAULT_BUCKET_SPAN) -> Column:
@@ -57,7 +57,7 @@ def running_totals(
 ) -> DataFrame:
     """Add the running count (and sum of ``value``) per key, inclusive, in ``order``.
 
-    ``bucket`` defaults to 2^16-wide ranges of the first order column.  Rows that
+    ``bucket`` defaults to 2^14-wide ranges of the first order column.  Rows that
     tie in ``order`` must be interchangeable (redelivered copies are).
     """
     keys = list(keys)

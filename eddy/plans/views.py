@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions import java_double_string
+from eddy.functions import with_java_double_text
 from eddy.operators import parse
 from eddy.operators.running import count_windows, running_totals
 from eddy.operators.windows import session_agg, windowed_agg
@@ -39,8 +39,8 @@ def running_page_view_average(spark: SparkSession, base: str) -> DataFrame:
 
 def render_result_lines(spark: SparkSession, base: str) -> DataFrame:
     """Running page-view averages printed as ``(page,average)`` text lines."""
-    avg = running_page_view_average(spark, base)
-    return avg.select("line_id", tuple_text(F.col("page"), java_double_string("average")).alias("text"))
+    avg = with_java_double_text(running_page_view_average(spark, base), "average", "average_text")
+    return avg.select("line_id", tuple_text("page", "average_text").alias("text"))
 
 
 def running_user_view_average(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eddy.functions import allow_duplicate_keys, java_double_string, parse_java_double, typed_member
+from eddy.functions import allow_duplicate_keys, parse_java_double, typed_member, with_java_double_text
 from eddy.functions.json import is_object, parse_json
 from eddy.operators import alerts, parse
 from eddy.operators.combine import tumbling_window_join
@@ -37,6 +37,7 @@ from eddy.streaming.runner import (
     run_until_done,
     trigger_args,
     write_batch,
+    write_text_batch,
 )
 
 WINDOW_COUNT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, {key} STRING, count BIGINT"
@@ -341,11 +342,19 @@ def running_page_view_average(spark: SparkSession, source: str, job: StreamJob)
     )
     total = F.when(F.col("run_sum_nan"), F.lit(float("nan"))).otherwise(F.col("run_sum"))
     out = totals.select("line_id", "page", (total / F.col("run_count")).alias("average"))
-    job.file_sink(out, "averages")
-    job.file_sink(out.select(F.concat(F.lit("("), F.col("page"), F.lit(","), java_double_string("average"), F.lit(")")).alias("value")),
-                  "averages_text", fmt="text")
+    out = with_java_double_text(out, "average", "average_text").withColumn(
+        "text", F.concat(F.lit("("), F.col("page"), F.lit(","), F.col("average_text"), F.lit(")"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch.select("line_id", "page", "average"), job.out("averages"), batch_id)
+        write_text_batch(batch, "text", job.out("averages_text"), batch_id)
+        batch.unpersist()
+
+    job.batches(out, "averages", handle, mode="append")
     job.file_sink(parsed.where(~F.col("valid")).select("line_id", "line"), "quarantine")
-    return _read_sink(spark, job.out("averages"), RUNNING_AVG_SCHEMA)
+    return read_batches(spark, job.out("averages"), RUNNING_AVG_SCHEMA)
 
 
 # --------------------------------------------------------------- alerts
@@ -375,7 +384,7 @@ def _alert_stream(rows: DataFrame, keys: list[str], job: StreamJob, thanks: str)
         F.col("prior_count").cast("bigint").alias("prior_count"),
         F.when(F.col("prior_count") > 0, prior_sum / F.col("prior_count")).alias("prior_avg"),
     )
-    return out.withColumn("message", alerts.alert_message("prior_count", java_double_string("prior_avg"), "speed", thanks))
+    return alerts.with_alert_message(out, "speed", thanks)
 
 
 def speed_alerts(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
@@ -387,9 +396,15 @@ def speed_alerts(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
     rows = _source(spark, source, "speed_readings", job)
     rows = rows.select("reading_id", parse_java_double("line").alias("speed")).where(F.col("speed").isNotNull())
     out = _alert_stream(rows, [], job, alerts.THANKS_MESSAGE)
-    job.file_sink(out, "alerts")
-    job.file_sink(out.select(F.col("message").alias("value")), "messages_text", fmt="text")
-    return _read_sink(spark, job.out("alerts"), ALERT_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch, job.out("alerts"), batch_id)
+        write_text_batch(batch, "message", job.out("messages_text"), batch_id)
+        batch.unpersist()
+
+    job.batches(out, "alerts", handle, mode="append")
+    return read_batches(spark, job.out("alerts"), ALERT_SCHEMA)
 
 
 def speed_alerts_per_sensor(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:

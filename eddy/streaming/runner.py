@@ -82,6 +82,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def write_text_batch(df: DataFrame, column: str, path: str, batch_id: int) -> None:
+    """Write one micro-batch's ``column`` as text lines, replacing any earlier attempt."""
+    df.select(F.col(column).alias("value")).write.mode("overwrite").text(f"{path}/batch_id={batch_id}")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what :func:`write_batch` wrote, without the batch column."""
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import brute
 from eddy.functions import (
     clamp_int_trunc,
-    java_double_string,
+    with_java_double_text,
     parse_java_double,
     round_half_up,
     split_fields,
@@ -65,7 +65,7 @@ def test_java_double_string(spark):
               math.nan, math.inf, -math.inf, 2.0e23, 56.25, 65.0, 1.0 / 3, 2.82879384806159e17, -7.5, 1e-3 * 3,
               1.7976931348623157e308, 100.0, 12345.678]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    for r in df.select("x", java_double_string("x").alias("s")).collect():
+    for r in with_java_double_text(df, "x", "s").collect():
         assert r.s == brute.java_double_str(r.x), (r.x, r.s)
 
 
@@ -81,5 +81,5 @@ def test_java_double_string_random(spark):
     rnd = random.Random(7)
     values = [rnd.uniform(0, 200) / rnd.randint(1, 9) for _ in range(3000)] + [rnd.uniform(-1e-6, 1e12) for _ in range(1000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    bad = [(r.x, r.s) for r in df.select("x", java_double_string("x").alias("s")).collect() if r.s != brute.java_double_str(r.x)]
+    bad = [(r.x, r.s) for r in with_java_double_text(df, "x", "s").collect() if r.s != brute.java_double_str(r.x)]
     assert not bad, bad[:5]
