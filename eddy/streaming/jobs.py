@@ -275,21 +275,28 @@ def salary_department_join(spark: SparkSession, salary_source: str, dept_source:
 SESSION_SCHEMA = "user_key STRING, page STRING, session_start TIMESTAMP, session_end TIMESTAMP, max_view_time DOUBLE"
 
 
-def session_max_view_time(spark: SparkSession, source: str, job: StreamJob, gap_seconds: int = 10) -> DataFrame:
+def session_max_view_time(spark: SparkSession, source: str, job: StreamJob, gap_seconds: int = 10,
+                          key_buckets: int = 1024) -> DataFrame:
     """Longest view per user, page and session; late rows extend or merge sessions.
 
     Each (user, page) keeps its sessions in state and re-emits all of them
     when it changes, so a session is never split by a restart or late row.
+    Keys are hashed into ``key_buckets`` state groups to bound Python calls
+    per micro-batch.
     """
     rows = parse.parse_session_line(_source(spark, source, "session_lines", job))
     rows = rows.where(F.col("valid") & F.col("ts").isNotNull()).select(
         "user_key", "page", F.unix_micros("ts").alias("ts_us"), "view_time"
     )
     keys = ["user_key", "page"]
-    sessions = rows.groupBy(*keys).applyInPandasWithState(
+    rows = rows.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(key_buckets)))
+    sessions = rows.groupBy("__bucket").applyInPandasWithState(
         st.session_state(keys, "ts_us", "view_time", gap_seconds * 1_000_000),
         outputStructType="user_key STRING, page STRING, start_us BIGINT, last_us BIGINT, max_value DOUBLE, max_nan BOOLEAN",
-        stateStructType="starts ARRAY<BIGINT>, lasts ARRAY<BIGINT>, maxes ARRAY<DOUBLE>, nans ARRAY<BOOLEAN>",
+        stateStructType=(
+            "user_key ARRAY<STRING>, page ARRAY<STRING>, start_us ARRAY<BIGINT>, last_us ARRAY<BIGINT>, "
+            "max_value ARRAY<DOUBLE>, max_nan ARRAY<BOOLEAN>"
+        ),
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
@@ -308,21 +315,24 @@ def session_max_view_time(spark: SparkSession, source: str, job: StreamJob, gap_
 RUNNING_WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, count BIGINT"
 
 
-def running_word_count(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+def running_word_count(spark: SparkSession, source: str, job: StreamJob, word_buckets: int = 1024) -> DataFrame:
     """Running count per word across micro-batches, one row per token.
 
     Input files must arrive in line_id order; within a micro-batch each word's
-    tokens are ordered by (line_id, pos).  The count per word is state.
+    tokens are ordered by (line_id, pos).  Words are hashed into
+    ``word_buckets`` state groups, each keeping the counts of its words, so a
+    micro-batch costs a fixed number of Python calls.
     """
     toks = parse.tokens(_source(spark, source, "word_lines", job)).select("line_id", "pos", "word")
-    counted = toks.groupBy("word").applyInPandasWithState(
-        st.running_count_state(["line_id", "pos"]),
-        outputStructType=RUNNING_WORD_SCHEMA,
-        stateStructType="count BIGINT",
+    toks = toks.withColumn("__bucket", F.pmod(F.xxhash64("word"), F.lit(word_buckets)))
+    counted = toks.groupBy("__bucket").applyInPandasWithState(
+        st.keyed_running_count_state(["line_id", "pos"], "word"),
+        outputStructType=RUNNING_WORD_SCHEMA + ", __bucket BIGINT",
+        stateStructType="words ARRAY<STRING>, counts ARRAY<BIGINT>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    job.file_sink(counted, "counts")
+    job.file_sink(counted.drop("__bucket"), "counts")
     return _read_sink(spark, job.out("counts"), RUNNING_WORD_SCHEMA)
 
 

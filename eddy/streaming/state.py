@@ -31,15 +31,23 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return df.sort_values(order, kind="mergesort").reset_index(drop=True)
 
 
-def running_count_state(order: list[str]):
-    """State: the key's token count so far.  Emits each row with its running count."""
+def keyed_running_count_state(order: list[str], key: str):
+    """Running count per ``key`` for a group holding many keys (a hash bucket).
 
-    def fn(key, chunks, state):
+    State: the counts so far of every key seen in the bucket, as two parallel
+    arrays.  Grouping many keys per call keeps the number of Python calls per
+    micro-batch fixed, however many distinct keys arrive.
+    """
+
+    def fn(bucket, chunks, state):
         df = _rows(chunks, order)
-        seen = state.get[0] if state.exists else 0
-        counts = seen + np.arange(1, len(df) + 1, dtype="int64")
-        state.update((int(counts[-1]),))
-        yield df.assign(count=counts)
+        seen = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        before = df[key].map(seen).fillna(0).astype("int64")
+        counts = before + df.groupby(key, sort=False).cumcount().astype("int64") + 1
+        out = df.assign(count=counts)
+        seen.update(out.groupby(key, sort=False)["count"].max().to_dict())
+        state.update((list(seen.keys()), [int(v) for v in seen.values()]))
+        yield out
 
     return fn
 
@@ -130,46 +138,48 @@ def _narrow_to_int(s: float) -> float:
 
 
 def session_state(key_names: list[str], time_us: str, value: str, gap_us: int):
-    """State: the key's sessions as parallel lists (start, last, max, max-is-NaN).
-
-    ``time_us`` holds event times as microseconds since the epoch.
+    """Sessions of many keys per group (a hash bucket of the keys).
 
+    State: every session of every key in the bucket as parallel arrays (key
+    parts, first and last time in microseconds, largest value, NaN flag).
     New rows, however late, are merged in: a row within ``gap_us`` of a
-    session extends it, and sessions that come within the gap of each other
-    merge.  Emits every session of the key after the merge.
+    session extends it and sessions that come within the gap merge.  Emits
+    every session of each key that received rows.
     """
+    cols = [*key_names, "start_us", "last_us", "max_value", "max_nan"]
 
-    def fn(key, chunks, state):
+    def fn(bucket, chunks, state):
         df = pd.concat(list(chunks), ignore_index=True)
-        spans = []
-        if state.exists:
-            starts, lasts, maxes, nans = state.get
-            for s, l, m, nn in zip(starts, lasts, maxes, nans):
-                spans.append((int(s), int(l), math.nan if nn else float(m)))
-        for t, v in zip(df[time_us].to_numpy(dtype="int64"), df[value].to_numpy(dtype="float64")):
-            spans.append((int(t), int(t), float(v)))
-        spans.sort(key=lambda s: (s[0], s[1]))
-        merged = []
-        for s, l, m in spans:
-            if merged and s - merged[-1][1] <= gap_us:
-                ps, pl, pm = merged[-1]
-                mm = math.nan if (math.isnan(pm) or math.isnan(m)) else max(pm, m)
-                merged[-1] = (ps, max(pl, l), mm)
-            else:
-                merged.append((s, l, m))
-        state.update((
-            [s for s, _, _ in merged],
-            [l for _, l, _ in merged],
-            [0.0 if math.isnan(m) else m for _, _, m in merged],
-            [math.isnan(m) for _, _, m in merged],
-        ))
-        out = {name: [key[i]] * len(merged) for i, name in enumerate(key_names)}
-        yield pd.DataFrame({
-            **out,
-            "start_us": [s for s, _, _ in merged],
-            "last_us": [l for _, l, _ in merged],
-            "max_value": [0.0 if math.isnan(m) else m for _, _, m in merged],
-            "max_nan": [math.isnan(m) for _, _, m in merged],
+        vals = df[value].to_numpy(dtype="float64")
+        fresh = pd.DataFrame({
+            **{k: df[k] for k in key_names},
+            "start_us": df[time_us].astype("int64"),
+            "last_us": df[time_us].astype("int64"),
+            "max_value": np.where(np.isnan(vals), 0.0, vals),
+            "max_nan": np.isnan(vals),
         })
+        if state.exists:
+            old = pd.DataFrame(dict(zip(cols, state.get)))
+        else:
+            old = pd.DataFrame({c: pd.Series(dtype=fresh[c].dtype) for c in cols})
+        touched = fresh[key_names].drop_duplicates()
+        hit = old.merge(touched, on=key_names, how="left", indicator=True)["_merge"].eq("both").to_numpy()
+        keep, redo = old[~hit], old[hit]
+        spans = pd.concat([redo, fresh], ignore_index=True).sort_values([*key_names, "start_us"], kind="mergesort")
+        reach = spans.groupby(key_names, sort=False)["last_us"].cummax()
+        prev = reach.groupby([spans[k] for k in key_names], sort=False).shift(1)
+        starts_new = prev.isna() | (spans["start_us"] - prev > gap_us)
+        spans = spans.assign(__sid=starts_new.cumsum().to_numpy())
+        merged = spans.groupby("__sid", sort=False).agg(
+            **{k: (k, "first") for k in key_names},
+            start_us=("start_us", "min"),
+            last_us=("last_us", "max"),
+            max_value=("max_value", "max"),
+            max_nan=("max_nan", "any"),
+        ).reset_index(drop=True)
+        merged["max_value"] = np.where(merged["max_nan"], 0.0, merged["max_value"])
+        new_state = pd.concat([keep[cols], merged[cols]], ignore_index=True)
+        state.update(tuple(new_state[c].tolist() for c in cols))
+        yield merged[cols]
 
     return fn
