@@ -92,7 +92,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     line reader loses.  The empty piece after a final newline is dropped.
     Meant for bounded-size files, as a socket or log feed is rolled into.
     """
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     parts = whole.select(
         F.col("_metadata.file_path").alias("file"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"),
@@ -104,7 +104,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines_stream(spark: SparkSession, path: str) -> DataFrame:
     """Streaming form of :func:`read_lines`: new text files as they land."""
-    whole = spark.readStream.option("wholetext", "true").text(path)
+    whole = spark.readStream.text(path, wholetext=True)
     parts = whole.select(
         F.col("_metadata.file_path").alias("file"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"),
