@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eddy.functions import with_java_double_text
 from eddy.operators import parse
 from eddy.operators.running import count_windows, running_totals
-from eddy.operators.windows import session_agg, windowed_agg
+from eddy.operators.windows import split_session_agg, windowed_agg
 from eddy.sources import read_table, tuple_text
 
 
@@ -78,13 +78,13 @@ def sliding_page_view_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def session_max_view_time(spark: SparkSession, base: str) -> DataFrame:
     """Longest view per user and page in each session closed by 10 seconds of silence."""
-    return session_agg(valid_sessions(spark, base), ["user_key", "page"], [F.max("view_time").alias("max_view_time")])
+    return split_session_agg(valid_sessions(spark, base), ["user_key", "page"], [F.max("view_time").alias("max_view_time")])
 
 
 def session_view_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-user sessions across pages: views, distinct pages, total and longest view."""
     rows = valid_sessions(spark, base).dropDuplicates(["line_id"])
-    return session_agg(
+    return split_session_agg(
         rows,
         ["user_key"],
         [

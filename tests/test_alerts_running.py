@@ -226,3 +226,21 @@ def test_integer_alerts_across_buckets(spark, sf001):
              None if pd.isna(r.prior_avg) else int(r.prior_avg)))
     for rid, exp in expected.items():
         assert sorted(got[rid], key=repr) == sorted(exp, key=repr), rid
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 7, 3600])
+def test_split_sessions_match_session_windows(spark, sf001, bucket_seconds):
+    from pyspark.sql import functions as F
+
+    from eddy.operators.windows import session_agg, split_session_agg
+
+    rows = views.valid_sessions(spark, sf001)
+    aggs = [F.count(F.lit(1)).alias("views"), F.max("view_time").alias("m")]
+    a = split_session_agg(rows, ["user_key"], aggs, bucket_seconds=bucket_seconds)
+    b = session_agg(rows, ["user_key"], aggs)
+
+    def rows_of(df):
+        return sorted((r.user_key, r.session_start, r.session_end, r.views, "NaN" if math.isnan(r.m) else r.m)
+                      for r in df.collect())
+
+    assert rows_of(a) == rows_of(b)
