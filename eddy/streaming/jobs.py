@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eddy.functions import allow_duplicate_keys, parse_java_double, typed_member, with_java_double_text
+from eddy.functions import (
+    allow_duplicate_keys,
+    parse_java_double,
+    round_half_up,
+    typed_member,
+    with_java_double_text,
+)
 from eddy.functions.json import is_object, parse_json
 from eddy.operators import alerts, parse
 from eddy.operators.combine import tumbling_window_join
@@ -183,12 +189,34 @@ def merged_line_streams(spark: SparkSession, word_source: str, number_source: st
 
 
 def numeric_line_filter(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
-    """Numeric lines of number_lines, written as text lines and as a table."""
+    """Numeric lines of number_lines, untrimmed, as a table and as text lines."""
     rows = _source(spark, source, "number_lines", job)
     kept = rows.where(parse_java_double("line").isNotNull()).select("line_id", "line")
-    job.file_sink(kept, "kept")
-    job.file_sink(kept.select(F.col("line").alias("value")), "kept_text", fmt="text")
-    return _read_sink(spark, job.out("kept"), "line_id BIGINT, line STRING")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch, job.out("kept"), batch_id)
+        write_text_batch(batch, "line", job.out("kept_text"), batch_id)
+        batch.unpersist()
+
+    job.batches(kept, "kept", handle, mode="append")
+    return read_batches(spark, job.out("kept"), "line_id BIGINT, line STRING")
+
+
+def numeric_line_rounding(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+    """Numeric lines rounded half up to BIGINT, as a table and as text lines."""
+    rows = _source(spark, source, "number_lines", job)
+    value = parse_java_double("line")
+    rounded = rows.where(value.isNotNull()).select("line_id", round_half_up(value).alias("value"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch, job.out("values"), batch_id)
+        write_text_batch(batch.withColumn("text", F.col("value").cast("string")), "text", job.out("values_text"), batch_id)
+        batch.unpersist()
+
+    job.batches(rounded, "values", handle, mode="append")
+    return read_batches(spark, job.out("values"), "line_id BIGINT, value BIGINT")
 
 
 # ------------------------------------------------------- windowed counts
@@ -440,6 +468,27 @@ def _fresh(spark: SparkSession, name: str) -> StreamJob:
     return StreamJob(new_run_dir(spark, name))
 
 
+def numeric_line_filter_query(spark: SparkSession, base: str) -> DataFrame:
+    return numeric_line_filter(spark, table_path(base, "number_lines"), _fresh(spark, "numeric_line_filter"))
+
+
+def numeric_line_rounding_query(spark: SparkSession, base: str) -> DataFrame:
+    return numeric_line_rounding(spark, table_path(base, "number_lines"), _fresh(spark, "numeric_line_rounding"))
+
+
+def language_count_tumbling_query(spark: SparkSession, base: str) -> DataFrame:
+    return language_count(spark, table_path(base, "feed_messages"), _fresh(spark, "language_count_tumbling"))
+
+
+def sliding_word_count_query(spark: SparkSession, base: str) -> DataFrame:
+    return sliding_word_count(spark, table_path(base, "word_lines"), _fresh(spark, "sliding_word_count"))
+
+
+def salary_department_join_query(spark: SparkSession, base: str) -> DataFrame:
+    return salary_department_join(spark, table_path(base, "salary_lines"), table_path(base, "dept_lines"),
+                                  _fresh(spark, "salary_department_join"))
+
+
 def ingest_line_feed_query(spark: SparkSession, base: str) -> DataFrame:
     return ingest_line_feed(spark, table_path(base, "word_lines"), _fresh(spark, "ingest_line_feed"))
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.plans import messages, speeds, views, words
+from eddy.plans import messages, parsing, speeds, views, words
 from eddy.sources import ID_COLUMN, table_path
 from eddy.streaming import jobs
 
@@ -72,6 +72,8 @@ def _run_in_two_steps(spark, sf001, scratch, name, run):
         ("word_lines", jobs.sliding_word_count, words.sliding_word_count, None),
         ("session_lines", jobs.session_max_view_time, views.session_max_view_time, None),
         ("speed_readings", jobs.distinct_speed_readings, None, None),
+        ("number_lines", jobs.numeric_line_filter, parsing.numeric_line_filter, None),
+        ("number_lines", jobs.numeric_line_rounding, parsing.numeric_line_rounding, None),
     ],
 )
 def test_stream_resumes_to_batch_result(spark, sf001, scratch, name, stream_fn, batch_fn, cols):
