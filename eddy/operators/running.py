@@ -30,20 +30,30 @@ DEFAULT_BUCKET_SPAN = 1 << 14
 def order_bucket(order_col: str | Column, span: int = DEFAULT_BUCKET_SPAN) -> Column:
     """Range bucket of an arrival id (BIGINT) or an event time (TIMESTAMP)."""
     c = F.col(order_col) if isinstance(order_col, str) else order_col
-    return F.floor(c / F.lit(span)).cast("bigint")
+    return F.coalesce(F.floor(c / F.lit(span)).cast("bigint"), F.lit(-1).cast("bigint"))
 
 
 def time_bucket(ts_col: str | Column, span_seconds: int = 3600) -> Column:
     """Range bucket of a timestamp: whole ``span_seconds`` periods since the epoch."""
     c = F.col(ts_col) if isinstance(ts_col, str) else ts_col
-    return F.floor(F.unix_micros(c) / F.lit(span_seconds * 1_000_000)).cast("bigint")
+    return F.coalesce(F.floor(F.unix_micros(c) / F.lit(span_seconds * 1_000_000)).cast("bigint"), F.lit(-1).cast("bigint"))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equal-or-both-NULL columns, keeping one copy of each."""
-    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(r[f"__r_{c}"]) for c in cols]
-    return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
+def with_group_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-NULL stand-ins for grouping keys: the key as text (or '') and a NULL flag.
+
+    Windows partitioned by these columns and joins on them group NULL keys
+    together, and because the columns are never NULL a join on them is a
+    plain equi-join that reuses the windows' hash partitioning instead of
+    shuffling the rows again.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        df = df.withColumn(f"__kv{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
+            f"__kn{i}", F.col(k).isNull()
+        )
+        cols += [f"__kv{i}", f"__kn{i}"]
+    return df, cols
 
 
 def running_totals(
@@ -63,7 +73,8 @@ def running_totals(
     keys = list(keys)
     order = list(order)
     b = bucket if bucket is not None else order_bucket(order[0])
-    part = [*keys, "__b"]
+    df, kcols = with_group_keys(df, keys)
+    part = [*kcols, "__b"]
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -75,20 +86,20 @@ def running_totals(
     if value is not None:
         aggs.append(F.max_by("__ls", F.struct(*order)).alias("__ts"))
     totals = staged.groupBy(*part).agg(*aggs)
-    w_prev = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*kcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part,
         F.coalesce(F.sum("__tc").over(w_prev), F.lit(0)).alias("__oc"),
         *([F.sum("__ts").over(w_prev).alias("__os")] if value is not None else []),
     )
-    out = null_safe_join(staged, offsets, part)
+    out = staged.join(offsets, part, "left")
     out = out.withColumn(count_name, (F.col("__oc") + F.col("__lc")).cast("bigint"))
     if value is not None:
         out = out.withColumn(
             sum_name,
             F.when(F.col("__os").isNull(), F.col("__ls")).otherwise(F.col("__os") + F.col("__ls")),
         )
-    return out.drop("__b", "__lc", "__ls", "__oc", "__os")
+    return out.drop("__b", "__lc", "__ls", "__oc", "__os", *kcols)
 
 
 def count_windows(

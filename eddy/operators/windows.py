@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.operators.running import null_safe_join
+from eddy.operators.running import with_group_keys
 
 
 def _window_bounds(w: str = "w") -> list[Column]:
@@ -87,10 +87,11 @@ def session_ids(
     keys = list(keys)
     gap_us = gap_seconds * 1_000_000
     t = F.unix_micros(time_col)
-    part = [*keys, "__tb"]
+    df, kcols = with_group_keys(df.where(F.col(time_col).isNotNull()), keys)
+    part = [*kcols, "__tb"]
     w_row = Window.partitionBy(*part).orderBy(time_col)
     staged = (
-        df.where(F.col(time_col).isNotNull())
+        df
         .withColumn("__tb", F.floor(t / F.lit(bucket_seconds * 1_000_000)).cast("bigint"))
         .withColumn("__prev", F.lag(t).over(w_row))
         .withColumn(
@@ -100,7 +101,7 @@ def session_ids(
             ),
         )
     )
-    w_key = Window.partitionBy(*keys).orderBy("__tb")
+    w_key = Window.partitionBy(*kcols).orderBy("__tb")
     summary = staged.groupBy(*part).agg(
         F.min(t).alias("__first"), F.max(t).alias("__last"), F.max("__lsid").alias("__n")
     )
@@ -121,11 +122,11 @@ def session_ids(
         )
         .select(*part, "__first_sid")
     )
-    out = null_safe_join(staged, mapping, part)
+    out = staged.join(mapping, part, "left")
     sid = F.when(F.col("__lsid") == 1, F.col("__first_sid")).otherwise(
         F.struct(F.col("__tb").alias("tb"), F.col("__lsid").cast("bigint").alias("n"))
     )
-    return out.withColumn("session_id", sid).drop("__tb", "__prev", "__lsid", "__first_sid")
+    return out.withColumn("session_id", sid).drop("__tb", "__prev", "__lsid", "__first_sid", *kcols)
 
 
 def split_session_agg(

@@ -16,13 +16,14 @@ from eddy.sources import read_table, tuple_text
 def valid_views(spark: SparkSession, base: str) -> DataFrame:
     """Valid view lines: ``line_id, ts, page, seconds``."""
     df = parse.parse_view_line(read_table(spark, base, "view_lines"))
-    return df.where("valid").select("line_id", "ts", "page", "seconds")
+    return df.where(F.col("valid") & F.col("page").isNotNull()).select("line_id", "ts", "page", "seconds")
 
 
 def valid_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Valid session lines: ``line_id, ts, user_key, page, view_time``."""
     df = parse.parse_session_line(read_table(spark, base, "session_lines"))
-    return df.where("valid").select("line_id", "ts", "user_key", "page", "view_time")
+    valid = F.col("valid") & F.col("user_key").isNotNull() & F.col("page").isNotNull()
+    return df.where(valid).select("line_id", "ts", "user_key", "page", "view_time")
 
 
 def running_page_view_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,8 @@ WORD_ORDER = ["line_id", "pos"]
 
 def word_tokens(spark: SparkSession, base: str, trimmed: bool = False) -> DataFrame:
     """Tokens of word_lines with ``line_id, channel, ts, pos, word``."""
-    return parse.tokens(read_table(spark, base, "word_lines"), trimmed=trimmed)
+    toks = parse.tokens(read_table(spark, base, "word_lines"), trimmed=trimmed)
+    return toks.where(F.col("word").isNotNull() & F.col("line_id").isNotNull())
 
 
 def running_word_count(spark: SparkSession, base: str) -> DataFrame:
