@@ -35,9 +35,7 @@ def windowed_agg(
     """
     win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
     grouped = df.where(F.col(time_col).isNotNull()).groupBy(win.alias("w"), *keys).agg(*aggs)
-    key_names = [k if isinstance(k, str) else None for k in keys]
     rest = [c for c in grouped.columns if c != "w"]
-    del key_names
     return grouped.select(*_window_bounds(), *rest)
 
 

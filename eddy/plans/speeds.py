@@ -86,6 +86,21 @@ def speed_alert_state_per_sensor(spark: SparkSession, base: str) -> DataFrame:
     return alerts.alert_state(sensor_readings(spark, base), ["sensor_id"], ["reading_id"])
 
 
+def speed_alert_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Closed alert segments per sensor: the readings each breach reported on."""
+    out = alerts.alert_segments(sensor_readings(spark, base), ["sensor_id"], "reading_id")
+    return out.select(
+        "sensor_id",
+        "segment_no",
+        F.col("first_id").alias("first_reading_id"),
+        F.col("last_id").alias("last_reading_id"),
+        "readings",
+        F.col("mean").alias("mean_speed"),
+        F.col("closed_by").alias("breach_reading_id"),
+        F.col("closing_value").alias("breach_speed"),
+    )
+
+
 def tumbling_breach_counts(spark: SparkSession, base: str) -> DataFrame:
     """Readings, breaches and distinct sensors per 10-second tumbling window."""
     rows = readings(spark, base).where(F.col("ts").isNotNull()).dropDuplicates(["reading_id"])

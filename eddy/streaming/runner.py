@@ -98,10 +98,12 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_per_key(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """Upsert view of batch partitions: for each key, the row of its latest batch.
+    """Upsert view of batch partitions: for each key, the rows of its latest batch.
 
     Update-mode aggregations emit a key's full new value whenever it changes;
-    the newest emission per key is its current value.
+    the newest emission per key is its current value.  A job that re-emits
+    all rows of a group (every session of a user and page) is read the same
+    way with the group columns as ``keys``.
     """
     try:
         raw = spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
@@ -115,12 +117,3 @@ def latest_per_key(spark: SparkSession, path: str, schema: str, keys: list[str])
         .where(F.col("batch_id") == F.col("__newest"))
         .drop("batch_id", "__newest")
     )
-
-
-def latest_snapshot_per_group(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """For each group key, all rows it emitted in its latest batch.
-
-    Used where a stateful job re-emits a key's whole current result (for
-    example every session of a user and page) whenever the key changes.
-    """
-    return latest_per_key(spark, path, schema, keys)

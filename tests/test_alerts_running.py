@@ -244,3 +244,27 @@ def test_split_sessions_match_session_windows(spark, sf001, bucket_seconds):
                       for r in df.collect())
 
     assert rows_of(a) == rows_of(b)
+
+
+@pytest.mark.parametrize("span", [None, 13])
+def test_alert_segments(spark, sf001, span):
+    from eddy.operators import alerts
+    from eddy.operators.running import order_bucket
+
+    df = _speed_rows(sf001, True).sort_values("reading_id")
+    expected = set()
+    for sid, g in df.groupby("sensor_id"):
+        ids, vals = list(g["reading_id"]), list(g["speed"])
+        start, seg = 0, 0
+        for i, v in enumerate(vals):
+            if v >= 65 and not math.isnan(v):
+                if i > start:
+                    part = vals[start:i]
+                    expected.add((int(sid), seg, ids[start], ids[i - 1], len(part), round(sum(part) / len(part), 6), ids[i]))
+                seg, start = seg + 1, i
+    bucket = order_bucket("reading_id", span) if span else None
+    got = alerts.alert_segments(speeds.sensor_readings(spark, sf001), ["sensor_id"], "reading_id", bucket=bucket)
+    rows = {(r.sensor_id, r.segment_no, r.first_id, r.last_id, r.readings,
+             round(r.mean, 6) if not math.isnan(r.mean) else "NaN", r.closed_by) for r in got.collect()}
+    expected = {e if not (isinstance(e[5], float) and math.isnan(e[5])) else (*e[:5], "NaN", e[6]) for e in expected}
+    assert rows == expected
