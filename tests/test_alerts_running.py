@@ -268,3 +268,26 @@ def test_alert_segments(spark, sf001, span):
              round(r.mean, 6) if not math.isnan(r.mean) else "NaN", r.closed_by) for r in got.collect()}
     expected = {e if not (isinstance(e[5], float) and math.isnan(e[5])) else (*e[:5], "NaN", e[6]) for e in expected}
     assert rows == expected
+
+
+@pytest.mark.parametrize(
+    "fn,per_sensor,mode",
+    [
+        (speeds.speed_alerts, False, "double"),
+        (speeds.speed_alerts_integer_average, False, "int"),
+        (speeds.speed_alerts_integer_average_per_sensor, True, "int"),
+    ],
+)
+def test_alerts_on_odd_rows(spark, fn, per_sensor, mode):
+    """The small copy of the feeds with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    expected = _expected_alerts(odd, per_sensor, mode)
+    got = {}
+    for r in fn(spark, odd).toPandas().itertuples():
+        pa = None if pd.isna(r.prior_avg) else (int(r.prior_avg) if mode == "int" else r.prior_avg)
+        got.setdefault(r.reading_id, []).append(
+            (bool(r.exceeded), None if pd.isna(r.prior_count) else int(r.prior_count), pa))
+    assert sum(len(v) for v in got.values()) == sum(len(v) for v in expected.values())
+    for rid, exp in expected.items():
+        for (ge, gc, ga), (ee, ec, ea) in zip(sorted(got[rid], key=repr), sorted(exp, key=repr)):
+            assert ge == ee and gc == ec and _same(ea, ga), (rid, got[rid], exp)
