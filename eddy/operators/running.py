@@ -40,7 +40,7 @@ def time_bucket(ts_col: str | Column, span_seconds: int = 3600) -> Column:
 
 
 def with_group_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add non-NULL stand-ins for grouping keys: the key as text (or '') and a NULL flag.
+    """Add non-NULL stand-ins for grouping keys: the key (or a default) and a NULL flag.
 
     Windows partitioned by these columns and joins on them group NULL keys
     together, and because the columns are never NULL a join on them is a
@@ -48,10 +48,16 @@ def with_group_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     shuffling the rows again.
     """
     cols = []
+    types = {f.name: f.dataType for f in df.schema.fields}
     for i, k in enumerate(keys):
-        df = df.withColumn(f"__kv{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
-            f"__kn{i}", F.col(k).isNull()
-        )
+        kind = types[k].typeName()
+        if kind == "string":
+            stand_in = F.coalesce(F.col(k), F.lit(""))
+        elif kind in ("long", "integer", "short", "byte"):
+            stand_in = F.coalesce(F.col(k), F.lit(0).cast(types[k]))
+        else:
+            stand_in = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        df = df.withColumn(f"__kv{i}", stand_in).withColumn(f"__kn{i}", F.col(k).isNull())
         cols += [f"__kv{i}", f"__kn{i}"]
     return df, cols
 
