@@ -28,6 +28,17 @@ def parse_number(df: DataFrame, line: str = "line", out: str = "value") -> DataF
     )
 
 
+def _drop_trailing(line: Column, sep: str) -> Column:
+    esc = "\\" + sep if sep in ".[]{}()\\*+?^$|" else sep
+    return F.regexp_replace(line, esc + "+\\z", "")
+
+
+def _field(text: Column, sep: str, i: int) -> Column:
+    """Field ``i`` (0-based) of ``text``; the text itself must hold more than ``i`` separators' worth."""
+    head = F.substring_index(text, sep, i + 1)
+    return F.substring_index(head, sep, -1) if i else head
+
+
 def parse_delimited_value(
     df: DataFrame,
     key_names: list[str],
@@ -40,12 +51,15 @@ def parse_delimited_value(
     Trailing empty fields are dropped first (``home,3,`` is valid).  Keys are
     kept as they are, untrimmed and case-sensitive; the number follows Java's
     rules.  Invalid and NULL lines get ``valid = false`` and NULL columns.
+    Fields are cut with plain string functions (no arrays), so the parse stays
+    cheap even where the optimizer repeats it inside pushed-down filters.
     """
     n = len(key_names) + 1
-    f = split_fields(line, sep)
-    num = parse_java_double(F.get(f, n - 1))
-    ok = F.coalesce((F.size(f) == n) & num.isNotNull(), F.lit(False))
-    cols = [F.when(ok, F.get(f, i)).alias(k) for i, k in enumerate(key_names)]
+    text = _drop_trailing(F.col(line), sep)
+    separators = F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit("")))
+    num = parse_java_double(F.substring_index(text, sep, -1))
+    ok = F.coalesce((text != F.lit("")) & (separators == n - 1) & num.isNotNull(), F.lit(False))
+    cols = [F.when(ok, _field(text, sep, i)).alias(k) for i, k in enumerate(key_names)]
     return df.select("*", ok.alias("valid"), *cols, F.when(ok, num).alias(value_name))
 
 
@@ -68,13 +82,13 @@ def parse_name_detail(
     Valid with at least two fields after dropping trailing empty ones; further
     fields are ignored and a tab does not separate.
     """
-    f = split_fields(line, " ")
-    ok = F.coalesce(F.size(f) >= 2, F.lit(False))
+    text = _drop_trailing(F.col(line), " ")
+    ok = F.coalesce(F.instr(text, " ") > 0, F.lit(False))
     return df.select(
         "*",
         ok.alias("valid"),
-        F.when(ok, F.get(f, 0)).alias("name"),
-        F.when(ok, F.get(f, 1)).alias(detail_name),
+        F.when(ok, _field(text, " ", 0)).alias("name"),
+        F.when(ok, _field(text, " ", 1)).alias(detail_name),
     )
 
 
