@@ -18,8 +18,22 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 
 
 def parse_json(c: Column | str) -> Column:
-    """VARIANT of the text, or NULL for NULL, empty, malformed or truncated text."""
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """VARIANT of the text, or NULL for NULL, empty, malformed or truncated text.
+
+    The parser stops after the first complete value, so text with anything
+    but white space after it is turned away first: the trimmed text must end
+    the way its first character opens it.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    t = F.call_function("btrim", x, F.lit(" \t\n\r"))
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    closed = (
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .when(first == '"', (last == '"') & (F.length(t) > 1))
+        .otherwise(t.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|null)$"))
+    )
+    return F.when(closed, F.try_parse_json(x))
 
 
 def _kind(v: Column) -> Column:

@@ -119,6 +119,14 @@ def language_count_tumbling(spark: SparkSession, base: str) -> DataFrame:
     return publish(spark, "language_count_tumbling", messages.language_count_tumbling(spark, base), quarantine=bad)
 
 
+def language_count_with_lateness_bound(spark: SparkSession, base: str, delay_seconds: float = 600.0) -> DataFrame:
+    """Language counts leaving out late messages; the late rows go to a side output."""
+    marked = messages.on_time_messages(spark, base, delay_seconds)
+    late = marked.where("late").select("msg_id", "ts", "high_mark", "line")
+    return publish(spark, "language_count_with_lateness_bound",
+                   messages.language_count_with_lateness_bound(spark, base, delay_seconds), quarantine=late)
+
+
 def unknown_language_guess(spark: SparkSession, base: str) -> DataFrame:
     """Language predictions written as a table beside the saved model."""
     folder = new_run_dir(spark, "unknown_language_guess")

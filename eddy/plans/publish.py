@@ -28,7 +28,7 @@ def publish(
 
     ``text`` maps the written table to a one-column DataFrame of strings,
     written as plain text files under ``text/``.  ``quarantine`` holds
-    rejected input rows.
+    rejected (or set-aside) input rows.
     """
     folder = (run_dir or new_run_dir(spark, job)).rstrip("/")
     result.write.mode("overwrite").parquet(f"{folder}/result")
