@@ -26,14 +26,15 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def sensor_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Valid readings with a sensor, each ``reading_id`` once.
+def sensor_readings(spark: SparkSession, base: str, unique: bool = True) -> DataFrame:
+    """Valid readings with a sensor; with ``unique`` each ``reading_id`` once.
 
-    Copies of a reading are identical, so dropping them inside the
-    ``(sensor, id range)`` partitions the alert plan already uses would also
-    work; ``dropDuplicates`` keeps the plan simple and AQE coalesces it.
+    The alert jobs pass ``unique=False`` and drop copies inside the
+    ``(sensor, id range)`` partitions their windows already use, which saves
+    a shuffle on the reading id.
     """
-    return readings(spark, base).where(F.col("sensor_id").isNotNull()).dropDuplicates(["reading_id"])
+    rows = readings(spark, base).where(F.col("sensor_id").isNotNull())
+    return rows.dropDuplicates(["reading_id"]) if unique else rows
 
 
 def speed_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -56,39 +57,41 @@ def speed_alerts_reduced(spark: SparkSession, base: str) -> DataFrame:
 
 def speed_alerts_per_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Alerts kept per sensor, each reading once, in arrival order."""
-    out = alerts.threshold_alerts(sensor_readings(spark, base), ["sensor_id"], ["reading_id"])
+    out = alerts.threshold_alerts(sensor_readings(spark, base, unique=False), ["sensor_id"], ["reading_id"], unique_by="reading_id")
     return out.select(*SENSOR_ALERT_COLUMNS)
 
 
 def speed_alerts_integer_average_per_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Integer-arithmetic alerts kept per sensor."""
-    out = alerts.threshold_alerts_integer(sensor_readings(spark, base), ["sensor_id"], ["reading_id"])
+    out = alerts.threshold_alerts_integer(sensor_readings(spark, base, unique=False), ["sensor_id"], ["reading_id"],
+                                           unique_by="reading_id")
     return out.select(*SENSOR_ALERT_COLUMNS)
 
 
 def speed_alerts_reduced_per_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Per-sensor alerts with the counter-and-reduced-sum wording."""
     out = alerts.threshold_alerts(
-        sensor_readings(spark, base), ["sensor_id"], ["reading_id"], thanks=alerts.THANKS_MESSAGE_REDUCED
+        sensor_readings(spark, base, unique=False), ["sensor_id"], ["reading_id"],
+        thanks=alerts.THANKS_MESSAGE_REDUCED, unique_by="reading_id",
     )
     return out.select(*SENSOR_ALERT_COLUMNS)
 
 
 def speed_alerts_event_time_per_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Per-sensor alerts with readings in event-time order ``(ts, reading_id)``."""
-    rows = sensor_readings(spark, base).where(F.col("ts").isNotNull())
-    out = alerts.threshold_alerts(rows, ["sensor_id"], ["ts", "reading_id"], bucket=time_bucket("ts"))
+    rows = sensor_readings(spark, base, unique=False).where(F.col("ts").isNotNull())
+    out = alerts.threshold_alerts(rows, ["sensor_id"], ["ts", "reading_id"], bucket=time_bucket("ts"), unique_by="reading_id")
     return out.select("sensor_id", "reading_id", "ts", "speed", "exceeded", "prior_count", "prior_avg", "message")
 
 
 def speed_alert_state_per_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Final per-sensor state: readings, breaches and the open segment's count and mean."""
-    return alerts.alert_state(sensor_readings(spark, base), ["sensor_id"], ["reading_id"])
+    return alerts.alert_state(sensor_readings(spark, base, unique=False), ["sensor_id"], ["reading_id"], unique_by="reading_id")
 
 
 def speed_alert_segments(spark: SparkSession, base: str) -> DataFrame:
     """Closed alert segments per sensor: the readings each breach reported on."""
-    out = alerts.alert_segments(sensor_readings(spark, base), ["sensor_id"], "reading_id")
+    out = alerts.alert_segments(sensor_readings(spark, base, unique=False), ["sensor_id"], "reading_id", unique_by="reading_id")
     return out.select(
         "sensor_id",
         "segment_no",
