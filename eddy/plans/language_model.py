@@ -61,16 +61,15 @@ def train_language_model(train: DataFrame) -> PipelineModel:
 def unknown_language_guess(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
     """Predicted language for held-out and unlabelled messages.
 
-    The trained model is written to ``model_dir`` (a fresh folder under the
-    shared checkpoint location by default).
+    The trained model is written to ``model_dir``, which must not exist yet
+    (a fresh folder under the shared checkpoint location by default).
     """
     msgs = labelled_messages(spark, base)
     train = msgs.where(F.col("given_lang").isNotNull() & ~F.col("holdout"))
     model = train_language_model(train)
-    model.write().overwrite().save(model_dir or new_run_dir(spark, "unknown_language_guess") + "/model")
+    model.write().save(model_dir or new_run_dir(spark, "unknown_language_guess") + "/model")
     scored = msgs.where(F.col("holdout") | F.col("given_lang").isNull())
-    # The indexer stage needs a label column; scored rows may have none.
-    scored = scored.withColumn("given_lang_in", F.coalesce("given_lang", F.lit("")))
+    # Scoring skips the label indexer (stage 0): unlabelled rows have no label.
     stages = model.stages
     features = stages[2].transform(stages[1].transform(scored))
     predicted = stages[4].transform(stages[3].transform(features))

@@ -26,16 +26,18 @@ def publish(
 ) -> DataFrame:
     """Write ``result`` (and optional text lines and quarantine); return the written table.
 
+    The folders must not exist yet; nothing is overwritten.
+
     ``text`` maps the written table to a one-column DataFrame of strings,
     written as plain text files under ``text/``.  ``quarantine`` holds
     rejected (or set-aside) input rows.
     """
     folder = (run_dir or new_run_dir(spark, job)).rstrip("/")
-    result.write.mode("overwrite").parquet(f"{folder}/result")
+    result.write.parquet(f"{folder}/result")
     written = spark.read.parquet(f"{folder}/result")
     if text is not None:
         lines = text(written)
-        lines.select(lines.columns[0]).write.mode("overwrite").text(f"{folder}/text")
+        lines.select(lines.columns[0]).write.text(f"{folder}/text")
     if quarantine is not None:
-        quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+        quarantine.write.parquet(f"{folder}/quarantine")
     return written

@@ -1,7 +1,8 @@
 """Writers for results: plain text lines and typed tables.
 
 Text output renders each row as one line, the way the line jobs print their
-results; typed output keeps the columns in Parquet for further jobs.
+results; typed output keeps the columns in Parquet for further jobs.  Both
+refuse to write over an existing folder unless the caller asks for a mode.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ def tuple_text(*cols: Column | str) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *[p.cast("string") for p in parts]), F.lit(")"))
 
 
-def write_text(df: DataFrame, text_col: str, path: str, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, text_col: str, path: str, mode: str = "errorifexists") -> None:
     """Write one column as text files, one value per line."""
     df.select(F.col(text_col).alias("value")).write.mode(mode).text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write typed rows as Parquet."""
     df.write.mode(mode).parquet(path)

@@ -76,8 +76,8 @@ def trigger_args(available_now: bool, processing_time: str | None) -> dict:
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch as its own partition, replacing any earlier attempt.
 
-    Replaying a batch after a failure rewrites the same partition, so the
-    output stays exactly-once.
+    Replaying a batch after a failure rewrites the same partition (one this
+    job wrote for that batch id), so the output stays exactly-once.
     """
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
