@@ -146,17 +146,25 @@ def running_max_before(
     value: str,
     bucket: Column | None = None,
     out: str = "high_mark",
+    unique: bool = False,
 ) -> DataFrame:
     """Add the greatest ``value`` over rows strictly earlier in ``order_col``.
 
     One global order, split into order-range buckets: a window inside each
     bucket plus the maximum of all earlier buckets (a small per-bucket table
-    scanned in bucket order).  Rows equal in ``order_col`` must be one row.
-    NULL for the first row.
+    scanned in bucket order).  Rows equal in ``order_col`` must be one row;
+    with ``unique`` such identical copies are dropped here, where they sit
+    next to each other, instead of by a shuffle of their own.  NULL for the
+    first row.
     """
     b = bucket if bucket is not None else order_bucket(order_col)
-    w_local = Window.partitionBy("__b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    staged = df.withColumn("__b", b).withColumn("__lm", F.max(value).over(w_local))
+    w_order = Window.partitionBy("__b").orderBy(order_col)
+    w_local = w_order.rowsBetween(Window.unboundedPreceding, -1)
+    staged = df.withColumn("__b", b)
+    if unique:
+        copy = F.coalesce(F.lag(order_col).over(w_order) == F.col(order_col), F.lit(False))
+        staged = staged.withColumn("__copy", copy).where(~F.col("__copy")).drop("__copy")
+    staged = staged.withColumn("__lm", F.max(value).over(w_local))
     per_bucket = staged.groupBy("__b").agg(F.max(value).alias("__bm"))
     w_prev = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("__b", F.max("__bm").over(w_prev).alias("__om"))

@@ -32,8 +32,8 @@ def language_count_sliding(spark: SparkSession, base: str) -> DataFrame:
 def on_time_messages(spark: SparkSession, base: str, delay_seconds: float = 600.0) -> DataFrame:
     """Messages (each msg_id once, non-NULL ts) with ``late``: ts more than the
     delay behind the greatest ts of any earlier msg_id."""
-    rows = languages(spark, base).where(F.col("ts").isNotNull()).dropDuplicates(["msg_id"])
-    marked = running_max_before(rows, "msg_id", "ts", bucket=order_bucket("msg_id"))
+    rows = languages(spark, base).where(F.col("ts").isNotNull())
+    marked = running_max_before(rows, "msg_id", "ts", bucket=order_bucket("msg_id"), unique=True)
     late = F.coalesce(
         F.unix_micros("ts") < F.unix_micros("high_mark") - F.lit(int(delay_seconds * 1e6)), F.lit(False)
     )

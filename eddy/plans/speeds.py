@@ -154,9 +154,8 @@ def late_arrivals(spark: SparkSession, base: str, delay_seconds: float = 600.0)
         read_table(spark, base, "speed_readings")
         .where(F.col("ts").isNotNull())
         .select("reading_id", "sensor_id", "ts")
-        .dropDuplicates(["reading_id"])
     )
-    marked = running_max_before(rows, "reading_id", "ts", bucket=order_bucket("reading_id"))
+    marked = running_max_before(rows, "reading_id", "ts", bucket=order_bucket("reading_id"), unique=True)
     lateness = (F.unix_micros("high_mark") - F.unix_micros("ts")) / F.lit(1e6)
     return marked.where(
         F.col("high_mark").isNotNull()

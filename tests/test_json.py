@@ -48,3 +48,22 @@ def test_edge_documents(spark):
     got = {r.line: r.ok for r in df.select("line", parse_json("line").isNotNull().alias("ok")).collect()}
     for x in lines:
         assert got[x] == _expected(x)[0], x
+
+
+def test_lateness_bound_counts(spark, sf001):
+    import pandas as pd
+
+    from eddy.plans import messages
+
+    df = pd.read_parquet(os.path.join(sf001, "feed_messages.parquet"))
+    df = df[df["ts"].notna()].drop_duplicates("msg_id").sort_values("msg_id")
+    high, expected = None, {}
+    for ts, line in zip(df["ts"], df["line"]):
+        late = high is not None and ts < high - pd.Timedelta(minutes=10)
+        high = ts if high is None else max(high, ts)
+        ok, lang = _expected(line)
+        if ok and not late:
+            key = (ts.floor("10s").tz_convert(None).to_pydatetime(), lang)
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r.window_start, r.lang): r["count"] for r in messages.language_count_with_lateness_bound(spark, sf001).collect()}
+    assert got == expected
