@@ -67,3 +67,56 @@ def test_lateness_bound_counts(spark, sf001):
             expected[key] = expected.get(key, 0) + 1
     got = {(r.window_start, r.lang): r["count"] for r in messages.language_count_with_lateness_bound(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("size,slide", [(10, None), (30, 5)])
+def test_language_window_counts(spark, sf001, size, slide):
+    import pandas as pd
+
+    from eddy.plans import messages
+
+    df = pd.read_parquet(os.path.join(sf001, "feed_messages.parquet"))
+    expected = {}
+    for ts, line in zip(df["ts"], df["line"]):
+        ok, lang = _expected(line)
+        if not ok or pd.isna(ts):
+            continue
+        step = slide or size
+        last_start = ts.floor(f"{step}s")
+        for k in range(size // step):
+            start = (last_start - pd.Timedelta(seconds=k * step)).tz_convert(None).to_pydatetime()
+            expected[(start, lang)] = expected.get((start, lang), 0) + 1
+    fn = messages.language_count_sliding if slide else messages.language_count_tumbling
+    got = {(r.window_start, r.lang): r["count"] for r in fn(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_ingest_json_columns(spark, sf001, scratch):
+    import pandas as pd
+
+    from eddy.streaming import jobs
+
+    out = jobs.ingest_json_feed(spark, os.path.join(sf001, "feed_messages.parquet"), jobs.StreamJob(os.path.join(scratch, "run")))
+    got = [(r.msg_id, r.message_id, r.text, r.lang, r.screen_name,
+            None if r.created_at is None else int(pd.Timestamp(r.created_at, tz="UTC").timestamp() * 1000))
+           for r in out.collect()]
+    df = pd.read_parquet(os.path.join(sf001, "feed_messages.parquet"))
+    expected = []
+    for mid, line in zip(df["msg_id"], df["line"]):
+        ok, _ = _expected(line)
+        if not ok:
+            continue
+        o = json.loads(line)
+        if not isinstance(o, dict):
+            continue
+
+        def typed(v, kind):
+            if kind is int:
+                return v if isinstance(v, int) and not isinstance(v, bool) else None
+            return v if isinstance(v, str) else None
+
+        user = o.get("user")
+        expected.append((int(mid), typed(o.get("id"), int), typed(o.get("text"), str), typed(o.get("lang"), str),
+                         typed(user.get("screen_name"), str) if isinstance(user, dict) else None,
+                         typed(o.get("created_at"), int)))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
