@@ -53,11 +53,12 @@ class StreamJob:
     """Where one job keeps its checkpoint and output, and how it is triggered."""
 
     def __init__(self, run_dir: str, available_now: bool = True, processing_time: str | None = "5 seconds",
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, stop_when_idle: bool = False):
         self.run_dir = run_dir.rstrip("/")
         self.available_now = available_now
         self.processing_time = processing_time
         self.max_files_per_trigger = max_files_per_trigger
+        self.stop_when_idle = stop_when_idle
 
     def checkpoint(self, name: str = "main") -> str:
         return f"{self.run_dir}/_checkpoints/{name}"
@@ -78,7 +79,7 @@ class StreamJob:
                 .trigger(**self.trigger())
                 .start()
             )
-        run_until_done(start)
+        run_until_done(start, stop_when_idle=self.stop_when_idle)
 
     def batches(self, df: DataFrame, name: str, handler, mode: str = "update") -> None:
         """Run ``df`` through ``handler(batch_df, batch_id)`` per micro-batch."""
@@ -90,7 +91,7 @@ class StreamJob:
                 .trigger(**self.trigger())
                 .start()
             )
-        run_until_done(start)
+        run_until_done(start, stop_when_idle=self.stop_when_idle)
 
 
 def _source(spark: SparkSession, source: str, name: str, job: StreamJob) -> DataFrame:
@@ -538,7 +539,10 @@ def resumable_running_page_view_average_query(spark: SparkSession, base: str) ->
 
 
 def resumable_speed_alerts_query(spark: SparkSession, base: str) -> DataFrame:
-    return speed_alerts(spark, table_path(base, "speed_readings"), _fresh(spark, "resumable_speed_alerts"))
+    """The global alert stream on a 5-second processing-time trigger, stopped once caught up."""
+    job = StreamJob(new_run_dir(spark, "resumable_speed_alerts"), available_now=False,
+                    processing_time="5 seconds", stop_when_idle=True)
+    return speed_alerts(spark, table_path(base, "speed_readings"), job)
 
 
 def resumable_speed_alerts_per_sensor_query(spark: SparkSession, base: str) -> DataFrame:

@@ -47,16 +47,25 @@ def run_until_done(
     start: Callable[[], StreamingQuery],
     retries: int = 2,
     retry_wait_seconds: float = 2.0,
+    stop_when_idle: bool = False,
 ) -> None:
-    """Start a query that processes the available input and stops; retry on failure.
+    """Run a query to the end of its input; restart it from its checkpoint on failure.
 
-    A failed attempt is restarted from its checkpoint up to ``retries`` times,
-    ``retry_wait_seconds`` apart.
+    A failed attempt is restarted up to ``retries`` times, ``retry_wait_seconds``
+    apart.  Queries on an available-now trigger stop by themselves; with
+    ``stop_when_idle`` a query on a processing-time trigger is stopped once it
+    has processed something and finds no new input.
     """
     attempt = 0
     while True:
         query = start()
         try:
+            if stop_when_idle:
+                while not query.awaitTermination(1):
+                    status = query.status
+                    if query.recentProgress and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                        query.stop()
+                        break
             query.awaitTermination()
             return
         except Exception:

@@ -113,3 +113,16 @@ def test_ingest_feeds(spark, sf001, scratch):
     total = spark.read.parquet(table_path(sf001, "feed_messages")).count()
     quarantined = spark.read.parquet(os.path.join(scratch, "b", "quarantine")).count()
     assert msgs.count() + quarantined == total
+
+
+def test_alerts_on_processing_time_trigger(spark, sf001, scratch):
+    """A five-second trigger, stopped once caught up, then resumed after more input lands."""
+    paths = _stage(spark, sf001, "speed_readings", os.path.join(scratch, "staged"), parts=2)
+    job = jobs.StreamJob(os.path.join(scratch, "run"), available_now=False, processing_time="5 seconds",
+                         stop_when_idle=True)
+    src = _feed_dir(scratch, paths, 1, "speed_readings")
+    jobs.speed_alerts(spark, src, job)
+    _feed_dir(scratch, paths, 2, "speed_readings")
+    got = jobs.speed_alerts(spark, src, job).drop("message").withColumn("prior_avg", F.round("prior_avg", 9))
+    want = speeds.speed_alerts(spark, sf001).drop("message").withColumn("prior_avg", F.round("prior_avg", 9))
+    assert _rows(got) == _rows(want)
