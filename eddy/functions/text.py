@@ -4,10 +4,10 @@ Every function here returns a Spark ``Column`` built only from built-in
 expressions, so it stays inside whole-stage codegen and works unchanged on
 batch and streaming DataFrames.
 
-The rules follow the Java library calls that the line jobs were first written
-against: ``Double.parseDouble`` for numbers, ``String.split`` for fields,
-``String.trim`` for stripping, ``Math.round`` for rounding and
-``Double.toString`` for printing.
+Numbers, fields, stripping, rounding and printing follow the rules of Java's
+``Double.parseDouble``, ``String.split``, ``String.trim``, ``Math.round`` and
+``Double.toString``, which differ from Spark's own ``cast``, ``split``,
+``trim``, ``round`` and number formatting in edge cases.
 """
 
 from __future__ import annotations
