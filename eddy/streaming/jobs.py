@@ -365,6 +365,40 @@ def running_word_count(spark: SparkSession, source: str, job: StreamJob, word_bu
     return _read_sink(spark, job.out("counts"), RUNNING_WORD_SCHEMA)
 
 
+EVERY_THIRD_SCHEMA = "word STRING, window_no BIGINT, count BIGINT"
+
+
+def word_count_every_third(spark: SparkSession, source: str, job: StreamJob, size: int = 3,
+                           word_buckets: int = 1024) -> DataFrame:
+    """A row each time a word completes a group of ``size`` occurrences, across micro-batches.
+
+    Built on the running count state: the token whose running count is a
+    multiple of ``size`` closes a group.  Also written as ``word: count`` lines.
+    """
+    toks = parse.tokens(_source(spark, source, "word_lines", job)).select("line_id", "pos", "word")
+    toks = toks.withColumn("__bucket", F.pmod(F.xxhash64("word"), F.lit(word_buckets)))
+    counted = toks.groupBy("__bucket").applyInPandasWithState(
+        st.keyed_running_count_state(["line_id", "pos"], "word"),
+        outputStructType=RUNNING_WORD_SCHEMA + ", __bucket BIGINT",
+        stateStructType="words ARRAY<STRING>, counts ARRAY<BIGINT>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    groups = counted.where(F.col("count") % size == 0).select(
+        "word", (F.col("count") / size).cast("bigint").alias("window_no"), F.lit(size).cast("bigint").alias("count")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch, job.out("groups"), batch_id)
+        text = batch.withColumn("text", F.concat("word", F.lit(": "), F.col("count").cast("string")))
+        write_text_batch(text, "text", job.out("groups_text"), batch_id)
+        batch.unpersist()
+
+    job.batches(groups, "groups", handle, mode="append")
+    return read_batches(spark, job.out("groups"), EVERY_THIRD_SCHEMA)
+
+
 RUNNING_AVG_SCHEMA = "line_id BIGINT, page STRING, average DOUBLE"
 
 

@@ -74,6 +74,7 @@ def _run_in_two_steps(spark, sf001, scratch, name, run):
         ("speed_readings", jobs.distinct_speed_readings, None, None),
         ("number_lines", jobs.numeric_line_filter, parsing.numeric_line_filter, None),
         ("number_lines", jobs.numeric_line_rounding, parsing.numeric_line_rounding, None),
+        ("word_lines", jobs.word_count_every_third, words.word_count_every_third, None),
     ],
 )
 def test_stream_resumes_to_batch_result(spark, sf001, scratch, name, stream_fn, batch_fn, cols):
