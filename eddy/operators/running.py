@@ -151,8 +151,8 @@ def running_max_before(
     """Add the greatest ``value`` over rows strictly earlier in ``order_col``.
 
     One global order, split into order-range buckets: a window inside each
-    bucket plus the maximum of all earlier buckets (a small per-bucket table
-    scanned in bucket order).  Rows equal in ``order_col`` must be one row;
+    bucket plus the maximum of all earlier buckets (a per-bucket table whose
+    prefix maxima are taken within groups of buckets and across groups).  Rows equal in ``order_col`` must be one row;
     with ``unique`` such identical copies are dropped here, where they sit
     next to each other, instead of by a shuffle of their own.  NULL for the
     first row.
@@ -165,8 +165,20 @@ def running_max_before(
         copy = F.coalesce(F.lag(order_col).over(w_order) == F.col(order_col), F.lit(False))
         staged = staged.withColumn("__copy", copy).where(~F.col("__copy")).drop("__copy")
     staged = staged.withColumn("__lm", F.max(value).over(w_local))
-    per_bucket = staged.groupBy("__b").agg(F.max(value).alias("__bm"))
-    w_prev = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("__b", F.max("__bm").over(w_prev).alias("__om"))
+    # Maxima of earlier buckets, in two levels so no single task scans every
+    # bucket: inside groups of 1024 buckets, then across the groups.
+    per_bucket = staged.groupBy("__b").agg(F.max(value).alias("__bm")).withColumn(
+        "__sb", F.floor(F.col("__b") / F.lit(1024)).cast("bigint")
+    )
+    w_in = Window.partitionBy("__sb").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    w_groups = Window.orderBy("__sb").rowsBetween(Window.unboundedPreceding, -1)
+    group_prefix = per_bucket.groupBy("__sb").agg(F.max("__bm").alias("__gm")).select(
+        "__sb", F.max("__gm").over(w_groups).alias("__go")
+    )
+    offsets = (
+        per_bucket.select("__b", "__sb", F.max("__bm").over(w_in).alias("__io"))
+        .join(group_prefix, "__sb")
+        .select("__b", F.greatest("__io", "__go").alias("__om"))
+    )
     out_df = staged.join(offsets, "__b", "left")
     return out_df.withColumn(out, F.greatest(F.col("__lm"), F.col("__om"))).drop("__b", "__lm", "__om")

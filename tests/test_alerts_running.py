@@ -291,3 +291,12 @@ def test_alerts_on_odd_rows(spark, fn, per_sensor, mode):
     for rid, exp in expected.items():
         for (ge, gc, ga), (ee, ec, ea) in zip(sorted(got[rid], key=repr), sorted(exp, key=repr)):
             assert ge == ee and gc == ec and _same(ea, ga), (rid, got[rid], exp)
+
+
+def test_high_mark_across_bucket_groups(spark, sf001):
+    from eddy.operators.running import order_bucket, running_max_before
+
+    rows = spark.read.parquet(os.path.join(sf001, "speed_readings.parquet")).where("ts is not null").select("reading_id", "ts")
+    small = running_max_before(rows, "reading_id", "ts", bucket=order_bucket("reading_id", 7), unique=True)
+    big = running_max_before(rows, "reading_id", "ts", unique=True)
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in big.collect())
