@@ -7,7 +7,8 @@ each key's rows are cut into order ranges ("buckets", by default 2^14
 arrival ids each):
 
 1. one window per ``(key, bucket)`` computes the running values inside the bucket;
-2. the bucket totals (one row per key and bucket) are prefix-summed per key;
+2. the bucket totals (one row per key and bucket) are prefix-summed per key,
+   inside groups of 1024 buckets and then across groups;
 3. each row adds the totals of the key's earlier buckets.
 
 Counts are exact.  Sums are added in order inside a bucket; across bucket
@@ -91,13 +92,36 @@ def running_totals(
     aggs = [F.max("__lc").alias("__tc")]
     if value is not None:
         aggs.append(F.max_by("__ls", F.struct(*order)).alias("__ts"))
-    totals = staged.groupBy(*part).agg(*aggs)
-    w_prev = Window.partitionBy(*kcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part,
-        F.coalesce(F.sum("__tc").over(w_prev), F.lit(0)).alias("__oc"),
-        *([F.sum("__ts").over(w_prev).alias("__os")] if value is not None else []),
+    # Totals of a key's earlier buckets, in two levels so no task scans all
+    # buckets of a key: inside groups of 1024 buckets, then across groups.
+    totals = staged.groupBy(*part).agg(*aggs).withColumn(
+        "__sg", F.floor(F.col("__b") / F.lit(1024)).cast("bigint")
     )
+    w_in = Window.partitionBy(*kcols, "__sg").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    w_groups = Window.partitionBy(*kcols).orderBy("__sg").rowsBetween(Window.unboundedPreceding, -1)
+    inner = totals.select(
+        *part, "__sg",
+        F.coalesce(F.sum("__tc").over(w_in), F.lit(0)).alias("__ic"),
+        *([F.sum("__ts").over(w_in).alias("__is")] if value is not None else []),
+    )
+    group_totals = totals.groupBy(*kcols, "__sg").agg(
+        F.sum("__tc").alias("__gc"), *([F.sum("__ts").alias("__gs")] if value is not None else [])
+    )
+    outer = group_totals.select(
+        *kcols, "__sg",
+        F.coalesce(F.sum("__gc").over(w_groups), F.lit(0)).alias("__pc"),
+        *([F.sum("__gs").over(w_groups).alias("__ps")] if value is not None else []),
+    )
+    joined = inner.join(outer, [*kcols, "__sg"])
+    offset_cols = [(F.col("__pc") + F.col("__ic")).alias("__oc")]
+    if value is not None:
+        offset_cols.append(
+            F.when(F.col("__ps").isNull(), F.col("__is"))
+            .when(F.col("__is").isNull(), F.col("__ps"))
+            .otherwise(F.col("__ps") + F.col("__is"))
+            .alias("__os")
+        )
+    offsets = joined.select(*part, *offset_cols)
     out = staged.join(offsets, part, "left")
     out = out.withColumn(count_name, (F.col("__oc") + F.col("__lc")).cast("bigint"))
     if value is not None:
