@@ -8,9 +8,10 @@ sets of both documents are similar enough.
 
 Equal sets form one class, which is compared through its first document, so
 thousands of copies cost one.  In a bucket every class is compared with the
-bucket's first class; classes that stay apart from it are then compared with
-all others of the bucket that are not yet in their component.  A bucket whose
-members are alike therefore costs one comparison a member.
+bucket's most central class.  Classes outside the bucket's main component are
+then compared with all members of other components, unless so many of their
+shingles occur in no other candidate that no link is possible.  A bucket of
+copies of one text therefore costs about one comparison a member.
 """
 
 from __future__ import annotations
@@ -99,6 +100,21 @@ def _confirmed(threshold: int):
     return confirm
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, shingles in enumerate(shingle_sets(batch.column("text"))):
+            ids = pa.repeat(batch.column("doc_id")[row], len(shingles))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(shingles.view(np.int64))], names=["first_id", "shingle"])
+
+
+def _own_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many shingles each of the given documents shares with none of the others."""
+    texts = docs.join(ids, F.col("doc_id") == F.col("first_id"), "left_semi")
+    shingles = texts.mapInArrow(_shingle_rows, "first_id long, shingle long")
+    alone = shingles.groupBy("shingle").agg(F.min("first_id").alias("first_id"), F.max("first_id").alias("last_id"))
+    return alone.where("first_id = last_id").groupBy("first_id").agg(F.count("*").alias("own"))
+
+
 def _links(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     """The pairs whose whole shingle sets have ``threshold`` percent in common."""
     texts = docs.select("doc_id", "text")
@@ -126,25 +142,40 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     classes = filled.groupBy("set_1", "set_2").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     members = stored(classes.select("first_id", "size", F.explode("bands").alias("band")), "near-duplicates")
-    shared = members.groupBy("band").agg(F.min(F.struct("first_id", "size")).alias("head"), F.count("*").alias("n"))
-    buckets = stored(
-        members.join(shared.where("n > 1"), "band").select("band", "first_id", "size", "head"), "near-duplicates")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(shared, "band"), "near-duplicates")
+    # the text that most others were copied from agrees with them in most bands
+    central = shared.groupBy("first_id").agg(F.sum("n").alias("weight"))
+    weighed = shared.join(central, "first_id")
+    heads = weighed.groupBy("band").agg(
+        F.max(F.struct("weight", (-F.col("first_id")).alias("minus_id"), "size")).alias("head"))
+    heads = heads.select("band", F.struct((-F.col("head.minus_id")).alias("first_id"), "head.size").alias("head"))
+    buckets = stored(shared.select("band", "first_id", "size").join(heads, "band"), "near-duplicates")
 
     alike_size = f"100 * least(size, {{0}}) >= {threshold} * greatest(size, {{0}})"
-    heads = buckets.where("first_id <> head.first_id").where(alike_size.format("head.size"))
-    heads = heads.select(F.col("head.first_id").alias("a"), F.col("first_id").alias("b")).distinct()
-    near = stored(_links(heads, docs, threshold), "near-duplicates")
+    pairs = buckets.where("first_id <> head.first_id").where(alike_size.format("head.size"))
+    pairs = pairs.select(F.col("head.first_id").alias("a"), F.col("first_id").alias("b")).distinct()
+    near = stored(_links(pairs, docs, threshold), "near-duplicates")
 
     grouped = connected_components(near)
     placed = buckets.join(grouped.toDF("first_id", "part"), "first_id", "left")
-    placed = stored(placed.withColumn("part", F.coalesce("part", "first_id")), "near-duplicates")
-    heads_part = placed.where("first_id = head.first_id").select("band", F.col("part").alias("head_part"))
-    apart = placed.join(heads_part, "band").where("part <> head_part")
-    apart = apart.select("band", F.col("first_id").alias("other"), F.col("part").alias("other_part"),
-                         F.col("size").alias("other_size"))
-    rest = placed.where("first_id <> head.first_id").join(apart, "band").where("part <> other_part")
-    rest = rest.where(alike_size.format("other_size"))
+    placed = placed.withColumn("part", F.coalesce("part", "first_id")).drop("head")
+    # only buckets whose members lie in several components can hold more links
+    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                       F.min("size").alias("least"), F.mode("part").alias("main"))
+    placed = stored(placed.join(split.where("low < high"), "band").drop("low", "high"), "near-duplicates")
+    own = _own_shingles(placed.select("first_id").distinct(), docs)
+    open_to = placed.join(own, "first_id", "left").withColumn("common", F.expr("size - coalesce(own, 0)"))
+    # a pair shares at most what either side has in common with anyone
+    possible = f"100 * {{0}} >= {threshold} * (size + {{1}} - {{0}})"
+    open_to = stored(open_to.where(possible.format("common", "greatest(least, common)")), "near-duplicates")
+    apart = open_to.where("part <> main").select(
+        "band", F.col("first_id").alias("other"), F.col("part").alias("other_part"),
+        F.col("size").alias("other_size"), F.col("common").alias("other_common"))
+    rest = open_to.join(apart, "band").where("part <> other_part")
+    rest = rest.where(possible.format("least(common, other_common)", "other_size"))
     rest = rest.select(F.least("first_id", "other").alias("a"), F.greatest("first_id", "other").alias("b")).distinct()
+    rest = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     near = near.union(_links(rest, docs, threshold))
 
     # rows of one class hang together, and so do rows that share an id

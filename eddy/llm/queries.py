@@ -7,13 +7,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eddy.llm.code_search import nearest_codes, sign_codes
 from eddy.llm.near_duplicates import near_duplicates
+from eddy.llm.repeated_passages import repeated_passage_digests
+from eddy.llm.sharding import shard_documents
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 nearest sign codes for every embedding whose id is divisible by 50."""
+    codes = sign_codes(_table(spark, base, "embeddings"), dimensions=64)
+    return nearest_codes(codes.where("vec_id % 50 = 0"), codes, k=10, segments=4)
+
+
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its group of near-duplicates at a similarity of 0.85."""
     return near_duplicates(_table(spark, base, "documents"), threshold=85)
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document after cutting out all repeated 200-byte strings."""
+    return repeated_passage_digests(_table(spark, base, "documents"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """All documents dealt over 16 shards of equal row counts, copies together."""
+    return shard_documents(_table(spark, base, "documents"), shards=16)
