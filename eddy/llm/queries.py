@@ -5,12 +5,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eddy.llm.code_search import nearest_codes, sign_codes
+from eddy.llm.decontamination import benchmark_matches
 from eddy.llm.near_duplicates import near_duplicates
+from eddy.llm.page_language import page_languages
+from eddy.llm.pieces import encode_documents
+from eddy.llm.quality import resample
 from eddy.llm.repeated_passages import repeated_passage_digests
 from eddy.llm.sharding import shard_documents
+from eddy.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -36,3 +43,35 @@ def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """All documents dealt over 16 shards of equal row counts, copies together."""
     return shard_documents(_table(spark, base, "documents"), shards=16)
+
+
+def quality_sample(spark: SparkSession, base: str) -> DataFrame:
+    """All documents with their importance weights and whether they are drawn."""
+    good = _table(spark, base, "labels").where("quality = 1")
+    return resample(_table(spark, base, "documents"), good)
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark question, with the question and the place."""
+    return benchmark_matches(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity scores of all documents."""
+    return toxicity_scores(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def page_language_guesses(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every page, with text models trained on all documents."""
+    return page_languages(
+        _table(spark, base, "pages"), _table(spark, base, "documents"), languages=("de", "en", "es", "fr"))
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """All documents encoded with the 32k piece vocabulary in the folder ``TOKENIZER_DIR``."""
+    return encode_documents(_table(spark, base, "documents"), piece_model())
+
+
+def piece_model() -> str:
+    """Path of the 32k piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
