@@ -9,13 +9,15 @@ that can have a match:
 
 1. Every window of ``length`` bytes is assigned to its anchor, the smallest of
    the short strings inside it, a choice that depends on its content alone.
-   Windows with one anchor lie side by side and form a fragment.  Equal
-   windows have equal anchors.
-2. Equal fragments form a class that is counted where it arises.  All windows
-   of its later members have an earlier match; its first member stands for it.
-3. Classes whose anchor string occurs in other classes too are cut into their
-   suffixes.  Each run of equal suffixes yields its first position and its
-   length, which tell whether a suffix has an earlier or any other match.
+   Windows with one anchor lie side by side and form a stretch.  Equal windows
+   have equal anchors, so stretches with an anchor of their own drop out.
+2. Equal stretches form a class.  All windows of its later members have an
+   earlier match; its first member stands for it from here on.
+3. Stretches that share their anchor but are not equal are cut into strips of
+   ``STRIP`` windows, at places counted from the anchor.  All windows of a
+   strip hold the strip's core; steps 1 and 2 are repeated with it as anchor.
+4. What is still open is cut into single suffixes.  Each run of equal suffixes
+   yields its first position, the previous smaller one of all others in it.
 
 Counts and minima combine before each shuffle, so a passage that half of the
 corpus shares is no hot spot.
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ from eddy.llm.textblocks import BLOCK_BYTES, RangeHasher, byte_values, utf8
 
 LENGTH = 200
 ANCHOR = 50
+STRIP = 16
 _ANCHORS = byte_values(seed=21)
 _SUFFIXES = byte_values(seed=22)
 _PLACE_BITS = np.uint64(23)
@@ -54,21 +58,21 @@ def _anchors(hashes: np.ndarray, span: int) -> np.ndarray:
     return (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
 
 
-def _pieces(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """Byte ranges of bounded size that hold every window once: (start, end, first row that may start in it)."""
+def _pieces(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+    """Byte ranges of bounded size that hold every window once."""
     total = int(offsets[-1])
     for start in range(0, total, BLOCK_BYTES):
-        yield start, min(start + BLOCK_BYTES + length - 1, total), int(np.searchsorted(offsets, start, "right")) - 1
+        yield start, min(start + BLOCK_BYTES + length - 1, total)
 
 
-def _fragments(length: int):
-    """Cut texts into fragments: runs of windows with one anchor."""
+def _stretches(length: int):
+    """Cut texts into stretches: runs of windows with one anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             ids = batch.column("row_id").to_numpy()
-            for begin, end, _ in _pieces(offsets, length):
+            for begin, end in _pieces(offsets, length):
                 part = data[begin:end]
                 if len(part) < length:
                     continue
@@ -90,41 +94,50 @@ def _fragments(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(marks[anchor[first]].view(np.int64)), pa.array(content.view(np.int64)),
                      pa.array(ids[row[first]]), pa.array(first + begin - offsets[row[first]]),
-                     pa.array((last - first).astype(np.int32))],
-                    names=["anchor", "content", "row_id", "start", "windows"])
+                     pa.array((last - first).astype(np.int32)), pa.array((first - anchor[first]).astype(np.int32))],
+                    names=["anchor", "content", "row_id", "start", "windows", "shift"])
 
     return cut
 
 
-def _suffixes(length: int):
-    """Name the windows of the listed fragments of each text."""
+def _strips(length: int, width: int):
+    """Cut the listed stretches of each text into strips of ``width`` windows."""
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             ids = batch.column("row_id").to_numpy()
-            lists = batch.column("fragments")
+            lists = batch.column("stretches")
             row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
             fields = lists.flatten()
-            start, windows = (fields.field(k).to_numpy() for k in ("start", "windows"))
+            start, windows, shift = (fields.field(k).to_numpy().astype(np.int64) for k in ("start", "windows", "shift"))
             begin = offsets[row] + start
             done = 0
             while done < len(row):
-                # fragments are in order, so a run of them lies in one stretch of the buffer
+                # stretches are in order, so a run of them lies in one part of the buffer
                 upto = max(int(np.searchsorted(begin, begin[done] + BLOCK_BYTES)), done + 1)
-                low, high = int(begin[done]), int((begin[done:upto] + windows[done:upto]).max()) + length - 1
+                own = slice(done, upto)
+                low, high = int(begin[done]), int((begin[own] + windows[own]).max()) + length - 1
                 one, other = (RangeHasher(data[low:high], v) for v in (_SUFFIXES, _ANCHORS))
-                count = windows[done:upto].astype(np.int64)
+                phase = shift[own] % width
+                count = (phase + windows[own] + width - 1) // width
                 owner = np.repeat(np.arange(done, upto), count)
                 step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-                at = begin[owner] + step - low
-                names = one(at, at + length) + (other(at, at + length) << np.uint64(1))
+                first = np.maximum(step * width - phase[owner - done], 0)
+                last = np.minimum((step + 1) * width - phase[owner - done], windows[owner])
+                at, end = begin[owner] + first - low, begin[owner] + last - low
+                content = one(at, end + length - 1) + (other(at, end + length - 1) << np.uint64(1))
+                # where the whole strip begins, also if this one is cut: both must have the same core
+                place = begin[owner] + step * width - phase[owner - done] - low
+                core = one(place + width - 1, place + length) if width > 1 else content
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.view(np.int64)), pa.array(ids[row[owner]]), pa.array(start[owner] + step)],
-                    names=["suffix", "row_id", "start"])
+                    [pa.array(core.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids[row[owner]]),
+                     pa.array(start[owner] + first), pa.array((last - first).astype(np.int32)),
+                     pa.array((shift[owner] + first).astype(np.int32))],
+                    names=["anchor", "content", "row_id", "start", "windows", "shift"])
                 done = upto
 
-    return name
+    return cut
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
@@ -140,30 +153,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     docs = docs.select("row_id", "text")
-    fragments = stored(docs.mapInArrow(
-        _fragments(length), "anchor long, content long, row_id long, start long, windows int"), "repeated-passages")
+    schema = "anchor long, content long, row_id long, start long, windows int, shift int"
     place = F.struct("row_id", "start")
-    classes = stored(fragments.groupBy("anchor", "content").agg(
-        F.count("*").alias("members"), F.min(place).alias("head"), F.first("windows").alias("windows")),
-        "repeated-passages")
-
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("classes")).where("classes > 1").select("anchor")
-    open_classes = classes.join(mixed, "anchor").select("head.*", "windows", "members")
-    lists = open_classes.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("fragments"))
-    suffixes = stored(docs.dropDuplicates(["row_id"]).join(lists, "row_id").select("row_id", "text", "fragments").mapInArrow(
-        _suffixes(length), "suffix long, row_id long, start long"), "repeated-passages")
-    equal = suffixes.groupBy("suffix").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matched = suffixes.join(equal, "suffix")
-    if keep_first:
-        matched = matched.where(place > F.col("first"))
-    matched = matched.select("row_id", "start", F.lit(1).alias("windows"))
-
-    copies = fragments.join(
-        classes.where("members > 1").select("anchor", "content", "head"), ["anchor", "content"])
-    if keep_first:
-        copies = copies.where(place > F.col("head"))
-    covered = copies.select("row_id", "start", "windows").union(matched)
-    return covered.groupBy("row_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")).mapInArrow(
+    found = stored(docs.mapInArrow(_stretches(length), schema), "repeated-passages")
+    covered = []
+    for width in (STRIP, 1, None):
+        shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        found = stored(found.join(shared, "anchor"), "repeated-passages")
+        classes = stored(found.groupBy("anchor", "content").agg(
+            F.count("*").alias("members"), F.min(place).alias("head"), F.first("windows").alias("windows"),
+            F.first("shift").alias("shift")), "repeated-passages")
+        copies = found.join(classes.where("members > 1").select("anchor", "content", "head"), ["anchor", "content"])
+        if keep_first:
+            copies = copies.where(place > F.col("head"))
+        covered.append(copies.select("row_id", "start", "windows"))
+        if width:
+            mixed = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+            lists = classes.join(mixed, "anchor").groupBy("head.row_id").agg(F.sort_array(F.collect_list(
+                F.struct("head.start", "windows", "shift"))).alias("stretches"))
+            found = stored(docs.dropDuplicates(["row_id"]).join(lists, "row_id").select(
+                "row_id", "text", "stretches").mapInArrow(_strips(length, width), schema), "repeated-passages")
+    return reduce(DataFrame.union, covered).groupBy("row_id").agg(
+        F.collect_list(F.struct("start", "windows")).alias("runs")).mapInArrow(
         _merged(length), "row_id long, spans array<struct<start: long, end: long>>")
 
 

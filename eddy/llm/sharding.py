@@ -20,16 +20,24 @@ from pyspark.sql import functions as F
 from eddy.llm.stored import stored
 
 ROUNDS = 3
-ROOM = 1.5  # a shard may hold this many times its even share while groups gather
+ROOM = 2.5  # a shard may hold this many times its even share while groups gather
 RANGE_ROWS = 5000
 
 
-def _requests(placed: DataFrame) -> DataFrame:
-    """Each row's wish: the shard with most of its group, the same one for the whole group on ties."""
+def _requests(placed: DataFrame, shards: int, total: int) -> DataFrame:
+    """Each row's wish: the shard with most of its group, the same one for the whole group on ties.
+
+    A group that is too large for one shard is dealt over as many neighbouring
+    shards as it fills; ``dealt`` then is a number of the row's own, else 0.
+    """
     counts = placed.groupBy("link", "shard").agg(F.count("*").alias("n"))
     best = counts.groupBy("link").agg(
-        F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"))
-    return placed.join(best.select("link", F.col("best.shard").alias("wish")), "link")
+        F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"),
+        F.ceil(F.sum("n") * shards / total).alias("span"))
+    asked = placed.join(best.select("link", "best.shard", "span").toDF("link", "main", "span"), "link")
+    dealt = F.when(F.col("span") > 1, F.abs(F.hash("row_id", F.lit("dealt")))).otherwise(0)
+    return asked.withColumn("dealt", dealt).withColumn(
+        "wish", ((F.col("main") + F.col("dealt") % F.col("span")) % shards).cast("int"))
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -44,7 +52,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     placed = stored(docs.select("row_id", "link").withColumn("shard", start), "sharding")
     total = placed.count()
     for turn in range(ROUNDS):
-        asked = _requests(placed)
+        asked = _requests(placed, shards, total)
         flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
         back = flows.select(F.col("wish").alias("shard"), F.col("shard").alias("wish"), F.col("n").alias("returning"))
         sizes = placed.groupBy("shard").agg(F.count("*").alias("size"))
@@ -52,8 +60,8 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
         room = F.greatest(F.lit(0), (ROOM * total / shards - F.col("size")) / shards)
         share = (F.coalesce("returning", F.lit(0)) + room) / F.col("n")
         quotas = flows.select("shard", "wish", share.alias("share"))  # shards x shards rows
-        # a group moves as a whole or not at all: the draw is one per link
-        draw = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+        # a group that fits a shard moves as a whole or not at all
+        draw = F.pmod(F.xxhash64("link", "dealt", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
         moved = asked.join(F.broadcast(quotas), ["shard", "wish"])
         placed = stored(moved.select(
             "row_id", "link", F.when(draw < F.col("share"), F.col("wish")).otherwise(F.col("shard")).alias("shard")),
