@@ -17,23 +17,21 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+#: Follows the text in an array; found there, it shows that the parser read the text to its end.
+_END = "end of text 5d41402abc4b2a76"
+
+
 def parse_json(c: Column | str) -> Column:
     """VARIANT of the text, or NULL for NULL, empty, malformed or truncated text.
 
-    The parser stops after the first complete value, so text with anything
-    but white space after it is turned away first: the trimmed text must end
-    the way its first character opens it.
+    The parser stops after the first complete value.  The text is therefore
+    parsed as the first of two array elements, and counts only if the second
+    one is found right after it, so anything left over makes it malformed.
     """
     x = F.col(c) if isinstance(c, str) else c
-    t = F.call_function("btrim", x, F.lit(" \t\n\r"))
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    closed = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(t.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|null)$"))
-    )
-    return F.when(closed, F.try_parse_json(x))
+    pair = F.try_parse_json(F.concat(F.lit("["), x, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _kind(v: Column) -> Column:

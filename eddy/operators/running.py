@@ -91,7 +91,7 @@ def running_totals(
 
     aggs = [F.max("__lc").alias("__tc")]
     if value is not None:
-        aggs.append(F.max_by("__ls", F.struct(*order)).alias("__ts"))
+        aggs.append(F.max_by("__ls", "__lc").alias("__ts"))
     # Totals of a key's earlier buckets, in two levels so no task scans all
     # buckets of a key: inside groups of 1024 buckets, then across groups.
     totals = staged.groupBy(*part).agg(*aggs).withColumn(
@@ -150,18 +150,16 @@ def count_windows(
     numbered = numbered.withColumn(
         "window_no", ((F.col("run_count") - 1) / F.lit(size)).cast("bigint") + 1
     )
-    aggs = [F.count(F.lit(1)).alias("count")]
-    if value is not None:
-        items = F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(value).alias("__v"))))
-        aggs.append(items.alias("__items"))
-    grouped = numbered.groupBy(*keys, "window_no").agg(*aggs).where(F.col("count") == size)
-    if value is not None:
-        items = F.col("__items")
-        grouped = grouped.withColumn(
-            "total",
-            F.aggregate(F.slice(items, 2, size), items[0]["__v"], lambda acc, x: acc + x["__v"]),
-        ).drop("__items")
-    return grouped
+    if value is None:  # the row that fills a group stands for it
+        return numbered.where(F.col("run_count") % size == 0).select(
+            *keys, "window_no", F.lit(size).cast("bigint").alias("count"))
+    items = F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(value).alias("__v"))))
+    grouped = numbered.groupBy(*keys, "window_no").agg(F.count(F.lit(1)).alias("count"), items.alias("__items"))
+    items = F.col("__items")
+    return grouped.where(F.col("count") == size).withColumn(
+        "total",
+        F.aggregate(F.slice(items, 2, size), items[0]["__v"], lambda acc, x: acc + x["__v"]),
+    ).drop("__items")
 
 
 def running_max_before(

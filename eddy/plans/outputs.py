@@ -26,18 +26,6 @@ def _rejected_views(spark: SparkSession, base: str) -> DataFrame:
     return quarantine(parse.parse_view_line(read_table(spark, base, "view_lines")), "line_id")
 
 
-def numeric_line_filter(spark: SparkSession, base: str) -> DataFrame:
-    """Numeric lines of number_lines, also written untrimmed as text lines."""
-    return publish(spark, "numeric_line_filter", parsing.numeric_line_filter(spark, base),
-                   text=lambda d: d.select("line"))
-
-
-def numeric_line_rounding(spark: SparkSession, base: str) -> DataFrame:
-    """Rounded numeric lines, also written as text lines of digits."""
-    return publish(spark, "numeric_line_rounding", parsing.numeric_line_rounding(spark, base),
-                   text=lambda d: d.select(F.col("value").cast("string")))
-
-
 def view_line_parsing(spark: SparkSession, base: str) -> DataFrame:
     """Parsed view lines; invalid lines with their id go to the quarantine."""
     return publish(spark, "view_line_parsing", parsing.view_line_parsing(spark, base),
@@ -68,16 +56,16 @@ def message_language(spark: SparkSession, base: str) -> DataFrame:
     return publish(spark, "message_language", parsing.message_language(spark, base), quarantine=bad)
 
 
-def running_word_count(spark: SparkSession, base: str) -> DataFrame:
+def running_word_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Running word counts, also printed as ``(word,count)`` lines."""
     return publish(spark, "running_word_count", words.running_word_count(spark, base),
-                   text=lambda d: d.select(F.concat(F.lit("("), "word", F.lit(","), F.col("count").cast("string"), F.lit(")"))))
+                   text=lambda d: d.select(F.concat(F.lit("("), "word", F.lit(","), F.col("count").cast("string"), F.lit(")"))), run_dir=run_dir)
 
 
-def word_count_every_third(spark: SparkSession, base: str) -> DataFrame:
+def word_count_every_third(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Completed groups of three occurrences, also printed as ``word: count`` lines."""
     return publish(spark, "word_count_every_third", words.word_count_every_third(spark, base),
-                   text=lambda d: d.select(F.concat("word", F.lit(": "), F.col("count").cast("string"))))
+                   text=lambda d: d.select(F.concat("word", F.lit(": "), F.col("count").cast("string"))), run_dir=run_dir)
 
 
 def _average_text(d: DataFrame) -> DataFrame:
@@ -85,10 +73,10 @@ def _average_text(d: DataFrame) -> DataFrame:
     return t.select(F.concat(F.lit("("), "page", F.lit(","), "average_text", F.lit(")")))
 
 
-def running_page_view_average(spark: SparkSession, base: str) -> DataFrame:
+def running_page_view_average(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Running page averages, printed as ``(page,average)``; invalid lines kept apart."""
     return publish(spark, "running_page_view_average", views.running_page_view_average(spark, base),
-                   text=_average_text, quarantine=_rejected_views(spark, base))
+                   text=_average_text, quarantine=_rejected_views(spark, base), run_dir=run_dir)
 
 
 def render_result_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -97,26 +85,31 @@ def render_result_lines(spark: SparkSession, base: str) -> DataFrame:
                    text=lambda d: d.select("text"))
 
 
-def speed_alerts(spark: SparkSession, base: str) -> DataFrame:
+def speed_alerts(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Global alerts, each message also written as a text line."""
-    return publish(spark, "speed_alerts", speeds.speed_alerts(spark, base), text=_message_text)
+    return publish(spark, "speed_alerts", speeds.speed_alerts(spark, base), text=_message_text, run_dir=run_dir)
 
 
-def speed_alerts_integer_average(spark: SparkSession, base: str) -> DataFrame:
+def speed_alerts_integer_average(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Integer-average alerts, each message also written as a text line."""
     return publish(spark, "speed_alerts_integer_average", speeds.speed_alerts_integer_average(spark, base),
-                   text=_message_text)
+                   text=_message_text, run_dir=run_dir)
 
 
-def speed_alerts_reduced(spark: SparkSession, base: str) -> DataFrame:
+def speed_alerts_reduced(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Reduced-state alerts, each message also written as a text line."""
-    return publish(spark, "speed_alerts_reduced", speeds.speed_alerts_reduced(spark, base), text=_message_text)
+    return publish(spark, "speed_alerts_reduced", speeds.speed_alerts_reduced(spark, base), text=_message_text, run_dir=run_dir)
 
 
-def language_count_tumbling(spark: SparkSession, base: str) -> DataFrame:
-    """Language counts per 10-second window; invalid lines kept apart with msg_id."""
-    bad = quarantine(parsing.languages(spark, base), "msg_id")
-    return publish(spark, "language_count_tumbling", messages.language_count_tumbling(spark, base), quarantine=bad)
+def speed_alerts_per_sensor(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Alerts per sensor, each message also written as a text line."""
+    return publish(spark, "speed_alerts_per_sensor", speeds.speed_alerts_per_sensor(spark, base), text=_message_text,
+                   run_dir=run_dir)
+
+
+def session_max_view_time(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Longest view per session, written once each."""
+    return publish(spark, "session_max_view_time", views.session_max_view_time(spark, base), run_dir=run_dir)
 
 
 def language_count_with_lateness_bound(spark: SparkSession, base: str, delay_seconds: float = 600.0) -> DataFrame:

@@ -80,7 +80,7 @@ def speed_alerts_reduced_per_sensor(spark: SparkSession, base: str) -> DataFrame
 def speed_alerts_event_time_per_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Per-sensor alerts with readings in event-time order ``(ts, reading_id)``."""
     rows = sensor_readings(spark, base, unique=False).where(F.col("ts").isNotNull())
-    out = alerts.threshold_alerts(rows, ["sensor_id"], ["ts", "reading_id"], bucket=time_bucket("ts"), unique_by="reading_id")
+    out = alerts.threshold_alerts(rows, ["sensor_id"], ["ts", "reading_id"], bucket=time_bucket("ts", span_seconds=60), unique_by="reading_id")
     return out.select("sensor_id", "reading_id", "ts", "speed", "exceeded", "prior_count", "prior_avg", "message")
 
 

@@ -57,9 +57,12 @@ def read_feed_stream(
 
     A single file is read through its folder with a name filter, since the
     file source watches folders.  Files are taken oldest first, so a feed cut
-    into files in arrival order is replayed in arrival order.
+    into files in arrival order is replayed in arrival order.  No file is too
+    old to be read.
     """
     reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("latestFirst", "false")
+    # by default, files a week older than the newest one would be skipped
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not _is_dir(spark, path):
@@ -84,6 +87,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def _numbered_lines(whole: DataFrame) -> DataFrame:
+    pieces = F.split(F.col("value"), "\n", -1)
+    parts = whole.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.posexplode(pieces).alias("line_no", "line"),
+        F.size(pieces).alias("_n"),
+    )
+    last_empty = (F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")
+    return parts.where(~last_empty).drop("_n")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Newline-delimited text with its order: ``file, line_no, line``.
 
@@ -92,23 +106,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     line reader loses.  The empty piece after a final newline is dropped.
     Meant for bounded-size files, as a socket or log feed is rolled into.
     """
-    whole = spark.read.text(path, wholetext=True)
-    parts = whole.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
-    )
-    last_empty = (F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")
-    return parts.where(~last_empty).drop("_n")
+    return _numbered_lines(spark.read.text(path, wholetext=True))
 
 
 def read_lines_stream(spark: SparkSession, path: str) -> DataFrame:
     """Streaming form of :func:`read_lines`: new text files as they land."""
-    whole = spark.readStream.text(path, wholetext=True)
-    parts = whole.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
-    )
-    last_empty = (F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")
-    return parts.where(~last_empty).drop("_n")
+    return _numbered_lines(spark.readStream.text(path, wholetext=True))

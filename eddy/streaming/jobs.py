@@ -10,9 +10,11 @@ Result tables:
 
 * append-only results go through the Parquet file sink, whose commit log
   makes them exactly-once;
-* results that change as late rows arrive (window counts, sessions) are
-  emitted in update mode and written one micro-batch per partition; the
-  newest emission per key is the current value (``latest_per_key``).
+* window counts, which change as late rows arrive, are emitted in update mode,
+  one micro-batch per partition; once the input is drained the newest emission
+  per key is written as the final table, one row a window and key;
+* results that depend on arrival order (running values, count windows, alerts,
+  sessions) are computed from all rows that the stream has stored.
 
 Each ``*_query(spark, base)`` function runs its job once over the feed tables
 in ``base`` in a fresh run folder and returns the final result table.
@@ -20,9 +22,12 @@ in ``base`` in a fresh run folder and returns the final result table.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eddy.functions import (
     allow_duplicate_keys,
@@ -32,10 +37,10 @@ from eddy.functions import (
     with_java_double_text,
 )
 from eddy.functions.json import is_object, parse_json
-from eddy.operators import alerts, parse
+from eddy.operators import parse
 from eddy.operators.combine import tumbling_window_join
+from eddy.plans import outputs
 from eddy.sources import read_feed_stream, table_path
-from eddy.streaming import state as st
 from eddy.streaming.runner import (
     latest_per_key,
     new_run_dir,
@@ -81,6 +86,12 @@ class StreamJob:
             )
         run_until_done(start, stop_when_idle=self.stop_when_idle)
 
+    def together(self, *runs: Callable[[], None]) -> None:
+        """Run several streams of one job side by side, so that each starts at once."""
+        with ThreadPoolExecutor(len(runs)) as pool:
+            for running in [pool.submit(run) for run in runs]:
+                running.result()
+
     def batches(self, df: DataFrame, name: str, handler, mode: str = "update") -> None:
         """Run ``df`` through ``handler(batch_df, batch_id)`` per micro-batch."""
         def start():
@@ -98,6 +109,14 @@ def _source(spark: SparkSession, source: str, name: str, job: StreamJob) -> Data
     return read_feed_stream(spark, source, name, job.max_files_per_trigger)
 
 
+def _final_counts(spark: SparkSession, job: StreamJob, key: str) -> DataFrame:
+    """Write each window's last count once, to a new folder under ``results``, and return that table."""
+    newest = latest_per_key(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key=key), ["window_start", key])
+    path = f"{job.out('results')}/{time.time_ns()}"
+    newest.write.parquet(path)
+    return spark.read.schema(newest.schema).parquet(path)
+
+
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -135,13 +154,14 @@ def parse_messages(df: DataFrame) -> DataFrame:
     """
     v = parse_json("line")
     user = F.try_variant_get(v, "$.user", "variant")
+    created = typed_member(v, "$.created_at", "integer", "bigint")  # the years 1 to 9999 count
     screen = F.when(F.schema_of_variant(user).startswith("OBJECT"), typed_member(v, "$.user.screen_name", "string", "string"))
     return df.select(
         "msg_id",
         "ts",
         F.coalesce(is_object(v), F.lit(False)).alias("is_object"),
         typed_member(v, "$.id", "integer", "bigint").alias("message_id"),
-        F.timestamp_millis(typed_member(v, "$.created_at", "integer", "bigint")).alias("created_at"),
+        F.when(created.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(created)).alias("created_at"),
         typed_member(v, "$.text", "string", "string").alias("text"),
         typed_member(v, "$.lang", "string", "string").alias("lang"),
         screen.alias("screen_name"),
@@ -242,10 +262,12 @@ def language_count(spark: SparkSession, source: str, job: StreamJob, size: str =
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "count")
     )
-    job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i))
     bad = msgs.where(~F.col("valid")).select("msg_id", "line")
-    job.file_sink(bad, "quarantine")
-    return latest_per_key(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key="lang"), ["window_start", "lang"])
+    job.together(
+        lambda: job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i)),
+        lambda: job.file_sink(bad, "quarantine"),
+    )
+    return _final_counts(spark, job, "lang")
 
 
 def language_count_by_arrival_time(spark: SparkSession, source: str, job: StreamJob,
@@ -264,7 +286,7 @@ def language_count_by_arrival_time(spark: SparkSession, source: str, job: Stream
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "count")
     )
     job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i))
-    return latest_per_key(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key="lang"), ["window_start", "lang"])
+    return _final_counts(spark, job, "lang")
 
 
 def sliding_word_count(spark: SparkSession, source: str, job: StreamJob, size: str = "30 seconds",
@@ -279,7 +301,7 @@ def sliding_word_count(spark: SparkSession, source: str, job: StreamJob, size: s
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
     )
     job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i))
-    return latest_per_key(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key="word"), ["window_start", "word"])
+    return _final_counts(spark, job, "word")
 
 
 JOIN_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, name STRING, salary STRING, dept STRING"
@@ -301,200 +323,64 @@ def salary_department_join(spark: SparkSession, salary_source: str, dept_source:
     return _read_sink(spark, job.out("joined"), JOIN_SCHEMA)
 
 
-SESSION_SCHEMA = "user_key STRING, page STRING, session_start TIMESTAMP, session_end TIMESTAMP, max_view_time DOUBLE"
-
-
-def session_max_view_time(spark: SparkSession, source: str, job: StreamJob, gap_seconds: int = 10,
-                          key_buckets: int = 1024) -> DataFrame:
-    """Longest view per user, page and session; late rows extend or merge sessions.
-
-    Each (user, page) keeps its sessions in state and re-emits all of them
-    when it changes, so a session is never split by a restart or late row.
-    Keys are hashed into ``key_buckets`` state groups to bound Python calls
-    per micro-batch.
-    """
-    rows = parse.parse_session_line(_source(spark, source, "session_lines", job))
-    rows = rows.where(F.col("valid") & F.col("ts").isNotNull()).select(
-        "user_key", "page", F.unix_micros("ts").alias("ts_us"), "view_time"
-    )
-    keys = ["user_key", "page"]
-    rows = rows.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(key_buckets)))
-    sessions = rows.groupBy("__bucket").applyInPandasWithState(
-        st.session_state(keys, "ts_us", "view_time", gap_seconds * 1_000_000),
-        outputStructType="user_key STRING, page STRING, start_us BIGINT, last_us BIGINT, max_value DOUBLE, max_nan BOOLEAN",
-        stateStructType=(
-            "user_key ARRAY<STRING>, page ARRAY<STRING>, start_us ARRAY<BIGINT>, last_us ARRAY<BIGINT>, "
-            "max_value ARRAY<DOUBLE>, max_nan ARRAY<BOOLEAN>"
-        ),
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    out = sessions.select(
-        *keys,
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros(F.col("last_us") + gap_seconds * 1_000_000).alias("session_end"),
-        F.when(F.col("max_nan"), F.lit(float("nan"))).otherwise(F.col("max_value")).alias("max_view_time"),
-    )
-    job.batches(out, "sessions", lambda b, i: write_batch(b, job.out("sessions"), i))
-    return latest_per_key(spark, job.out("sessions"), SESSION_SCHEMA, keys)
-
-
-# -------------------------------------------------- running aggregates
-
-RUNNING_WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, count BIGINT"
+# ------------------------------------- results that depend on arrival order
+#
+# A copy of a row may arrive long after its original, and belongs beside it.
+# These jobs store every row they receive exactly once and compute their result
+# from all rows stored so far with the bucketed batch plan.  Late copies land in
+# their place, no key or feed is confined to one task, and a stream that was
+# stopped and resumed gives the rows of one batch run.  Micro-batches only store
+# rows, so their size is bounded by ``max_files_per_trigger`` alone.
 
+def _published(spark: SparkSession, source: str, name: str, job: StreamJob,
+               result: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
+    """Store what the feed brings; write and return the result over all of it.
 
-def running_word_count(spark: SparkSession, source: str, job: StreamJob, word_buckets: int = 1024) -> DataFrame:
-    """Running count per word across micro-batches, one row per token.
-
-    Input files must arrive in line_id order; within a micro-batch each word's
-    tokens are ordered by (line_id, pos).  Words are hashed into
-    ``word_buckets`` state groups, each keeping the counts of its words, so a
-    micro-batch costs a fixed number of Python calls.
+    Every call writes its result, with its text lines and quarantine, to a new
+    folder under ``results``; nothing already written is changed.
     """
-    toks = parse.tokens(_source(spark, source, "word_lines", job)).select("line_id", "pos", "word")
-    toks = toks.withColumn("__bucket", F.pmod(F.xxhash64("word"), F.lit(word_buckets)))
-    counted = toks.groupBy("__bucket").applyInPandasWithState(
-        st.keyed_running_count_state(["line_id", "pos"], "word"),
-        outputStructType=RUNNING_WORD_SCHEMA + ", __bucket BIGINT",
-        stateStructType="words ARRAY<STRING>, counts ARRAY<BIGINT>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    job.file_sink(counted.drop("__bucket"), "counts")
-    return _read_sink(spark, job.out("counts"), RUNNING_WORD_SCHEMA)
-
-
-EVERY_THIRD_SCHEMA = "word STRING, window_no BIGINT, count BIGINT"
+    job.file_sink(_source(spark, source, name, job), f"received/{name}.parquet")
+    return result(spark, job.out("received"), f"{job.out('results')}/{time.time_ns()}")
 
 
-def word_count_every_third(spark: SparkSession, source: str, job: StreamJob, size: int = 3,
-                           word_buckets: int = 1024) -> DataFrame:
-    """A row each time a word completes a group of ``size`` occurrences, across micro-batches.
-
-    Built on the running count state: the token whose running count is a
-    multiple of ``size`` closes a group.  Also written as ``word: count`` lines.
-    """
-    toks = parse.tokens(_source(spark, source, "word_lines", job)).select("line_id", "pos", "word")
-    toks = toks.withColumn("__bucket", F.pmod(F.xxhash64("word"), F.lit(word_buckets)))
-    counted = toks.groupBy("__bucket").applyInPandasWithState(
-        st.keyed_running_count_state(["line_id", "pos"], "word"),
-        outputStructType=RUNNING_WORD_SCHEMA + ", __bucket BIGINT",
-        stateStructType="words ARRAY<STRING>, counts ARRAY<BIGINT>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    groups = counted.where(F.col("count") % size == 0).select(
-        "word", (F.col("count") / size).cast("bigint").alias("window_no"), F.lit(size).cast("bigint").alias("count")
-    )
+def session_max_view_time(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+    """Longest view per user, page and session, one row a session."""
+    return _published(spark, source, "session_lines", job, outputs.session_max_view_time)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, job.out("groups"), batch_id)
-        text = batch.withColumn("text", F.concat("word", F.lit(": "), F.col("count").cast("string")))
-        write_text_batch(text, "text", job.out("groups_text"), batch_id)
-        batch.unpersist()
 
-    job.batches(groups, "groups", handle, mode="append")
-    return read_batches(spark, job.out("groups"), EVERY_THIRD_SCHEMA)
+def running_word_count(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+    """Running count per word, one row per token; also ``(word,count)`` lines."""
+    return _published(spark, source, "word_lines", job, outputs.running_word_count)
 
 
-RUNNING_AVG_SCHEMA = "line_id BIGINT, page STRING, average DOUBLE"
+def word_count_every_third(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+    """A row each time a word completes a group of three; also ``word: count`` lines."""
+    return _published(spark, source, "word_lines", job, outputs.word_count_every_third)
 
 
 def running_page_view_average(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
-    """Running mean per page across micro-batches; invalid lines to ``quarantine``."""
-    parsed = parse.parse_view_line(_source(spark, source, "view_lines", job))
-    valid = parsed.where("valid").select("line_id", "page", "seconds")
-    totals = valid.groupBy("page").applyInPandasWithState(
-        st.running_sum_state(["line_id"], "seconds"),
-        outputStructType="line_id BIGINT, page STRING, seconds DOUBLE, run_count BIGINT, run_sum DOUBLE, run_sum_nan BOOLEAN",
-        stateStructType="count BIGINT, total DOUBLE, total_nan BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    total = F.when(F.col("run_sum_nan"), F.lit(float("nan"))).otherwise(F.col("run_sum"))
-    out = totals.select("line_id", "page", (total / F.col("run_count")).alias("average"))
-    out = with_java_double_text(out, "average", "average_text").withColumn(
-        "text", F.concat(F.lit("("), F.col("page"), F.lit(","), F.col("average_text"), F.lit(")"))
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.select("line_id", "page", "average"), job.out("averages"), batch_id)
-        write_text_batch(batch, "text", job.out("averages_text"), batch_id)
-        batch.unpersist()
-
-    job.batches(out, "averages", handle, mode="append")
-    job.file_sink(parsed.where(~F.col("valid")).select("line_id", "line"), "quarantine")
-    return read_batches(spark, job.out("averages"), RUNNING_AVG_SCHEMA)
-
-
-# --------------------------------------------------------------- alerts
-
-ALERT_SCHEMA = "reading_id BIGINT, speed DOUBLE, exceeded BOOLEAN, prior_count BIGINT, prior_avg DOUBLE, message STRING"
-SENSOR_ALERT_SCHEMA = "sensor_id BIGINT, " + ALERT_SCHEMA
-
-
-def _alert_stream(rows: DataFrame, keys: list[str], job: StreamJob, thanks: str) -> DataFrame:
-    group = rows.groupBy(*keys) if keys else rows.withColumn("__k", F.lit(1)).groupBy("__k")
-    key_cols = ", ".join(f"{k} BIGINT" for k in keys)
-    out_schema = (f"{key_cols}, " if keys else "__k INT, ") + (
-        "reading_id BIGINT, speed DOUBLE, speed_nan BOOLEAN, exceeded BOOLEAN, prior_count DOUBLE, prior_sum DOUBLE, "
-        "prior_sum_nan BOOLEAN"
-    )
-    scored = group.applyInPandasWithState(
-        st.threshold_alert_state(["reading_id"], "speed", alerts.DEFAULT_THRESHOLD),
-        outputStructType=out_schema,
-        stateStructType="count BIGINT, total DOUBLE, total_nan BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    prior_sum = F.when(F.col("prior_sum_nan"), F.lit(float("nan"))).otherwise(F.col("prior_sum"))
-    speed = F.when(F.col("speed_nan"), F.lit(float("nan"))).otherwise(F.col("speed"))
-    out = scored.select(
-        *keys, "reading_id", speed.alias("speed"), "exceeded",
-        F.col("prior_count").cast("bigint").alias("prior_count"),
-        F.when(F.col("prior_count") > 0, prior_sum / F.col("prior_count")).alias("prior_avg"),
-    )
-    return alerts.with_alert_message(out, "speed", thanks)
+    """Running mean per page; also ``(page,average)`` lines and a quarantine."""
+    return _published(spark, source, "view_lines", job, outputs.running_page_view_average)
 
 
 def speed_alerts(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
-    """The global alert job as a restartable stream; copies count as readings.
+    """The global alert job, copies counted as readings; also its messages as lines."""
+    return _published(spark, source, "speed_readings", job, outputs.speed_alerts)
 
-    One global segment is inherently serial: each micro-batch's readings are
-    scored in one group, in reading_id order, continuing from the state.
-    """
-    rows = _source(spark, source, "speed_readings", job)
-    rows = rows.select("reading_id", parse_java_double("line").alias("speed")).where(F.col("speed").isNotNull())
-    out = _alert_stream(rows, [], job, alerts.THANKS_MESSAGE)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, job.out("alerts"), batch_id)
-        write_text_batch(batch, "message", job.out("messages_text"), batch_id)
-        batch.unpersist()
+def speed_alerts_integer_average(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+    """The global alert job with integer sums and means."""
+    return _published(spark, source, "speed_readings", job, outputs.speed_alerts_integer_average)
 
-    job.batches(out, "alerts", handle, mode="append")
-    return read_batches(spark, job.out("alerts"), ALERT_SCHEMA)
 
+def speed_alerts_reduced(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+    """The global alert job with the counter-and-sum wording."""
+    return _published(spark, source, "speed_readings", job, outputs.speed_alerts_reduced)
 
-def speed_alerts_per_sensor(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
-    """Per-sensor alerts as a restartable stream, each reading_id counted once.
 
-    Redelivered copies are dropped by a checkpointed de-duplication before
-    scoring, so a copy arriving after a restart is still ignored.
-    """
-    rows = _source(spark, source, "speed_readings", job)
-    rows = (
-        rows.select("reading_id", "sensor_id", parse_java_double("line").alias("speed"))
-        .where(F.col("speed").isNotNull() & F.col("sensor_id").isNotNull())
-        .dropDuplicates(["reading_id"])
-    )
-    out = _alert_stream(rows, ["sensor_id"], job, alerts.THANKS_MESSAGE)
-    job.file_sink(out, "alerts")
-    return _read_sink(spark, job.out("alerts"), SENSOR_ALERT_SCHEMA)
+def speed_alerts_per_sensor(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
+    """Alerts per sensor, each reading counted once however often it arrives."""
+    return _published(spark, source, "speed_readings", job, outputs.speed_alerts_per_sensor)
 
 
 # ------------------------------------------------- query entry points
@@ -582,3 +468,32 @@ def resumable_speed_alerts_query(spark: SparkSession, base: str) -> DataFrame:
 def resumable_speed_alerts_per_sensor_query(spark: SparkSession, base: str) -> DataFrame:
     return speed_alerts_per_sensor(spark, table_path(base, "speed_readings"),
                                    _fresh(spark, "resumable_speed_alerts_per_sensor"))
+
+
+def running_word_count_query(spark: SparkSession, base: str) -> DataFrame:
+    return running_word_count(spark, table_path(base, "word_lines"), _fresh(spark, "running_word_count"))
+
+
+def word_count_every_third_query(spark: SparkSession, base: str) -> DataFrame:
+    return word_count_every_third(spark, table_path(base, "word_lines"), _fresh(spark, "word_count_every_third"))
+
+
+def running_page_view_average_query(spark: SparkSession, base: str) -> DataFrame:
+    return running_page_view_average(spark, table_path(base, "view_lines"), _fresh(spark, "running_page_view_average"))
+
+
+def session_max_view_time_query(spark: SparkSession, base: str) -> DataFrame:
+    return session_max_view_time(spark, table_path(base, "session_lines"), _fresh(spark, "session_max_view_time"))
+
+
+def speed_alerts_query(spark: SparkSession, base: str) -> DataFrame:
+    return speed_alerts(spark, table_path(base, "speed_readings"), _fresh(spark, "speed_alerts"))
+
+
+def speed_alerts_integer_average_query(spark: SparkSession, base: str) -> DataFrame:
+    return speed_alerts_integer_average(spark, table_path(base, "speed_readings"),
+                                        _fresh(spark, "speed_alerts_integer_average"))
+
+
+def speed_alerts_reduced_query(spark: SparkSession, base: str) -> DataFrame:
+    return speed_alerts_reduced(spark, table_path(base, "speed_readings"), _fresh(spark, "speed_alerts_reduced"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions import allow_duplicate_keys, parse_json
 from eddy.plans import parsing
+from eddy.streaming.jobs import parse_messages
 
 
 def _expected(line):
@@ -120,3 +121,25 @@ def test_ingest_json_columns(spark, sf001, scratch):
                          typed(user.get("screen_name"), str) if isinstance(user, dict) else None,
                          typed(o.get("created_at"), int)))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("line", [
+    '{"a":1}{"b":2}', "[1] [2]", '"a" "b"', '{"a":1} junk }', '1,2', '1],["x"', "[1", "", " ", '"a', "{'a':1}", "nul",
+    '{"a":1}', ' [1, {"b": null}] ', '"x"', "-1.5e3", "true", "null", '{"a":"}{"}', '\t{}\n',
+])
+def test_only_whole_json_texts_parse(spark, line):
+    """Made-up lines, most of them broken on purpose: valid exactly where Python's json says so."""
+    try:
+        json.loads(line)
+        valid = True
+    except ValueError:
+        valid = False
+    row = spark.createDataFrame([(line,)], "line string").select(parse_json("line").isNotNull().alias("ok")).first()
+    assert row.ok == valid
+
+
+def test_dates_out_of_range_become_null(spark):
+    lines = ['{"created_at": 9223372036854775807}', '{"created_at": -9223372036854775808}', '{"created_at": 1000}']
+    rows = spark.createDataFrame([(k, None, x) for k, x in enumerate(lines)], "msg_id long, ts timestamp, line string")
+    got = [r.created_at for r in parse_messages(rows).orderBy("msg_id").collect()]
+    assert got[:2] == [None, None] and got[2] is not None

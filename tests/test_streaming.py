@@ -8,6 +8,7 @@ job's rows, with nothing lost or repeated.
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +19,21 @@ from eddy.streaming import jobs
 
 
 def _stage(spark, base, name, folder, parts=4):
-    """Write the feed as ``parts`` files in arrival-id order; return their paths."""
-    df = spark.read.parquet(table_path(base, name))
-    id_col = ID_COLUMN[name]
-    bounds = df.agg(F.min(id_col), F.max(id_col)).first()
-    lo, hi = bounds[0], bounds[1]
-    width = (hi - lo) // parts + 1
+    """Cut the feed into ``parts`` files as it arrived, so copies may come in a later file."""
+    table = pq.read_table(table_path(base, name))
+    ids = table[ID_COLUMN[name]].to_pylist()
+    seen, copies = set(), []
+    for place, row_id in enumerate(ids):
+        if row_id in seen:
+            copies.append(place)
+        seen.add(row_id)
+    # each file begins with a copy of a row in an earlier one
+    cuts = [0, *(min(copies, key=lambda c: abs(c - len(ids) * i // parts)) for i in range(1, parts)), len(ids)]
     paths = []
-    for i in range(parts):
-        part = df.where((F.col(id_col) >= lo + i * width) & (F.col(id_col) < lo + (i + 1) * width))
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
         path = os.path.join(folder, f"part-{i:03d}")
-        part.coalesce(1).write.parquet(path)
+        os.makedirs(path)
+        pq.write_table(table.slice(start, end - start), os.path.join(path, "rows.parquet"))
         paths.append(path)
     return paths
 
@@ -67,6 +72,8 @@ def _run_in_two_steps(spark, sf001, scratch, name, run):
         ("word_lines", jobs.running_word_count, words.running_word_count, None),
         ("view_lines", jobs.running_page_view_average, views.running_page_view_average, None),
         ("speed_readings", jobs.speed_alerts, speeds.speed_alerts, None),
+        ("speed_readings", jobs.speed_alerts_integer_average, speeds.speed_alerts_integer_average, None),
+        ("speed_readings", jobs.speed_alerts_reduced, speeds.speed_alerts_reduced, None),
         ("speed_readings", jobs.speed_alerts_per_sensor, speeds.speed_alerts_per_sensor, None),
         ("feed_messages", jobs.language_count, messages.language_count_tumbling, None),
         ("word_lines", jobs.sliding_word_count, words.sliding_word_count, None),
@@ -88,8 +95,6 @@ def test_stream_resumes_to_batch_result(spark, sf001, scratch, name, stream_fn,
         c = "average" if "average" in want.columns else "prior_avg"
         got = got.withColumn(c, F.round(c, 9))
         want = want.withColumn(c, F.round(c, 9))
-        if "message" in want.columns:
-            got, want = got.drop("message"), want.drop("message")
     assert _rows(got) == _rows(want)
 
 
@@ -124,6 +129,6 @@ def test_alerts_on_processing_time_trigger(spark, sf001, scratch):
     src = _feed_dir(scratch, paths, 1, "speed_readings")
     jobs.speed_alerts(spark, src, job)
     _feed_dir(scratch, paths, 2, "speed_readings")
-    got = jobs.speed_alerts(spark, src, job).drop("message").withColumn("prior_avg", F.round("prior_avg", 9))
-    want = speeds.speed_alerts(spark, sf001).drop("message").withColumn("prior_avg", F.round("prior_avg", 9))
+    got = jobs.speed_alerts(spark, src, job).withColumn("prior_avg", F.round("prior_avg", 9))
+    want = speeds.speed_alerts(spark, sf001).withColumn("prior_avg", F.round("prior_avg", 9))
     assert _rows(got) == _rows(want)
