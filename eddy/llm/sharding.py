@@ -35,6 +35,9 @@ def _requests(placed: DataFrame, shards: int, total: int) -> DataFrame:
         F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"),
         F.ceil(F.sum("n") * shards / total).alias("span"))
     asked = placed.join(best.select("link", "best.shard", "span").toDF("link", "main", "span"), "link")
+    # the neighbouring shards of a large group must be the same in every round
+    fixed = F.pmod(F.xxhash64("link"), F.lit(shards)).cast("int")
+    asked = asked.withColumn("main", F.when(F.col("span") > 1, fixed).otherwise(F.col("main")))
     dealt = F.when(F.col("span") > 1, F.abs(F.hash("row_id", F.lit("dealt")))).otherwise(0)
     return asked.withColumn("dealt", dealt).withColumn(
         "wish", ((F.col("main") + F.col("dealt") % F.col("span")) % shards).cast("int"))

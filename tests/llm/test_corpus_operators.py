@@ -150,7 +150,8 @@ def test_shards_are_even_and_gapless(spark):
     assert len(dealt) == len(rows) and len(sizes) == 16 and sizes["size"].max() - sizes["size"].min() <= 1
     assert (sizes["min"] == 0).all() and (sizes["max"] + 1 == sizes["size"]).all() and (sizes["nunique"] == sizes["size"]).all()
     cut = dealt.groupby("text_crc32").shard.nunique()
-    assert (cut > 1).sum() <= 15 and cut.max() <= 8
+    # a third of the rows fill 6 shards, which they share with the groups already there
+    assert (cut > 1).sum() <= 15 and cut.max() <= 10
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
@@ -160,12 +161,12 @@ QUESTION = "A train leaves the old station with 120 people while Maria waits 15
 def test_changed_questions_are_found(spark):
     same_slots = QUESTION.replace("120", "77").replace("Maria", "Jonas").replace("15", "9")
     torn_slots = same_slots.replace("77 more", "78 more")
-    rows = [(1, f"{prose(50, 5)} {QUESTION}. {prose(9, 6)}"), (2, f"He said: {same_slots}"), (3, torn_slots),
+    rows = [(1, f"{prose(50, 5)}. {QUESTION}. {prose(9, 6)}"), (7, f"{prose(50, 8)} {QUESTION} {prose(9, 9)}"), (2, f"He said: {same_slots}"), (3, torn_slots),
             (4, prose(300, 7)), (5, None), (6, "")]
     items = spark.createDataFrame([(1, QUESTION), (2, None), (3, ""), (4, "too short")], "item_id long, text string")
     table = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
     found = {r.doc_id: r for r in decontamination.benchmark_matches(table, items).collect()}
-    assert set(found) == {1, 2}
+    assert set(found) == {1, 2, 7}
     assert not found[1].changed and found[2].changed and found[1].matched == 1
     assert {r.doc_id for r in decontamination.drop_contaminated(table, items).collect()} == {3, 4, 5, 6}
     assert decontamination.benchmark_matches(table, items.limit(0)).count() == 0
