@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from eddy.plans import speeds
 spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "4").config("spark.sql.session.timeZone", "UTC")
-         .config("spark.shuffle.spill.numElementsForceSpillThreshold", "500").getOrCreate())
+         .config("spark.shuffle.spill.numElementsForceSpillThreshold", "4000").config("spark.driver.memory", "3g").getOrCreate())
 for name in ("speed_alerts", "speed_alerts_integer_average", "speed_alerts_reduced"):
     rows = getattr(speeds, name)(spark, sys.argv[1]).select("reading_id", "exceeded", "prior_count", "prior_avg")
     rows.toPandas().to_json(f"{sys.argv[2]}/{name}.json", orient="split", double_precision=15)
