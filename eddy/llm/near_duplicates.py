@@ -169,11 +169,16 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     # a pair shares at most what either side has in common with anyone
     possible = f"100 * {{0}} >= {threshold} * (size + {{1}} - {{0}})"
     open_to = stored(open_to.where(possible.format("common", "greatest(least, common)")), "near-duplicates")
+    # a pair that meets in several bands is compared in the first of them
+    met = open_to.groupBy("first_id").agg(F.collect_set("band").alias("bands"))
+    open_to = stored(open_to.join(met, "first_id"), "near-duplicates")
     apart = open_to.where("part <> main").select(
         "band", F.col("first_id").alias("other"), F.col("part").alias("other_part"),
-        F.col("size").alias("other_size"), F.col("common").alias("other_common"))
+        F.col("size").alias("other_size"), F.col("common").alias("other_common"),
+        F.col("bands").alias("other_bands"))
     rest = open_to.join(apart, "band").where("part <> other_part")
     rest = rest.where(possible.format("least(common, other_common)", "other_size"))
+    rest = rest.where("band = array_min(array_intersect(bands, other_bands))")
     rest = rest.select(F.least("first_id", "other").alias("a"), F.greatest("first_id", "other").alias("b")).distinct()
     rest = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     near = near.union(_links(rest, docs, threshold))
