@@ -83,7 +83,7 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """
     x = _col(c)
     esc = "\\" + sep if sep in ".[]{}()\\*+?^$|" else sep
-    trimmed = F.regexp_replace(x, esc + "+\\z", "")
+    trimmed = F.rtrim(x, F.lit(sep))
     return F.when(
         (x != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>")
     ).otherwise(F.split(trimmed, esc, -1))

@@ -3,7 +3,7 @@ line feed and the per-feed data-quality tally."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions import allow_duplicate_keys, parse_java_double
@@ -101,3 +101,21 @@ def _tally(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
         "null_ts",
         "invalid",
     )
+
+
+def department_payroll(spark: SparkSession, base: str) -> DataFrame:
+    """People and salaries per department, each person with the latest news of both feeds.
+
+    A later line replaces an earlier one by send time, so a late arrival never
+    overrides newer news.  People with a salary but no department form a row of
+    their own with ``dept`` NULL.
+    """
+    def latest(table: str, detail: Column, out: str) -> DataFrame:
+        rows = parse.parse_name_detail(read_table(spark, base, table)).where("valid and ts is not null")
+        rows = rows.select("name", "ts", "line_id", detail.alias(out)).where(F.col(out).isNotNull())
+        return rows.groupBy("name").agg(F.max_by(out, F.struct("ts", "line_id")).alias(out))
+
+    salaries = latest("salary_lines", parse_java_double("detail"), "salary")
+    depts = latest("dept_lines", F.nullif("detail", F.lit("")), "dept")
+    return salaries.join(depts, "name", "left").groupBy("dept").agg(
+        F.count(F.lit(1)).alias("people"), F.sum("salary").alias("total_salary"), F.avg("salary").alias("average_salary"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.functions import split_fields
 from eddy.operators import parse
 from eddy.operators.running import count_windows, running_totals
-from eddy.operators.windows import windowed_agg
+from eddy.operators.windows import split_session_agg, windowed_agg
 from eddy.sources import read_table
 
 WORD_ORDER = ["line_id", "pos"]
@@ -80,3 +81,15 @@ def approx_top_words_sliding(spark: SparkSession, base: str, k: int = 10) -> Dat
     counts = windowed_agg(toks, ["word"], [F.count(F.lit(1)).alias("approx_count")], "30 seconds", "5 seconds")
     w = Window.partitionBy("window_start").orderBy(F.col("approx_count").desc(), F.col("word"))
     return counts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
+
+
+def channel_session_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions of messages per channel, closed by 60 seconds of silence.
+
+    Shows when a channel is alive: messages and tokens of each session.  Empty
+    and blank lines are messages too; redelivered copies count once.
+    """
+    rows = read_table(spark, base, "word_lines").where("channel is not null and ts is not null and line is not null")
+    rows = rows.dropDuplicates(["line_id"]).select("channel", "ts", F.size(split_fields("line", " ")).alias("tokens"))
+    aggs = [F.count(F.lit(1)).alias("messages"), F.sum("tokens").alias("tokens")]
+    return split_session_agg(rows, ["channel"], aggs, gap_seconds=60, bucket_seconds=600)
