@@ -68,7 +68,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
         probes = waiting.select(F.col("segments").alias("own"), F.posexplode("segments").alias("part", "value"))
         probes = probes.withColumn("mask", F.explode(masks)).select(
             "own", "part", F.expr("value ^ mask").alias("value"))
-        new = probes.join(keyed, ["part", "value"]).select("own", "segments").distinct()
+        # probes are made from few rows, so their number is easily taken for small enough to broadcast
+        new = probes.hint("merge").join(keyed, ["part", "value"]).select("own", "segments").distinct()
         new = new.select("own", "segments", apart.alias("distance"))
         met = new if met is None else met.join(waiting.toDF("own"), "own", "left_semi").union(new)
         # of what was met so far, no more than the nearest k + 1 ids can matter
