@@ -72,14 +72,11 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
         new = probes.hint("merge").join(keyed, ["part", "value"]).select("own", "segments").distinct()
         new = new.select("own", "segments", apart.alias("distance"))
         met = new if met is None else met.join(waiting.toDF("own"), "own", "left_semi").union(new)
-        # of what was met so far, no more than the nearest k + 1 ids can matter
-        nearest = F.row_number().over(Window.partitionBy("own").orderBy("distance", "segments"))
-        met = stored(met.distinct().withColumn("nearest", nearest), "code-search")
+        met = stored(met.distinct(), "code-search")
         ids = met.join(index, "segments").select("own", "distance", F.size("ids").alias("n"))
         covered = segments * (radius + 1) - 1
         counts = ids.where(F.col("distance") <= covered).groupBy("own").agg(F.sum("n").alias("n"))
         done = counts.where(F.col("n") >= min(k + 1, total)).select("own")
-        met = met.drop("nearest")
         found.append(met.join(done, "own", "left_semi").where(F.col("distance") <= covered))
         waiting = stored(waiting.join(done.toDF("segments"), "segments", "left_anti"), "code-search")
     if not found:
