@@ -162,6 +162,29 @@ def count_windows(
     ).drop("__items")
 
 
+def with_previous(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], bucket: Column, out: str = "previous"
+) -> DataFrame:
+    """Add the ``fields`` of the key's previous row in ``order`` as a struct, NULL for its first row.
+
+    Each key is cut into buckets that follow ``order``.  A bucket's first row
+    takes the last row of the key's bucket before it from a table with one row
+    per key and bucket, so a hot key is spread over many tasks.  ``order``
+    must hold no NULL; rows that tie in it may come in any order.
+    """
+    df, kcols = with_group_keys(df, keys)
+    part = [*kcols, "__b"]
+    row = F.struct(*fields)
+    w_local = Window.partitionBy(*part).orderBy(*order)
+    staged = df.withColumn("__b", bucket).withColumn("__no", F.row_number().over(w_local))
+    staged = staged.withColumn(out, F.lag(row).over(w_local))
+    last = staged.groupBy(*part).agg(F.max_by(row, "__no").alias("__last"))
+    before = F.lag("__last").over(Window.partitionBy(*kcols).orderBy("__b")).alias("__before")
+    joined = staged.join(last.select(*part, before), part, "left")
+    first = F.col("__no") == 1
+    return joined.withColumn(out, F.when(first, F.col("__before")).otherwise(F.col(out))).drop(*part, "__no", "__before")
+
+
 def running_max_before(
     df: DataFrame,
     order_col: str,

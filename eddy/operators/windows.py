@@ -39,6 +39,24 @@ def windowed_agg(
     return grouped.select(*_window_bounds(), *rest)
 
 
+def sliding_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    sums: dict[str, Column],
+    size: str,
+    slide: str,
+    time_col: str = "ts",
+) -> DataFrame:
+    """Sums per sliding window and key; ``size`` must be a multiple of ``slide``.
+
+    Rows are summed once per pane, the stretch between two window starts, and
+    only the pane sums are spread over the windows that hold the pane.
+    Returns ``window_start, window_end, keys...`` and the named sums.
+    """
+    panes = windowed_agg(df, keys, [F.sum(c).alias(name) for name, c in sums.items()], slide, time_col=time_col)
+    return windowed_agg(panes, keys, [F.sum(name).alias(name) for name in sums], size, slide, time_col="window_start")
+
+
 def session_agg(
     df: DataFrame,
     keys: Sequence[str],

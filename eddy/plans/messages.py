@@ -3,20 +3,22 @@ line feed and the per-feed data-quality tally."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions import allow_duplicate_keys, parse_java_double
+from eddy.functions import allow_duplicate_keys, is_object, member_as_text, parse_java_double, parse_json, typed_member
 from eddy.operators import parse
 from eddy.operators.combine import tumbling_window_join, union_streams
-from eddy.operators.running import order_bucket, running_max_before
-from eddy.operators.windows import windowed_agg
+from eddy.operators.running import order_bucket, running_max_before, running_totals
+from eddy.operators.windows import sliding_sums, windowed_agg
 from eddy.plans.parsing import languages, name_detail_lines
 from eddy.sources import ID_COLUMN, read_table
 
 
 def _lang_counts(df: DataFrame, size: str, slide: str | None = None) -> DataFrame:
-    return windowed_agg(df.where("valid"), ["lang"], [F.count(F.lit(1)).alias("count")], size, slide)
+    if slide:
+        return sliding_sums(df.where("valid"), ["lang"], {"count": F.lit(1)}, size, slide)
+    return windowed_agg(df.where("valid"), ["lang"], [F.count(F.lit(1)).alias("count")], size)
 
 
 def language_count_tumbling(spark: SparkSession, base: str) -> DataFrame:
@@ -119,3 +121,61 @@ def department_payroll(spark: SparkSession, base: str) -> DataFrame:
     depts = latest("dept_lines", F.nullif("detail", F.lit("")), "dept")
     return salaries.join(depts, "name", "left").groupBy("dept").agg(
         F.count(F.lit(1)).alias("people"), F.sum("salary").alias("total_salary"), F.avg("salary").alias("average_salary"))
+
+
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}]"
+
+
+def trending_words(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
+    """The ``top`` words per language and hour whose use rose most against the hour before.
+
+    ``messages`` counts the messages that hold the word, however often each
+    does; ``rise`` is the difference to the hour before.  The feed's first hour
+    has nothing to compare with and gives no rows.
+    """
+    allow_duplicate_keys(spark)
+    parsed = parse_json("line")
+    found = read_table(spark, base, "feed_messages").where(F.col("ts").isNotNull() & is_object(parsed)).select(
+        "msg_id", "ts", member_as_text(parsed, "$.lang").alias("lang"),
+        typed_member(parsed, "$.text", "string", "string").alias("text")).where("text is not null")
+    first = found.agg(F.min("ts")).scalar()
+    pieces = F.split("text", r"\p{IsWhite_Space}+")
+    inner = f"(?s){_WORD_CHARACTER}(?:.*{_WORD_CHARACTER})?"
+    words = F.array_distinct(F.transform(pieces, lambda w: F.lower(F.regexp_extract(w, inner, 0))))
+    used = found.dropDuplicates(["msg_id"]).select("ts", "lang", F.explode(words).alias("word")).where("word <> ''")
+    counts = windowed_agg(used, ["lang", "word"], [F.count(F.lit(1)).alias("messages")], "1 hour")
+    history = Window.partitionBy("lang", "word").orderBy("window_start")
+    before = F.when(F.lag("window_end").over(history) == F.col("window_start"), F.lag("messages").over(history))
+    risen = counts.withColumn("rise", F.col("messages") - F.coalesce(before, F.lit(0)))
+    risen = risen.where((F.col("rise") > 0) & (F.col("window_start") > first))
+    best = Window.partitionBy("window_start", "lang").orderBy(F.desc("rise"), F.desc("messages"), "word")
+    return risen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "window_start", "window_end", "lang", "rank", "word", "messages", "rise")
+
+
+def feed_arrival_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feed's event times trail the newest time seen before, to choose lateness bounds.
+
+    The quantiles are delays that occur: at least that part of the rows has
+    the delay or less.  A feed without rows gives 0 rows and NULL quantiles.
+    """
+    delays = []
+    for name, id_col in ID_COLUMN.items():
+        rows = read_table(spark, base, name).where("ts is not null").select(id_col, "ts")
+        marked = running_max_before(rows, id_col, "ts", unique=True)
+        behind = F.coalesce(F.unix_micros("high_mark") - F.unix_micros("ts"), F.lit(0))
+        delays.append(marked.select(F.lit(name).alias("feed"), F.greatest(behind, F.lit(0)).alias("delay")))
+    counts = union_streams(*delays).groupBy("feed", "delay").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, ["feed"], ["delay"], "n", bucket=order_bucket("delay", span=1 << 20), sum_name="upto")
+    totals = counts.groupBy("feed").agg(F.sum("n").alias("rows"), F.sum(F.expr("if(delay > 0, n, 0)")).alias("late_rows"))
+    ranked = ranked.join(totals, "feed")
+
+    def quantile(name: str, thousandths: int) -> Column:
+        enough = F.col("upto") * 1000 >= F.col("rows") * thousandths
+        return (F.min(F.when(enough, F.col("delay"))) / 1e6).alias(name)
+
+    found = ranked.groupBy("feed").agg(
+        F.first("rows").alias("rows"), F.first("late_rows").alias("late_rows"), quantile("p50", 500),
+        quantile("p90", 900), quantile("p99", 990), quantile("p999", 999), (F.max("delay") / 1e6).alias("max_delay"))
+    feeds = spark.createDataFrame([(name,) for name in ID_COLUMN], "feed string")
+    return feeds.join(found, "feed", "left").fillna(0, ["rows", "late_rows"])

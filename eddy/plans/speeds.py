@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions import parse_java_double
 from eddy.operators import alerts
-from eddy.operators.running import order_bucket, running_max_before, time_bucket
+from eddy.operators.running import order_bucket, running_max_before, time_bucket, with_previous
 from eddy.operators.windows import windowed_agg
 from eddy.sources import read_table
 
@@ -144,6 +144,32 @@ def approx_speed_quantiles_per_sensor(spark: SparkSession, base: str, accuracy:
     )
 
 
+def sensor_silences(spark: SparkSession, base: str, factor: float = 10.0) -> DataFrame:
+    """Stretches in which a sensor sent nothing for over ``factor`` times its usual gap.
+
+    The usual gap is the median time between a sensor's rows.  A sensor that
+    never came back has an open silence (``silence_end`` NULL), measured up to
+    the newest row of all sensors.  Lines are not parsed: a bad reading also
+    shows a live sensor.
+    """
+    rows = read_table(spark, base, "speed_readings").where("sensor_id is not null and ts is not null")
+    newest = rows.agg(F.max("ts")).scalar()
+    rows = rows.select("reading_id", "sensor_id", "ts").dropDuplicates(["reading_id"])
+    stepped = with_previous(rows, ["sensor_id"], ["ts"], ["ts"], time_bucket("ts", span_seconds=60))
+    gaps = stepped.where("previous is not null").select(
+        "sensor_id", F.col("previous.ts").alias("silence_start"), F.col("ts").alias("silence_end"))
+    length = F.unix_micros("silence_end") - F.unix_micros("silence_start")
+    # gaps add up to the feed's time span, so a sensor has few different ones and the exact median stays small
+    usual = gaps.groupBy("sensor_id").agg(
+        F.percentile(length, 0.5).alias("usual"), F.max("silence_end").alias("last"))
+    inner = gaps.join(usual.select("sensor_id", "usual"), "sensor_id").withColumn("length", length)
+    still = usual.select("sensor_id", F.col("last").alias("silence_start"), F.lit(None).cast("timestamp").alias("silence_end"),
+                         "usual", (F.unix_micros(newest) - F.unix_micros("last")).alias("length"))
+    return inner.unionByName(still).where(F.col("length") > factor * F.col("usual")).select(
+        "sensor_id", "silence_start", "silence_end",
+        (F.col("length") / 1e6).alias("silence_seconds"), (F.col("usual") / 1e6).alias("usual_gap_seconds"))
+
+
 def late_arrivals(spark: SparkSession, base: str, delay_seconds: float = 600.0) -> DataFrame:
     """Readings whose time is more than ``delay_seconds`` behind the newest time seen before.
 

@@ -3,13 +3,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions import with_java_double_text
 from eddy.operators import parse
-from eddy.operators.running import count_windows, running_totals
-from eddy.operators.windows import split_session_agg, windowed_agg
+from eddy.operators.running import count_windows, running_totals, time_bucket, with_previous
+from eddy.operators.windows import sliding_sums, split_session_agg
 from eddy.sources import read_table, tuple_text
 
 
@@ -67,13 +67,8 @@ def view_value_every_third(spark: SparkSession, base: str) -> DataFrame:
 
 def sliding_page_view_counts(spark: SparkSession, base: str) -> DataFrame:
     """Views and view seconds per page over 30-second windows sliding every 5 seconds."""
-    return windowed_agg(
-        valid_views(spark, base),
-        ["page"],
-        [F.count(F.lit(1)).alias("views"), F.sum("seconds").alias("total_seconds")],
-        "30 seconds",
-        "5 seconds",
-    )
+    sums = {"views": F.lit(1), "total_seconds": F.col("seconds")}
+    return sliding_sums(valid_views(spark, base), ["page"], sums, "30 seconds", "5 seconds")
 
 
 def session_max_view_time(spark: SparkSession, base: str) -> DataFrame:
@@ -96,6 +91,33 @@ def session_view_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def page_flow(spark: SparkSession, base: str, gap_seconds: int = 10) -> DataFrame:
+    """How visitors move through the site: steps from page to page inside sessions.
+
+    A user's views more than ``gap_seconds`` apart belong to different
+    sessions.  ``moves`` counts each step; sessions enter from NULL and leave
+    to NULL.  ``share`` is the step's part of all moves from its page.
+    """
+    views = valid_sessions(spark, base).where("ts is not null").dropDuplicates(["line_id"])
+    views = views.select("user_key", "ts", "line_id", "page")
+    order = ["ts", "line_id"]
+    steps = with_previous(views, ["user_key"], order, ["ts", "page"], time_bucket("ts", span_seconds=10))
+    apart = F.unix_micros("ts") - F.unix_micros("previous.ts") > gap_seconds * 1_000_000
+
+    def move(source: Column, target: Column) -> Column:
+        return F.struct(source.cast("string").alias("from_page"), target.cast("string").alias("to_page"))
+
+    page, before, outside = F.col("page"), F.col("previous.page"), F.lit(None)
+    moves = F.when(F.col("previous").isNull(), F.array(move(outside, page))).when(
+        apart, F.array(move(before, outside), move(outside, page))).otherwise(F.array(move(before, page)))
+    last = views.groupBy("user_key").agg(F.max_by("page", F.struct(*order)).alias("page"))
+    every = steps.select(F.inline(moves)).union(last.select("page", F.lit(None).cast("string")))
+    counts = every.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    totals = counts.groupBy(F.col("from_page").alias("source")).agg(F.sum("moves").alias("total"))
+    return counts.join(totals, F.col("from_page").eqNullSafe(F.col("source"))).select(
+        "from_page", "to_page", "moves", (F.col("moves") / F.col("total")).alias("share"))
+
+
 def approx_distinct_users_per_page(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Views per page (exact) and a HyperLogLog++ estimate of distinct users."""
     return valid_sessions(spark, base).groupBy("page").agg(

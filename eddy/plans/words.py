@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eddy.functions import split_fields
 from eddy.operators import parse
 from eddy.operators.running import count_windows, running_totals
-from eddy.operators.windows import split_session_agg, windowed_agg
+from eddy.operators.windows import sliding_sums, split_session_agg, windowed_agg
 from eddy.sources import read_table
 
 WORD_ORDER = ["line_id", "pos"]
@@ -40,6 +40,8 @@ def word_count_every_third(spark: SparkSession, base: str) -> DataFrame:
 def _windowed_words(spark: SparkSession, base: str, size: str, slide: str | None, per_channel: bool = False):
     toks = word_tokens(spark, base, trimmed=True)
     keys = ["channel", "word"] if per_channel else ["word"]
+    if slide:
+        return sliding_sums(toks, keys, {"count": F.lit(1)}, size, slide)
     return windowed_agg(toks, keys, [F.count(F.lit(1)).alias("count")], size, slide)
 
 
@@ -78,7 +80,7 @@ def approx_top_words_sliding(spark: SparkSession, base: str, k: int = 10) -> Dat
     which meets any count-error bound.
     """
     toks = word_tokens(spark, base, trimmed=True).where(F.col("word") != "")
-    counts = windowed_agg(toks, ["word"], [F.count(F.lit(1)).alias("approx_count")], "30 seconds", "5 seconds")
+    counts = sliding_sums(toks, ["word"], {"approx_count": F.lit(1)}, "30 seconds", "5 seconds")
     w = Window.partitionBy("window_start").orderBy(F.col("approx_count").desc(), F.col("word"))
     return counts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
 
