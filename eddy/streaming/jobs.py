@@ -105,7 +105,22 @@ class StreamJob:
         run_until_done(start, stop_when_idle=self.stop_when_idle)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB, outside the executors' heap, unless the session names another store.
+
+    Rows count however late they arrive, so the state of joins, window counts
+    and seen ids grows with the feed.  A resumed stream stays with the store
+    that its checkpoint names.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _source(spark: SparkSession, source: str, name: str, job: StreamJob) -> DataFrame:
+    keep_state_on_disk(spark)
     return read_feed_stream(spark, source, name, job.max_files_per_trigger)
 
 
@@ -190,8 +205,8 @@ DISTINCT_SPEED_SCHEMA = "reading_id BIGINT, sensor_id BIGINT, ts TIMESTAMP, line
 def distinct_speed_readings(spark: SparkSession, source: str, job: StreamJob) -> DataFrame:
     """Each reading once: redelivered copies are dropped, also after a restart.
 
-    The ids seen so far live in the checkpointed state (RocksDB suits large
-    id sets), since copies may arrive any time later.
+    The ids seen so far live in the checkpointed state, since copies may
+    arrive any time later.
     """
     rows = _source(spark, source, "speed_readings", job).dropDuplicates(["reading_id"])
     job.file_sink(rows, "distinct")

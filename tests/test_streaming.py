@@ -132,3 +132,24 @@ def test_alerts_on_processing_time_trigger(spark, sf001, scratch):
     got = jobs.speed_alerts(spark, src, job).withColumn("prior_avg", F.round("prior_avg", 9))
     want = speeds.speed_alerts(spark, sf001).withColumn("prior_avg", F.round("prior_avg", 9))
     assert _rows(got) == _rows(want)
+
+
+def test_failed_batch_is_repeated_whole(spark, sf001, scratch, monkeypatch):
+    """A run that fails after it wrote output, but before the commit, loses and repeats nothing."""
+    write, calls = jobs.write_text_batch, []
+
+    def fail_once(df, column, path, batch_id):
+        calls.append(batch_id)
+        write(df, column, path, batch_id)
+        if calls == [0, 1]:
+            raise OSError("made up for this test: the job fails here")
+
+    monkeypatch.setattr(jobs, "write_text_batch", fail_once)
+    paths = _stage(spark, sf001, "number_lines", os.path.join(scratch, "staged"))
+    job = jobs.StreamJob(os.path.join(scratch, "run"), max_files_per_trigger=1)
+    got = jobs.numeric_line_filter(spark, _feed_dir(scratch, paths, len(paths), "number_lines"), job)
+    want = parsing.numeric_line_filter(spark, sf001)
+    assert calls == [0, 1, 1, 2, 3]
+    assert _rows(got) == _rows(want)
+    lines = spark.read.option("lineSep", "\n").text(job.out("kept_text")).select("value")
+    assert _rows(lines) == _rows(want.select("line"))
