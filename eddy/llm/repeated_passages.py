@@ -158,7 +158,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     found = stored(docs.mapInArrow(_stretches(length), schema), "repeated-passages")
     covered = []
     for width in (STRIP, 1, None):
-        shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        # written first, so that the join reads two plain shuffles and Spark can split a hot anchor's rows
+        shared = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                        "repeated-passages")
         found = stored(found.join(shared, "anchor"), "repeated-passages")
         classes = stored(found.groupBy("anchor", "content").agg(
             F.count("*").alias("members"), F.min(place).alias("head"), F.first("windows").alias("windows"),
@@ -168,7 +170,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
             copies = copies.where(place > F.col("head"))
         covered.append(copies.select("row_id", "start", "windows"))
         if width:
-            mixed = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+            mixed = stored(classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                           "repeated-passages")
             lists = classes.join(mixed, "anchor").groupBy("head.row_id").agg(F.sort_array(F.collect_list(
                 F.struct("head.start", "windows", "shift"))).alias("stretches"))
             found = stored(docs.dropDuplicates(["row_id"]).join(lists, "row_id").select(
