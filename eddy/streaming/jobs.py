@@ -11,8 +11,8 @@ Result tables:
 * append-only results go through the Parquet file sink, whose commit log
   makes them exactly-once;
 * window counts, which change as late rows arrive, are emitted in update mode,
-  one micro-batch per partition; once the input is drained the newest emission
-  per key is written as the final table, one row a window and key;
+  one micro-batch per partition; once the input is drained the newest counts
+  are written as the final table, one row a window and key;
 * results that depend on arrival order (running values, count windows, alerts,
   sessions) are computed from all rows that the stream has stored.
 
@@ -39,11 +39,12 @@ from eddy.functions import (
 from eddy.functions.json import is_object, parse_json
 from eddy.operators import parse
 from eddy.operators.combine import tumbling_window_join
+from eddy.operators.windows import windowed_agg
 from eddy.plans import outputs
 from eddy.sources import read_feed_stream, table_path
 from eddy.streaming.runner import (
-    latest_per_key,
     new_run_dir,
+    read_attempts,
     read_batches,
     run_until_done,
     trigger_args,
@@ -124,9 +125,22 @@ def _source(spark: SparkSession, source: str, name: str, job: StreamJob) -> Data
     return read_feed_stream(spark, source, name, job.max_files_per_trigger)
 
 
-def _final_counts(spark: SparkSession, job: StreamJob, key: str) -> DataFrame:
-    """Write each window's last count once, to a new folder under ``results``, and return that table."""
-    newest = latest_per_key(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key=key), ["window_start", key])
+def _window_counts(rows: DataFrame, key: str, size: str, time_col: str = "ts") -> DataFrame:
+    """Number of rows per tumbling window and ``key``."""
+    return windowed_agg(rows, [key], [F.count(F.lit(1)).alias("count")], size, time_col=time_col)
+
+
+def _final_counts(spark: SparkSession, job: StreamJob, key: str, size: str, slide: str | None = None) -> DataFrame:
+    """Write each window's last count once, to a new folder under ``results``, and return that table.
+
+    With ``slide`` the stream has counted panes of that length, which are added
+    up to windows here.
+    """
+    written = read_attempts(spark, job.out("counts"), WINDOW_COUNT_SCHEMA.format(key=key))
+    newest = written.groupBy("window_start", "window_end", key).agg(
+        F.max_by("count", F.struct("batch_id", "attempt")).alias("count"))
+    if slide:
+        newest = windowed_agg(newest, [key], [F.sum("count").alias("count")], size, slide, time_col="window_start")
     path = f"{job.out('results')}/{time.time_ns()}"
     newest.write.parquet(path)
     return spark.read.schema(newest.schema).parquet(path)
@@ -270,19 +284,13 @@ def language_count(spark: SparkSession, source: str, job: StreamJob, size: str =
     emitted in update mode; invalid lines go to ``quarantine`` with their id.
     """
     msgs = _lang_stream(spark, source, job)
-    win = F.window("ts", size, slide) if slide else F.window("ts", size)
-    counts = (
-        msgs.where(F.col("valid") & F.col("ts").isNotNull())
-        .groupBy(win.alias("w"), "lang")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "count")
-    )
+    counts = _window_counts(msgs.where("valid"), "lang", slide or size)
     bad = msgs.where(~F.col("valid")).select("msg_id", "line")
     job.together(
         lambda: job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i)),
         lambda: job.file_sink(bad, "quarantine"),
     )
-    return _final_counts(spark, job, "lang")
+    return _final_counts(spark, job, "lang", size, slide)
 
 
 def language_count_by_arrival_time(spark: SparkSession, source: str, job: StreamJob,
@@ -294,29 +302,22 @@ def language_count_by_arrival_time(spark: SparkSession, source: str, job: Stream
     sent; results depend on arrival and are not repeatable.
     """
     msgs = _lang_stream(spark, source, job).withColumn("arrived", F.current_timestamp())
-    counts = (
-        msgs.where("valid")
-        .groupBy(F.window("arrived", size).alias("w"), "lang")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "count")
-    )
+    counts = _window_counts(msgs.where("valid"), "lang", size, time_col="arrived")
     job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i))
-    return _final_counts(spark, job, "lang")
+    return _final_counts(spark, job, "lang", size)
 
 
 def sliding_word_count(spark: SparkSession, source: str, job: StreamJob, size: str = "30 seconds",
                        slide: str | None = "5 seconds") -> DataFrame:
-    """Trimmed-token counts per window, counting rows however late (update mode)."""
+    """Trimmed-token counts per window, counting rows however late (update mode).
+
+    The state holds each token once, in the pane between two window starts;
+    ``size`` must be a multiple of ``slide``.
+    """
     toks = parse.tokens(_source(spark, source, "word_lines", job), trimmed=True)
-    win = F.window("ts", size, slide) if slide else F.window("ts", size)
-    counts = (
-        toks.where(F.col("ts").isNotNull())
-        .groupBy(win.alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
-    )
+    counts = _window_counts(toks, "word", slide or size)
     job.batches(counts, "counts", lambda b, i: write_batch(b, job.out("counts"), i))
-    return _final_counts(spark, job, "word")
+    return _final_counts(spark, job, "word", size, slide)
 
 
 JOIN_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, name STRING, salary STRING, dept STRING"

@@ -16,8 +16,10 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,47 +84,43 @@ def trigger_args(available_now: bool, processing_time: str | None) -> dict:
     return {"processingTime": processing_time or "5 seconds"}
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as its own partition, replacing any earlier attempt.
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch as its own partition; nothing is ever overwritten.
 
-    Replaying a batch after a failure rewrites the same partition (one this
-    job wrote for that batch id), so the output stays exactly-once.
+    A batch that is replayed after a failure is written again as the next
+    ``attempt``.  :func:`read_batches` takes the last attempt of each batch, so
+    the output stays exactly-once.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    for attempt in count():
+        try:
+            df.write.format(fmt).save(f"{path}/batch_id={batch_id}/attempt={attempt}")
+            return
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
 
 
 def write_text_batch(df: DataFrame, column: str, path: str, batch_id: int) -> None:
-    """Write one micro-batch's ``column`` as text lines, replacing any earlier attempt."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(f"{path}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what :func:`write_batch` wrote, without the batch column."""
-    try:
-        return spark.read.schema(schema + ", batch_id BIGINT").parquet(path).drop("batch_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """Write one micro-batch's ``column`` as text lines."""
+    write_batch(df.select(F.col(column).alias("value")), path, batch_id, "text")
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """Upsert view of batch partitions: for each key, the rows of its latest batch.
-
-    Update-mode aggregations emit a key's full new value whenever it changes;
-    the newest emission per key is its current value.  A job that re-emits
-    all rows of a group (every session of a user and page) is read the same
-    way with the group columns as ``keys``.
-    """
+def read_attempts(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """All that :func:`write_batch` wrote, with ``batch_id`` and ``attempt``."""
+    schema += ", batch_id BIGINT, attempt INT"
     try:
-        raw = spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return (
-        raw.withColumn("__newest", newest)
-        .where(F.col("batch_id") == F.col("__newest"))
-        .drop("batch_id", "__newest")
-    )
+        return spark.read.schema(schema).format(fmt).option("lineSep", "\n").load(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of every micro-batch, each batch as its last attempt wrote it."""
+    rows = read_attempts(spark, path, schema, fmt)
+    # one row for each batch that failed and was replayed; other partitions are not read
+    replayed = rows.where("attempt > 0").groupBy("batch_id").agg(F.max("attempt")).collect()
+    for batch_id, last in replayed:
+        rows = rows.where((F.col("batch_id") != batch_id) | (F.col("attempt") == last))
+    return rows.drop("batch_id", "attempt")

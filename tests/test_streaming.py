@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eddy.plans import messages, parsing, speeds, views, words
 from eddy.sources import ID_COLUMN, table_path
 from eddy.streaming import jobs
+from eddy.streaming.runner import read_batches
 
 
 def _stage(spark, base, name, folder, parts=4):
@@ -151,5 +152,5 @@ def test_failed_batch_is_repeated_whole(spark, sf001, scratch, monkeypatch):
     want = parsing.numeric_line_filter(spark, sf001)
     assert calls == [0, 1, 1, 2, 3]
     assert _rows(got) == _rows(want)
-    lines = spark.read.option("lineSep", "\n").text(job.out("kept_text")).select("value")
+    lines = read_batches(spark, job.out("kept_text"), "value STRING", "text")
     assert _rows(lines) == _rows(want.select("line"))
