@@ -126,14 +126,14 @@ def _links(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """Group documents that are linked by near-equal shingle sets.
 
-    ``docs`` needs ``doc_id`` (never NULL) and ``text``; other columns are not
-    read.  Two documents are linked if their sets' intersection has at least
+    ``docs`` needs ``doc_id`` and ``text``; other columns are not read.  Two documents are linked if their sets' intersection has at least
     ``threshold`` percent of the size of their union; texts without words link
     with nothing.  Returns a row for every row of ``docs``: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
     links, itself included) and ``kept`` (it is that document).  Rows that
-    repeat a ``doc_id`` with another text are linked by their id; an empty
-    table gives an empty result.
+    repeat a ``doc_id`` with another text are linked by their id; rows without
+    a ``doc_id`` belong to no group and have a NULL ``kept``; an empty table
+    gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(
@@ -197,7 +197,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """Keep the first document of every group of near-duplicates, with all columns.
 
     Rows that repeat a kept ``doc_id`` are dropped too, so one row of each
-    group stays.
+    group stays.  Rows without a ``doc_id`` are dropped.
     """
     kept = near_duplicates(docs, threshold).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)

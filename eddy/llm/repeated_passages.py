@@ -31,7 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.llm.stored import stored
@@ -245,21 +245,21 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["row_id"]).append_column("text", pa.array(kept, pa.string()))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Add ``row_id``: ``doc_id`` itself, which orders the rows."""
-    return docs.withColumn("row_id", F.col("doc_id").cast("long"))
+def _row_id() -> Column:
+    """``doc_id``, which orders the rows; where it is NULL, a hash of the text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("no id")))
 
 
 def repeated_passage_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of every text once all repeated strings of ``length`` bytes are cut out.
 
-    ``docs`` needs ``doc_id`` (never NULL) and ``text``; NULL counts as empty.
-    Rows that repeat a ``doc_id`` with the same text count as copies of each
-    other.  Returns a row for every row of ``docs``: ``doc_id``, ``n_bytes``
+    ``docs`` needs ``doc_id``, which must not stand for different texts, and
+    ``text``; a NULL text counts as empty.  Rows that repeat a ``doc_id``, or
+    have none and equal texts, count as copies of each other.  Returns a row for every row of ``docs``: ``doc_id``, ``n_bytes``
     of the UTF-8 text, ``n_removed`` bytes, ``n_spans`` (maximal removed runs)
     and ``kept_sha256``, the lower-case hex digest of the remaining bytes.
     """
-    rows = _numbered(docs.select("doc_id", "text"))
+    rows = docs.select("doc_id", "text", _row_id().alias("row_id"))
     spans = repeated_spans(rows, length)
     return rows.join(spans, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
@@ -270,13 +270,14 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     All columns of ``docs`` stay; ``text`` is shortened where passages repeat,
     always by whole characters, and ``n_chars``, if there, is its new length.
-    Texts that consist of copies only become empty.
+    Texts that consist of copies only become empty.  The first copy is that with
+    the smallest ``doc_id``; rows without one have no fixed place in this order.
     """
-    rows = _numbered(docs)
+    rows = docs.select(_row_id().alias("row_id"), "text")
     spans = repeated_spans(rows, length, keep_first=True)
-    changed = rows.select("row_id", "text").join(spans, "row_id").mapInArrow(
+    changed = rows.join(spans, "row_id").mapInArrow(
         _shortened, "row_id long, text string").toDF("__row", "__text").dropDuplicates(["__row"])
-    joined = rows.join(changed, F.col("row_id") == F.col("__row"), "left")
+    joined = docs.join(changed, _row_id() == F.col("__row"), "left")
     text = F.coalesce("__text", "text")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return joined.select([new.get(c, F.col(c)).alias(c) for c in docs.columns])

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eddy.llm import chat_format, code_search, decontamination, near_duplicates, page_language, pieces
 from eddy.llm import quality, repeated_passages, sharding, toxicity
@@ -115,6 +116,20 @@ def test_first_copies_stay(docs):
         assert row.text is None or row.n_chars == len(row.text)
 
 
+def test_rows_without_an_id(spark):
+    """Such rows crash nothing, and their passages still count against other documents."""
+    passage = prose(80, 30)
+    table = spark.createDataFrame([(1, passage), (None, "x" + passage), (None, None), (42, "short")], "doc_id long, text string")
+    table = table.withColumn("row_id", F.lit("clash"))
+    digests = {(r.doc_id, r.n_bytes): (r.n_removed, r.n_spans) for r in repeated_passages.repeated_passage_digests(table).collect()}
+    size = len(passage.encode())
+    assert digests == {(1, size): (size, 1), (None, size + 1): (size, 1), (None, 0): (0, 0), (42, 5): (0, 0)}
+    left = repeated_passages.drop_repeated_passages(table).collect()
+    assert len(left) == 4 and all(r.row_id == "clash" for r in left)
+    grouped = near_duplicates.near_duplicates(table).collect()
+    assert sorted((r.doc_id or 0, r.kept) for r in grouped if r.doc_id) == [(1, True), (42, True)] and len(grouped) == 4
+
+
 def test_code_search_is_exact(spark):
     draw = np.random.default_rng(3)
     vectors = [(k, draw.normal(size=32).tolist()) for k in range(300)] + [(k, [1.0] * 32) for k in range(300, 340)]
