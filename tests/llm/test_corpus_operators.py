@@ -157,6 +157,16 @@ def test_quality_selects_target_like_texts(spark):
     assert quality.resample(table.limit(0), table).count() == 0
 
 
+def test_length_gives_no_place_in_the_sample(spark):
+    """A long text just below par keeps its place against empty ones, and a large ``k`` draws every row."""
+    rows = [(k, prose(80, k)) for k in range(60)] + [(100 + k, prose(3000, 100 + k)) for k in range(20)]
+    rows += [(200 + k, "") for k in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    drawn = quality.resample(table, table.where("doc_id < 60")).where("selected").collect()
+    assert {r.doc_id for r in drawn} == {i for i, t in rows if t}
+    assert quality.resample(table, table.where("doc_id < 60"), k=101).where("selected").count() == 100
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k, f"text {k if k % 3 else k // 30}") for k in range(1000)] + [(k, "hot") for k in range(1000, 1500)]
     rows += [(2000, None), (2001, ""), (2001, "")]
