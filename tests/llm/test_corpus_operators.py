@@ -167,6 +167,18 @@ def test_length_gives_no_place_in_the_sample(spark):
     assert quality.resample(table, table.where("doc_id < 60"), k=101).where("selected").count() == 100
 
 
+def test_rare_languages_and_copied_texts_are_drawn(spark):
+    """What is rare among the good labels, or copied often, is not junk for that."""
+    swap = str.maketrans("tarimolenus", "kobudifagyp")
+    rows = [(k, prose(80, k), "en") for k in range(100)] + [(100 + k, prose(80, 500 + k).translate(swap), "xx") for k in range(60)]
+    hot = prose(80, 900)
+    rows += [(1000 + k, edited(hot, 70) if k % 2 else hot, "en") for k in range(600)]
+    rows += [(2000 + k, "#$%!! " * (40 + k), "en") for k in range(20)]  # made-up junk
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = {r.doc_id for r in quality.resample(table, table.where("doc_id < 80 or doc_id in (100, 101, 102)")).where("selected").collect()}
+    assert drawn == {i for i, _, _ in rows if i < 2000}
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k, f"text {k if k % 3 else k // 30}") for k in range(1000)] + [(k, "hot") for k in range(1000, 1500)]
     rows += [(2000, None), (2001, ""), (2001, "")]
