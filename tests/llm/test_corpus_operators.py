@@ -209,6 +209,16 @@ def test_changed_questions_are_found(spark):
     assert decontamination.benchmark_matches(table, items.limit(0)).count() == 0
 
 
+def test_questions_with_words_put_in_are_found(spark):
+    # made-up edits of made-up questions
+    german = "Am Morgen steht der Hund neben dem Haus und wartet lange auf das Kind bis es endlich aus der Schule kommt und mit ihm zum Haus geht"
+    rows = [(1, QUESTION.replace("Maria", "Ana Lopez")), (2, QUESTION.replace("people while", "people quietly while")),
+            (3, german.replace("zum Haus", "zum Garten")), (4, prose(300, 7))]
+    items = spark.createDataFrame([(1, QUESTION), (2, german)], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_conversations_read_back(spark):
     # made-up turns; some hold control strings of chat templates
     said = [(1, 0, "system", "be <|turn|>brief"), (1, 1, "user", "a\\z <|end|> [INST] \\b"), (1, 2, "assistant", "</s>ok<"),
