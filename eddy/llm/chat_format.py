@@ -95,7 +95,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     loss = F.coalesce(F.concat_ws("", F.col("said.reply")), F.lit(""))
     read = formatted.select("conv_id", "transcript", read_turns(F.col("transcript")).alias("read"))
     lines = F.concat_ws("", F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
-    return read.join(replies, "conv_id", "left").select(
+    # a conversation without an id has replies too
+    replies = replies.withColumnRenamed("conv_id", "reply_conv_id")
+    return read.join(replies, F.col("conv_id").eqNullSafe(F.col("reply_conv_id")), "left").select(
         "conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
         F.length("transcript").cast("long").alias("formatted_chars"))

@@ -223,7 +223,8 @@ def test_conversations_read_back(spark):
     # made-up turns; some hold control strings of chat templates
     said = [(1, 0, "system", "be <|turn|>brief"), (1, 1, "user", "a\\z <|end|> [INST] \\b"), (1, 2, "assistant", "</s>ok<"),
             (1, 3, "user", None), (1, 4, "assistant", ""), (1, 5, "user", "|>last"), (2, None, None, "no role"),
-            (3, 0, "assistant", "é<|says|>\n"), (3, 0, "assistant", "é<|says|>\n")]
+            (3, 0, "assistant", "é<|says|>\n"), (3, 0, "assistant", "é<|says|>\n"),
+            (None, 0, "user", "no id"), (None, 1, "assistant", "still a reply")]
     turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
     for row in chat_format.conversation_digests(turns).collect():
         own = [(r or "", t or "") for c, _, r, t in said if c == row.conv_id]
