@@ -1,11 +1,10 @@
-"""Repeated passages in a corpus, found through longest-previous-factor arrays.
+"""Repeated passages in a corpus, found by grouping equal strings by fingerprint.
 
 A byte is repeated if a string of ``length`` bytes that covers it also starts
-somewhere else.  In the order of all suffixes, equal strings are neighbours;
-within such a run the previous smaller position is an earlier match and the
-next one a later match.  Only matches of at least ``length`` bytes matter, so
-the order is built on suffixes cut to ``length`` bytes, and only for those
-that can have a match:
+somewhere else.  A suffix array with longest previous factors would tell the
+same, but needs many times the corpus on disk.  Only matches of at least
+``length`` bytes matter, so strings of that length are grouped instead; the
+smallest position in a group is the first copy:
 
 1. Every window of ``length`` bytes is assigned to its anchor, the smallest of
    the short strings inside it, a choice that depends on its content alone.
@@ -16,8 +15,8 @@ that can have a match:
 3. Stretches that share their anchor but are not equal are cut into strips of
    ``STRIP`` windows, at places counted from the anchor.  All windows of a
    strip hold the strip's core; steps 1 and 2 are repeated with it as anchor.
-4. What is still open is cut into single suffixes.  Each run of equal suffixes
-   yields its first position, the previous smaller one of all others in it.
+4. What is still open is cut into single strings of ``length`` bytes, and each
+   group of equal ones yields its first position.
 
 Counts and minima combine before each shuffle, so a passage that half of the
 corpus shares is no hot spot.
