@@ -9,8 +9,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eddy.llm.centroids import cluster_digests
 from eddy.llm.code_search import nearest_codes, sign_codes
 from eddy.llm.decontamination import benchmark_matches
+from eddy.llm.exact_copies import exact_duplicates
+from eddy.llm.fill_middle import example_digests
 from eddy.llm.near_duplicates import near_duplicates
 from eddy.llm.page_language import page_languages
 from eddy.llm.pieces import encode_documents
@@ -72,6 +75,21 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     return encode_documents(_table(spark, base, "documents"), piece_model())
 
 
+def fill_middle_examples(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples, with checksums of examples and restored texts."""
+    return example_digests(_table(spark, base, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings of 64 components in 16 clusters."""
+    return cluster_digests(_table(spark, base, "embeddings"))
+
+
+def exact_copy_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the row that stays of those with the same text."""
+    return exact_duplicates(_table(spark, base, "documents"))
+
+
 def piece_model() -> str:
     """Path of the 32k piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
