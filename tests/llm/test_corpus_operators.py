@@ -262,6 +262,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert scored[900].predicted == scored[901].predicted == 0
 
 
+def test_toxic_stems_with_changing_endings(spark):
+    """Made-up insults share a stem of common syllables; texts repeat and labels may miss, contradict or be odd."""
+    def text(k):
+        endings = random.Random(k).sample(["ta", "ri", "mo", "len", "us"], 3)
+        return " ".join([prose(30, k), *("rimota" + e if k % 4 == 0 else "mori" + e for e in endings), prose(30, k + 5000)])
+
+    rows = [(k, text(k)) for k in range(800)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string").repartition(3)
+    marks = [(k, int(k % 4 == 0)) for k, _ in rows] + [(4, 1), (8, 0), (12, None), (16, 7), (None, 1), (-1, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    scored = toxicity.toxicity_scores(docs, labels).collect()
+    assert len(scored) == 803
+    held = [(r.predicted, int(r.doc_id % 4 == 0)) for r in scored if r.held_out]
+    assert len(held) > 100 and np.mean([p == t for p, t in held]) > 0.95
+    assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+    assert {r.predicted for r in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {0}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
