@@ -4,8 +4,9 @@ Every delivery is grouped by itself and then frozen as a snapshot: its distinct
 texts as digests, and a small static filter for each bucket of them.  The
 texts of a later delivery pass through the filters first.  Most new texts end
 there; only the others are looked up in the exact buckets, and the bytes of
-what is found there are compared.  Whole texts are read twice and only those
-found in several deliveries cross the network.
+what is found there are compared.  Whole texts are read twice.  Those found in
+several deliveries cross the network, others only in so far as millions of
+such texts fill up the hash cells that tell them apart.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from eddy.llm.fuse_filter import build_filter, may_contain
 from eddy.llm.stored import stored
 
 BUCKET_TEXTS = 1 << 18  # distinct texts behind one filter
+CELLS = 1 << 20  # hash cells that tell which texts are to be compared
 
 
 class Snapshot(NamedTuple):
@@ -120,7 +122,10 @@ def exact_duplicates(docs: DataFrame, deliveries: int = 3) -> DataFrame:
 def _merged(docs: DataFrame, groups: DataFrame, repeated: DataFrame) -> DataFrame:
     """Join the groups of different deliveries whose texts agree byte for byte."""
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"), text_digest().alias("own"))
-    texts = texts.join(repeated, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("digest")))
+    # most other texts stay where they are: a broadcast list of at most CELLS numbers leaves them out
+    cells = repeated.select(F.pmod(F.xxhash64("digest"), F.lit(CELLS)).alias("cell")).distinct()
+    texts = texts.join(F.broadcast(cells), F.pmod(F.xxhash64("own"), F.lit(CELLS)) == F.col("cell"), "left_semi")
+    texts = texts.hint("merge").join(repeated, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("digest")))
     # a row that occurs twice brings its text twice
     single = texts.select("delivery", "digest", "doc_id", "copies", "text").dropDuplicates(["delivery", "digest"])
     equal = Window.partitionBy("digest", "text")  # one row a delivery
