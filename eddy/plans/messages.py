@@ -69,25 +69,29 @@ def invalid_line_counts(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for name in ID_COLUMN:
         df = read_table(spark, base, name)
-        parts.append(_tally(spark, name, df))
+        parts.append(_tally(name, df))
     return union_streams(*parts)
 
 
-def _tally(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    id_col = ID_COLUMN[name]
+def with_validity(name: str, df: DataFrame) -> DataFrame:
+    """Add ``valid``: whether the job of feed ``name`` accepts the line."""
     if name in ("speed_readings", "number_lines"):
-        checked = df.withColumn("valid", parse_java_double("line").isNotNull())
-    elif name == "view_lines":
-        checked = parse.parse_view_line(df)
-    elif name == "session_lines":
-        checked = parse.parse_session_line(df)
-    elif name in ("salary_lines", "dept_lines"):
-        checked = parse.parse_name_detail(df)
-    elif name == "feed_messages":
-        allow_duplicate_keys(spark)
-        checked = parse.message_language(df)
-    else:
-        checked = df.withColumn("valid", F.lit(True))
+        return df.withColumn("valid", parse_java_double("line").isNotNull())
+    if name == "view_lines":
+        return parse.parse_view_line(df)
+    if name == "session_lines":
+        return parse.parse_session_line(df)
+    if name in ("salary_lines", "dept_lines"):
+        return parse.parse_name_detail(df)
+    if name == "feed_messages":
+        allow_duplicate_keys(df.sparkSession)
+        return parse.message_language(df)
+    return df.withColumn("valid", F.lit(True))
+
+
+def _tally(name: str, df: DataFrame) -> DataFrame:
+    id_col = ID_COLUMN[name]
+    checked = with_validity(name, df)
     invalid = F.col("line").isNotNull() & ~F.col("valid")
     return checked.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -8,8 +8,6 @@ front, so a stream never has to infer it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +77,10 @@ def read_table_stream(
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    if path.startswith("file:") or "://" not in path:
-        return os.path.isdir(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    # a path without a scheme lies in the session's default file system, not always on the local disk
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def _numbered_lines(whole: DataFrame) -> DataFrame:

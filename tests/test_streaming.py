@@ -8,7 +8,6 @@ job's rows, with nothing lost or repeated.
 
 import os
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,40 +16,7 @@ from eddy.plans import messages, parsing, speeds, views, words
 from eddy.sources import ID_COLUMN, table_path
 from eddy.streaming import jobs
 from eddy.streaming.runner import read_batches
-
-
-def _stage(spark, base, name, folder, parts=4):
-    """Cut the feed into ``parts`` files as it arrived, so copies may come in a later file."""
-    table = pq.read_table(table_path(base, name))
-    ids = table[ID_COLUMN[name]].to_pylist()
-    seen, copies = set(), []
-    for place, row_id in enumerate(ids):
-        if row_id in seen:
-            copies.append(place)
-        seen.add(row_id)
-    # each file begins with a copy of a row in an earlier one
-    cuts = [0, *(min(copies, key=lambda c: abs(c - len(ids) * i // parts)) for i in range(1, parts)), len(ids)]
-    paths = []
-    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
-        path = os.path.join(folder, f"part-{i:03d}")
-        os.makedirs(path)
-        pq.write_table(table.slice(start, end - start), os.path.join(path, "rows.parquet"))
-        paths.append(path)
-    return paths
-
-
-def _feed_dir(folder, paths, upto, name):
-    """Make ``folder/name`` hold the first ``upto`` staged files (as a stream source)."""
-    dest = os.path.join(folder, name)
-    os.makedirs(dest, exist_ok=True)
-    for i, p in enumerate(paths[:upto]):
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                target = os.path.join(dest, f"{i:03d}-{f}")
-                if not os.path.exists(target):
-                    os.link(os.path.join(p, f), target)
-                    os.utime(target, (1_000_000 + i, 1_000_000 + i))
-    return dest
+from feeds import feed_dir, stage
 
 
 def _rows(df: DataFrame):
@@ -59,11 +25,11 @@ def _rows(df: DataFrame):
 
 def _run_in_two_steps(spark, sf001, scratch, name, run):
     staged = os.path.join(scratch, "staged")
-    paths = _stage(spark, sf001, name, staged)
+    paths = stage(spark, sf001, name, staged)
     job = jobs.StreamJob(os.path.join(scratch, "run"), max_files_per_trigger=1)
-    src = _feed_dir(scratch, paths, 2, name)
+    src = feed_dir(scratch, paths, 2, name)
     run(src, job)
-    _feed_dir(scratch, paths, len(paths), name)
+    feed_dir(scratch, paths, len(paths), name)
     return run(src, job)
 
 
@@ -100,14 +66,14 @@ def test_stream_resumes_to_batch_result(spark, sf001, scratch, name, stream_fn,
 
 
 def test_join_stream_resumes(spark, sf001, scratch):
-    staged_s = _stage(spark, sf001, "salary_lines", os.path.join(scratch, "s"))
-    staged_d = _stage(spark, sf001, "dept_lines", os.path.join(scratch, "d"))
+    staged_s = stage(spark, sf001, "salary_lines", os.path.join(scratch, "s"))
+    staged_d = stage(spark, sf001, "dept_lines", os.path.join(scratch, "d"))
     job = jobs.StreamJob(os.path.join(scratch, "run"), max_files_per_trigger=1)
-    s = _feed_dir(scratch, staged_s, 2, "salary_lines")
-    d = _feed_dir(scratch, staged_d, 1, "dept_lines")
+    s = feed_dir(scratch, staged_s, 2, "salary_lines")
+    d = feed_dir(scratch, staged_d, 1, "dept_lines")
     jobs.salary_department_join(spark, s, d, job)
-    _feed_dir(scratch, staged_s, 4, "salary_lines")
-    _feed_dir(scratch, staged_d, 4, "dept_lines")
+    feed_dir(scratch, staged_s, 4, "salary_lines")
+    feed_dir(scratch, staged_d, 4, "dept_lines")
     got = jobs.salary_department_join(spark, s, d, job)
     assert _rows(got) == _rows(messages.salary_department_join(spark, sf001))
 
@@ -124,12 +90,12 @@ def test_ingest_feeds(spark, sf001, scratch):
 
 def test_alerts_on_processing_time_trigger(spark, sf001, scratch):
     """A five-second trigger, stopped once caught up, then resumed after more input lands."""
-    paths = _stage(spark, sf001, "speed_readings", os.path.join(scratch, "staged"), parts=2)
+    paths = stage(spark, sf001, "speed_readings", os.path.join(scratch, "staged"), parts=2)
     job = jobs.StreamJob(os.path.join(scratch, "run"), available_now=False, processing_time="5 seconds",
                          stop_when_idle=True)
-    src = _feed_dir(scratch, paths, 1, "speed_readings")
+    src = feed_dir(scratch, paths, 1, "speed_readings")
     jobs.speed_alerts(spark, src, job)
-    _feed_dir(scratch, paths, 2, "speed_readings")
+    feed_dir(scratch, paths, 2, "speed_readings")
     got = jobs.speed_alerts(spark, src, job).withColumn("prior_avg", F.round("prior_avg", 9))
     want = speeds.speed_alerts(spark, sf001).withColumn("prior_avg", F.round("prior_avg", 9))
     assert _rows(got) == _rows(want)
@@ -146,9 +112,9 @@ def test_failed_batch_is_repeated_whole(spark, sf001, scratch, monkeypatch):
             raise OSError("made up for this test: the job fails here")
 
     monkeypatch.setattr(jobs, "write_text_batch", fail_once)
-    paths = _stage(spark, sf001, "number_lines", os.path.join(scratch, "staged"))
+    paths = stage(spark, sf001, "number_lines", os.path.join(scratch, "staged"))
     job = jobs.StreamJob(os.path.join(scratch, "run"), max_files_per_trigger=1)
-    got = jobs.numeric_line_filter(spark, _feed_dir(scratch, paths, len(paths), "number_lines"), job)
+    got = jobs.numeric_line_filter(spark, feed_dir(scratch, paths, len(paths), "number_lines"), job)
     want = parsing.numeric_line_filter(spark, sf001)
     assert calls == [0, 1, 1, 2, 3]
     assert _rows(got) == _rows(want)
