@@ -7,6 +7,7 @@ from eddy.sources.tables import (
     read_feed_stream,
     read_lines,
     read_lines_stream,
+    read_numbered_lines,
     read_table,
     read_table_stream,
     table_path,
@@ -18,6 +19,7 @@ __all__ = [
     "read_feed_stream",
     "read_lines",
     "read_lines_stream",
+    "read_numbered_lines",
     "read_table",
     "read_table_stream",
     "table_path",

@@ -8,7 +8,7 @@ front, so a stream never has to infer it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Arrival-id column of each feed.
@@ -108,3 +108,41 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lines_stream(spark: SparkSession, path: str) -> DataFrame:
     """Streaming form of :func:`read_lines`: new text files as they land."""
     return _numbered_lines(spark.readStream.text(path, wholetext=True))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files too large for one reader: ``file, line_no, byte_start, line``.
+
+    Spark deals each file out in splits, whose size
+    ``spark.sql.files.maxPartitionBytes`` limits.  A line belongs to the split
+    that reads it; lines and bytes of the splits before it, from a table with
+    one row a split, give its number (from 1) and place in the file.  Only a
+    line feed ends a line.  The number does not depend on where splits begin.
+    """
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),  # in order within a split
+        F.col("value").alias("line"),
+        (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
+    )
+    splits = rows.groupBy("file", "split").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"), F.first("size").alias("size"))
+    in_file = Window.partitionBy("file")
+    before = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # readers swallow a byte order mark; three bytes more than the lines hold give it away
+    marked = F.col("size") - F.sum("bytes").over(in_file) >= 2
+    offsets = splits.select(
+        "file", "split", marked.alias("marked"),
+        F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("lines_before"),
+        (F.coalesce(F.sum("bytes").over(before), F.lit(0)) + F.when(marked, 3).otherwise(0)).alias("bytes_before"),
+    )
+    w = Window.partitionBy("file", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = rows.withColumn("number", F.count(F.lit(1)).over(w)).withColumn("end", F.sum("bytes").over(w))
+    joined = counted.join(offsets, ["file", "split"]).withColumn("line_no", F.col("lines_before") + F.col("number"))
+    first = F.col("marked") & (F.col("line_no") == 1)
+    return joined.select(
+        "file", "line_no",
+        F.when(first, 0).otherwise(F.col("bytes_before") + F.col("end") - F.col("bytes")).alias("byte_start"),
+        F.when(first, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))

@@ -8,6 +8,7 @@ leaves each sensor's open segment as the initial state of the stream.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -61,7 +62,7 @@ class SpeedAlerts(StatefulProcessor):
         alerts = []
         for us, reading_id, speed in ready:
             if speed >= self.threshold:  # never true for NaN
-                alerts.append((key[0], reading_id, us, speed, readings, total / readings if readings else None))
+                alerts.append((key[0], reading_id, us, speed, readings, total / readings if readings else math.nan))
                 readings, total = 0, 0.0
             readings, total = readings + 1, total + speed
         self.segment.update((readings, total))
@@ -71,8 +72,7 @@ class SpeedAlerts(StatefulProcessor):
         else:
             self.waiting.clear()
         if alerts:
-            found = pd.DataFrame(alerts, columns=["sensor_id", "reading_id", "us", "speed", "prior_count", "prior_avg"])
-            yield found.astype({"prior_avg": "Float64"}) if found["prior_avg"].isna().any() else found
+            yield pd.DataFrame(alerts, columns=["sensor_id", "reading_id", "us", "speed", "prior_count", "prior_avg"])
 
     def _wake_after(self, us: int) -> None:
         self.handle.registerTimer(int(us) // 1000 + 1)
@@ -130,7 +130,9 @@ def live_speed_alerts(spark: SparkSession, source: str, job: StreamJob, history:
         alerts = readings.groupBy("sensor_id").transformWithStateInPandas(
             SpeedAlerts(threshold), "sensor_id BIGINT, reading_id BIGINT, us BIGINT, speed DOUBLE, prior_count BIGINT, prior_avg DOUBLE",
             "Append", "EventTime", initialState=segments.groupBy("sensor_id"))
-        drain.file_sink(alerts.withColumn("ts", F.timestamp_micros("us")).drop("us"), "alerts")
+        # pandas knows no difference between NaN and NULL; only a segment without readings has no mean
+        mean = F.when(F.col("prior_count") > 0, F.coalesce("prior_avg", F.lit(math.nan)))
+        drain.file_sink(alerts.withColumns({"ts": F.timestamp_micros("us"), "prior_avg": mean}).drop("us"), "alerts")
 
     rows = _readings(read_feed_stream(spark, source, FEED, job.max_files_per_trigger))
     run_live(spark, rows, [FEED], job, publish, delay_seconds, finish)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.errors import AnalysisException
@@ -84,8 +84,8 @@ def trigger_args(available_now: bool, processing_time: str | None) -> dict:
     return {"processingTime": processing_time or "5 seconds"}
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch as its own partition; nothing is ever overwritten.
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", by: Sequence[str] = ()) -> None:
+    """Write one micro-batch as its own partition, cut further ``by`` columns; nothing is ever overwritten.
 
     A batch that is replayed after a failure is written again as the next
     ``attempt``.  :func:`read_batches` takes the last attempt of each batch, so
@@ -93,7 +93,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     """
     for attempt in count():
         try:
-            df.write.format(fmt).save(f"{path}/batch_id={batch_id}/attempt={attempt}")
+            df.write.format(fmt).partitionBy(*by).save(f"{path}/batch_id={batch_id}/attempt={attempt}")
             return
         except AnalysisException as err:
             if err.getCondition() != "PATH_ALREADY_EXISTS":

@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.plans import parsing
 from eddy.plans.publish import publish
-from eddy.sources import read_lines, tuple_text
+from eddy.sources import read_lines, read_numbered_lines, read_table, read_table_stream, tuple_text
 
 
 def test_read_lines_keeps_order_and_edges(spark, scratch):
@@ -35,3 +36,39 @@ def test_publish_writes_table_text_and_quarantine(spark, sf001, scratch):
 def test_tuple_text(spark):
     df = spark.createDataFrame([("home", "7.5")], "page string, avg string")
     assert df.select(tuple_text("page", "avg")).first()[0] == "(home,7.5)"
+
+
+@pytest.mark.parametrize("head,tail", [(b"", b"\n"), (b"", b""), (b"\xef\xbb\xbf", b"\n"), (b"\xef\xbb\xbf", b"end")])
+def test_numbered_lines_of_shared_files(spark, scratch, head, tail):
+    """Several readers share each file; splits begin within lines and characters."""
+    lines = [("é漢🙂" * (k % 7) + f" {k}\r" * (k % 3)).encode() for k in range(4000)] + [b"", b"x" * 9000, b"", b"last"]
+    os.makedirs(os.path.join(scratch, "text"))
+    for name in ("a.txt", "b.txt"):
+        with open(os.path.join(scratch, "text", name), "wb") as out:
+            out.write(head + b"\n".join(lines) + tail)
+    data = head + b"\n".join(lines) + tail
+    want, start = [], 0
+    for number, line in enumerate(data.removesuffix(b"\n").split(b"\n"), 1):
+        want.append((number, start, line.decode()))
+        start += len(line) + 1
+    small = spark.newSession()
+    small.conf.set("spark.sql.files.maxPartitionBytes", "4099")
+    small.conf.set("spark.sql.files.openCostInBytes", "1")
+    found = read_numbered_lines(small, os.path.join(scratch, "text"))
+    assert small.read.text(os.path.join(scratch, "text")).rdd.getNumPartitions() > 20
+    for name in ("a.txt", "b.txt"):
+        rows = found.where(F.col("file").endswith(name)).orderBy("line_no").select("line_no", "byte_start", "line").collect()
+        assert list(map(tuple, rows)) == want
+
+
+def test_feeds_on_another_default_file_system(spark, sf001, scratch):
+    """A path without a scheme is looked up where the session keeps its files, also when the table is a folder."""
+    read_table(spark, sf001, "number_lines").repartition(3).write.parquet(os.path.join(scratch, "number_lines.parquet"))
+    other = spark.newSession()
+    other.conf.set("fs.defaultFS", "viewfs://feeds/")
+    other.conf.set("fs.viewfs.mounttable.feeds.link./mounted", f"file://{scratch}")
+    stream = read_table_stream(other, "/mounted", "number_lines")
+    query = (stream.writeStream.format("parquet").option("path", f"file://{scratch}/out")
+             .option("checkpointLocation", f"file://{scratch}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == read_table(other, "/mounted", "number_lines").count() > 0

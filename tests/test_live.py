@@ -4,11 +4,11 @@ import datetime
 import os
 from collections import Counter, defaultdict
 
+import pytest
 
-
-from brute import java_double, java_split
+from brute import alerts, java_double, java_split
 from eddy.sources import read_table, table_path
-from eddy.streaming import monitors
+from eddy.streaming import live_alerts, monitors
 from eddy.streaming.jobs import StreamJob
 from feeds import feed_dir, stage
 
@@ -115,6 +115,39 @@ def test_abandoned_carts(spark, sf001, scratch):
     assert steps[0] and set(steps[0]) < set(steps[1]) < set(steps[2])
 
 
+def expected_alerts(spark, base):
+    readings = defaultdict(list)
+    for r in on_time(spark, base, "speed_readings")[0]:
+        if r.sensor_id is not None and java_double(r.line) is not None:
+            readings[r.sensor_id].append((r.ts, r.reading_id, java_double(r.line)))
+    out = []
+    for sensor, rows in readings.items():
+        rows.sort(key=lambda r: r[:2])
+        for (ts, reading_id, speed), (exceeded, count, mean) in zip(rows, alerts([r[2] for r in rows])):
+            if exceeded:
+                out.append((sensor, reading_id, ts, speed, count, mean))
+    return plain(out)
+
+
+def plain(rows):
+    return sorted((tuple(str(round(v, 7)) if isinstance(v, float) else v for v in r) for r in rows), key=str)
+
+
+@pytest.mark.parametrize("recorded,steps", [(0.0, (1, 3, 4)), (0.4, (2, 4)), (1.0, (4,))])
+def test_alerts_while_the_feed_runs(spark, sf001, scratch, recorded, steps):
+    """Neither stops nor the share that is read as history change an alert."""
+    table = read_table(spark, sf001, "speed_readings")
+    newest = table.selectExpr("max(reading_id)").first()[0]
+    history = table.where(table.reading_id <= newest * recorded) if recorded else None
+    seen = list(in_steps(sf001, scratch, ["speed_readings"], lambda src, job, end: live_alerts.live_speed_alerts(
+        spark, src["speed_readings"], job, history, finish=end), steps))
+    want, got = expected_alerts(spark, sf001), plain(seen[-1])
+    assert len(got) == len(want)
+    assert [pair for pair in zip(got, want) if pair[0] != pair[1]] == []
+    for before, after in zip(seen, seen[1:]):
+        assert before and set(plain(before)) < set(plain(after))
+
+
 def test_odd_and_empty_feeds(spark, sf001, scratch):
     odd = os.path.join(os.path.dirname(sf001), "odd")
     if os.path.isdir(odd):
