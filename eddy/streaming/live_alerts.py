@@ -9,17 +9,17 @@ leaves each sensor's open segment as the initial state of the stream.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessorHandle
 
 from eddy.functions import parse_java_double
 from eddy.operators.alerts import DEFAULT_THRESHOLD, alert_state, threshold_alerts
 from eddy.operators.running import time_bucket
 from eddy.sources import read_feed_stream, read_table, table_path
+from eddy.streaming.in_order import InOrder
 from eddy.streaming.jobs import StreamJob
 from eddy.streaming.live import DELAY_SECONDS, mark_late, newest, run_live
 from eddy.streaming.runner import new_run_dir, read_batches, write_batch
@@ -29,35 +29,26 @@ ALERTS = "sensor_id BIGINT, reading_id BIGINT, ts TIMESTAMP, speed DOUBLE, prior
 SEGMENTS = "sensor_id BIGINT, readings BIGINT, total DOUBLE"
 
 
-class SpeedAlerts(StatefulProcessor):
+class SpeedAlerts(InOrder):
     """One sensor: readings that wait for their turn, and the count and sum of the open segment."""
 
+    waiting = "us BIGINT, id BIGINT, speed DOUBLE"
+    results = ["sensor_id", "reading_id", "us", "speed", "prior_count", "prior_avg"]
+
     def __init__(self, threshold: float):
         self.threshold = threshold
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", "us BIGINT, id BIGINT, speed DOUBLE")
+        super().init(handle)
         self.segment = handle.getValueState("segment", "readings BIGINT, total DOUBLE")
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         row = initialState.iloc[0]
         self.segment.update((int(row["readings"]), float(row["total"])))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for part in rows:
-            self.waiting.appendList(list(zip(part["us"].tolist(), part["id"].tolist(), part["speed"].astype(float).tolist())))
-            first = min(part["us"].min(), first if first is not None else part["us"].min())
-        self._wake_after(first)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = sorted(self.waiting.get())
-        ready = [row for row in rows if row[0] <= passed]
-        if not ready:  # an earlier timer of the same micro-batch took them
-            return
+    def take(self, key: tuple, ready: list[tuple], passed: int) -> tuple[list[tuple], int | None]:
+        if not ready:
+            return [], None
         readings, total = self.segment.get() or (0, 0.0)
         alerts = []
         for us, reading_id, speed in ready:
@@ -66,16 +57,7 @@ class SpeedAlerts(StatefulProcessor):
                 readings, total = 0, 0.0
             readings, total = readings + 1, total + speed
         self.segment.update((readings, total))
-        if len(ready) < len(rows):
-            self.waiting.put(rows[len(ready):])
-            self._wake_after(rows[len(ready)][0])
-        else:
-            self.waiting.clear()
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["sensor_id", "reading_id", "us", "speed", "prior_count", "prior_avg"])
-
-    def _wake_after(self, us: int) -> None:
-        self.handle.registerTimer(int(us) // 1000 + 1)
+        return alerts, None
 
 
 def _readings(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from brute import alerts, java_double, java_split
 from eddy.sources import read_table, table_path
-from eddy.streaming import live_alerts, monitors
+from eddy.streaming import live_alerts, monitors, word_bursts
 from eddy.streaming.jobs import StreamJob
 from feeds import feed_dir, stage
 
@@ -148,6 +148,31 @@ def test_alerts_while_the_feed_runs(spark, sf001, scratch, recorded, steps):
         assert before and set(plain(before)) < set(plain(after))
 
 
+def expected_bursts(spark, base):
+    places = defaultdict(list)
+    for r in on_time(spark, base, "word_lines")[0]:
+        for pos, word in enumerate(java_split(r.line, " ") if r.line is not None else []):
+            places[word].append((r.ts, r.line_id, pos))
+    out = []
+    for word, rows in places.items():
+        groups = []
+        for ts, _, _ in sorted(rows):
+            if not groups or len(groups[-1]) == 3 or ts - groups[-1][0] > MINUTE:
+                groups.append([])
+            groups[-1].append(ts)
+        out += [(word, no, g[0], g[-1], len(g), len(g) == 3) for no, g in enumerate(groups, 1)]
+    return sorted(out, key=str)
+
+
+def test_bursts_of_words(spark, sf001, scratch):
+    steps = list(in_steps(sf001, scratch, ["word_lines"], lambda src, job, end: word_bursts.word_bursts(
+        spark, src["word_lines"], job, finish=end)))
+    want = expected_bursts(spark, sf001)
+    assert len(steps[-1]) == len(want)
+    assert [pair for pair in zip(steps[-1], want) if pair[0] != pair[1]] == []
+    assert steps[0] and set(steps[0]) < set(steps[1]) < set(steps[2])
+
+
 def test_odd_and_empty_feeds(spark, sf001, scratch):
     odd = os.path.join(os.path.dirname(sf001), "odd")
     if os.path.isdir(odd):
