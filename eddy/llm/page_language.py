@@ -6,14 +6,14 @@ what other pages of its host are written in.  Each gives a probability, and
 their product, normalised, is the result.  How far declarations and suffixes
 can be trusted is counted from the pages themselves, with the text's verdict as
 the measure; host counts are smoothed by those of the host's domain, and these
-by those of all pages.
+by those of all pages.  In all of these counts a page itself is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from operator import add, mul
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +69,9 @@ def _text_scores(models: np.ndarray):
     return score
 
 
-def _shares(pages: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Expected number of pages in each language for every value of ``keys``."""
-    return pages.groupBy(*keys).agg(*[F.sum(F.exp(F.col("by_text")[k])).alias(f"n{k}") for k in range(n)])
-
-
-def _array(n: int, of) -> Column:
-    return F.array(*[of(k) for k in range(n)])
+def _shares(pages: DataFrame, key: str, n: int) -> DataFrame:
+    """Expected number of pages in each language for every value of ``key``."""
+    return pages.groupBy(key).agg(F.array(*[F.sum(F.exp(F.col("by_text")[k])) for k in range(n)]).alias(f"by_{key}"))
 
 
 def page_languages(pages: DataFrame, docs: DataFrame, languages: Sequence[str]) -> DataFrame:
@@ -84,6 +80,8 @@ def page_languages(pages: DataFrame, docs: DataFrame, languages: Sequence[str])
     ``docs`` (``lang``, ``text``) trains the text models and is read whole; rows
     in other languages are left out.  ``pages`` needs ``page_id``, ``url`` and
     ``html``; where one is NULL or says nothing, the other evidence decides.
+    On ties the language named first wins.  Repeated rows count as pages of
+    their own; an empty table gives an empty result.
     Returns ``page_id``, ``language``, ``probability``, ``text_language`` (by
     the text alone) and ``declared`` for every row.
     """
@@ -98,21 +96,23 @@ def page_languages(pages: DataFrame, docs: DataFrame, languages: Sequence[str])
     counts = np.array(whole.first(), dtype=float) + 1  # one number a language
     prior = [float(x) for x in counts / counts.sum()]
 
-    # hosts lean on their domain, and domains on all pages
-    total = reduce(add, [F.col(f"n{k}") for k in range(n)])
-    domains = _shares(found, ["domain"], n).select("domain", _array(
-        n, lambda k: (F.col(f"n{k}") + PRIOR * prior[k]) / (total + PRIOR)).alias("by_domain"))
-    hosts = _shares(found, ["domain", "host"], n).join(domains, "domain").select("host", _array(
-        n, lambda k: (F.col(f"n{k}") + PRIOR * F.col("by_domain")[k]) / (total + PRIOR)).alias("by_host"))
-
-    def trust(key: str) -> DataFrame:
-        """How much likelier each value of ``key`` makes a language than it is anyway."""
-        return _shares(found, [key], n).select(key, _array(
-            n, lambda k: (F.col(f"n{k}") + PRIOR * prior[k]) / (total + PRIOR) / prior[k]).alias(f"by_{key}"))
-
-    joined = found.join(hosts, "host").join(trust("declared"), "declared").join(trust("suffix"), "suffix")
-    weights = _array(n, lambda k: reduce(mul, [
-        F.exp(F.col("by_text")[k]) + 1e-12, *(F.col(c)[k] for c in ("by_host", "by_declared", "by_suffix"))]))
+    joined = found
+    for key in ("host", "domain", "declared", "suffix"):
+        joined = joined.join(_shares(found, key, n), key)
+
+    def others(key: str, k: int, wider: Column | float) -> Column:
+        """Share of a language among the other pages of the group; a page is no evidence for itself."""
+        seen, size = F.col(f"by_{key}"), F.aggregate(f"by_{key}", F.lit(0.0), lambda a, b: a + b)
+        return (F.greatest(seen[k] - F.exp(F.col("by_text")[k]), F.lit(0.0)) + PRIOR * wider) / (
+            F.greatest(size - 1, F.lit(0.0)) + PRIOR)
+
+    def weight(k: int) -> Column:
+        """Text, host (which leans on its domain, and that on all pages), and what declaration and suffix add."""
+        host = others("host", k, others("domain", k, prior[k]))
+        trust = [others(key, k, prior[k]) / prior[k] for key in ("declared", "suffix")]
+        return reduce(mul, [F.exp(F.col("by_text")[k]) + 1e-12, host, *trust])
+
+    weights = F.array(*map(weight, range(n)))
     names = F.array(*map(F.lit, languages))
     best = lambda c: names[(F.array_position(c, F.array_max(c)) - 1).cast("int")]
     summed = F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)

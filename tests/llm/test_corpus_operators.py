@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -183,6 +184,9 @@ def test_shards_are_even_and_gapless(spark):
     rows = [(k, f"text {k if k % 3 else k // 30}") for k in range(1000)] + [(k, "hot") for k in range(1000, 1500)]
     rows += [(2000, None), (2001, ""), (2001, "")]
     dealt = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 16).toPandas()
+    values = sorted((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode()), "rows") for i, t in rows)
+    assert sorted(map(tuple, dealt[["doc_id", "size", "text_crc32", "law"]].values.tolist())) == values
+    assert dealt.grown_shard.isna().all()
     sizes = dealt.groupby("shard").slot.agg(["size", "min", "max", "nunique"])
     assert len(dealt) == len(rows) and len(sizes) == 16 and sizes["size"].max() - sizes["size"].min() <= 1
     assert (sizes["min"] == 0).all() and (sizes["max"] + 1 == sizes["size"]).all() and (sizes["nunique"] == sizes["size"]).all()
@@ -251,6 +255,26 @@ def test_languages_from_fused_evidence(spark):
     assert all(0 < r.probability <= 1 for r in found.values())
 
 
+def test_a_page_is_no_evidence_for_itself(spark):
+    """A lone page with a short text is judged by that text and all pages; its own host adds nothing."""
+    swap = str.maketrans("tarimolenus", "kobudifagyp")
+    texts = [(lang, prose(60, k) if lang == "en" else prose(60, k).translate(swap)) for k in range(40) for lang in ("en", "de")]
+    both = [("en", "zz " * 40), ("de", "zz " * 15)]  # a word of both languages
+    docs = spark.createDataFrame(texts + both, "lang string, text string")
+    short = "zz"
+    rows = [(k, f"http://site{k}.example{k % 7}/", f"<html><p>{t}</p></html>") for k, (_, t) in enumerate(texts)]
+    rows += [(900, "http://alone.lone/", f"<html>{short}</html>"), (901, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r for r in page_language.page_languages(pages, docs, ("en", "de")).collect()}
+    number = F.when(F.col("lang") == "de", 1).otherwise(0)
+    models = page_language.log_shares(page_language.class_counts(docs.select(number.alias("class"), "text"), 2, page_language.ORDERS))
+    (scored,) = page_language._text_scores(models)([pa.record_batch({"page_id": [1], "text": [short]})])
+    by_text = max(np.exp(scored.column("by_text")[0].as_py()))
+    assert 0.5 < by_text < 0.999 and abs(found[900].probability - by_text) < 0.02
+    assert len(found) == 82 and all(found[k].language == lang for k, (lang, _) in enumerate(texts))
+    assert page_language.page_languages(pages.limit(0), docs, ("en", "de")).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(k, prose(60, k) + (" grumblefoot" * 2 if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
     table = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")
