@@ -13,11 +13,14 @@ class InOrder(StatefulProcessor):
     """Rows of a key wait in its state until the watermark has passed them, then they are taken in order.
 
     ``waiting`` is the schema of a row; its first column ``us`` is the event
-    time in microseconds, and rows are ordered by all columns.  ``results``
-    names the columns that :meth:`take` gives.
+    time in microseconds.  The first ``order`` columns order the rows and tell
+    them apart, so a row that arrives twice counts once.  ``results`` names
+    the columns that :meth:`take` gives.  State is kept in RocksDB, which
+    lists and timers need.
     """
 
     waiting: str
+    order: int
     results: list[str]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -33,17 +36,22 @@ class InOrder(StatefulProcessor):
         """
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = None
+        first, passed = None, timerValues.getCurrentWatermarkInMs() * 1000
         for part in rows:
+            if passed > 0:  # no new row is that old, only one that was taken before
+                part = part[part["us"] > passed]
+            if part.empty:
+                continue
             self.rows.appendList(list(zip(*(part[name].tolist() for name in self.names))))
             earliest = int(part["us"].min())
             first = earliest if first is None else min(first, earliest)
-        self._wake_after(first)
+        if first is not None:
+            self._wake_after(first)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = sorted(self.rows.get())
+        rows = [row for _, row in sorted({row[: self.order]: row for row in self.rows.get()}.items())]
         ready = [row for row in rows if row[0] <= passed]
         left = rows[len(ready):]
         found, due = self.take(key, ready, passed)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from eddy.operators.running import running_max_before
-from eddy.streaming.jobs import StreamJob, keep_state_on_disk
+from eddy.streaming.jobs import StreamJob
 from eddy.streaming.runner import read_attempts, read_batches, write_batch
 
 DELAY_SECONDS = 600
@@ -73,15 +73,16 @@ def _marks_before(spark: SparkSession, job: StreamJob, batch_id: int) -> DataFra
 
 def run_live(spark: SparkSession, rows: DataFrame, feeds: list[str], job: StreamJob,
              publish: Callable[[dict[str, DataFrame], StreamJob], None], delay_seconds: float = DELAY_SECONDS,
-             finish: bool = False) -> None:
+             finish: bool = False, distinct: bool = True) -> None:
     """Admit the stream ``rows`` (``feed, id, ts, kept`` and more) and publish after each micro-batch.
 
     Rows whose ``kept`` is false only move time forward.  ``publish`` gets the
     admitted rows of every feed as a stream with its own watermark, and a job
     that drains what is there.  Where it combines feeds, the slowest one
-    decides what is final.
+    decides what is final.  Without ``distinct``, ``publish`` must expect rows
+    again that a failed and replayed micro-batch has written twice.  The
+    watermark frees all state, so the session's default store will do.
     """
-    keep_state_on_disk(spark)
     schema = StructType([StructField(f.name, f.dataType) for f in rows.drop("kept").schema])
     drain = StreamJob(job.run_dir)
 
@@ -92,8 +93,8 @@ def run_live(spark: SparkSession, rows: DataFrame, feeds: list[str], job: Stream
             # one millisecond more, as rows exactly on the border are in time
             .withWatermark("ts", f"{int(delay_seconds * 1000) + 1} milliseconds")
         )
-        # a micro-batch that failed and was replayed has written its rows twice
-        return stream.where(F.col("ts") < F.lit(END)).dropDuplicates(["id", "ts"])
+        open_rows = stream.where(F.col("ts") < F.lit(END))
+        return open_rows.dropDuplicates(["id", "ts"]) if distinct else open_rows
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         before = _marks_before(spark, job, batch_id)

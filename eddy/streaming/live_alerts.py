@@ -20,7 +20,7 @@ from eddy.operators.alerts import DEFAULT_THRESHOLD, alert_state, threshold_aler
 from eddy.operators.running import time_bucket
 from eddy.sources import read_feed_stream, read_table, table_path
 from eddy.streaming.in_order import InOrder
-from eddy.streaming.jobs import StreamJob
+from eddy.streaming.jobs import StreamJob, keep_state_on_disk
 from eddy.streaming.live import DELAY_SECONDS, mark_late, newest, run_live
 from eddy.streaming.runner import new_run_dir, read_batches, write_batch
 
@@ -33,6 +33,7 @@ class SpeedAlerts(InOrder):
     """One sensor: readings that wait for their turn, and the count and sum of the open segment."""
 
     waiting = "us BIGINT, id BIGINT, speed DOUBLE"
+    order = 2
     results = ["sensor_id", "reading_id", "us", "speed", "prior_count", "prior_avg"]
 
     def __init__(self, threshold: float):
@@ -107,6 +108,8 @@ def live_speed_alerts(spark: SparkSession, source: str, job: StreamJob, history:
         record_history(spark, history, job, delay_seconds, threshold)
     segments = read_batches(spark, job.out("segments"), SEGMENTS)
 
+    keep_state_on_disk(spark)
+
     def publish(admitted: dict[str, DataFrame], drain: StreamJob) -> None:
         readings = admitted[FEED].select("sensor_id", "id", F.unix_micros("ts").alias("us"), "speed")
         alerts = readings.groupBy("sensor_id").transformWithStateInPandas(
@@ -117,7 +120,7 @@ def live_speed_alerts(spark: SparkSession, source: str, job: StreamJob, history:
         drain.file_sink(alerts.withColumns({"ts": F.timestamp_micros("us"), "prior_avg": mean}).drop("us"), "alerts")
 
     rows = _readings(read_feed_stream(spark, source, FEED, job.max_files_per_trigger))
-    run_live(spark, rows, [FEED], job, publish, delay_seconds, finish)
+    run_live(spark, rows, [FEED], job, publish, delay_seconds, finish, distinct=False)
     live = spark.read.schema(ALERTS).parquet(job.out("alerts"))
     return live.unionByName(read_batches(spark, job.out("recorded"), ALERTS))
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StatefulProcessorHandle
 from eddy.operators import parse
 from eddy.sources import read_feed_stream, table_path
 from eddy.streaming.in_order import InOrder
-from eddy.streaming.jobs import StreamJob
+from eddy.streaming.jobs import StreamJob, keep_state_on_disk
 from eddy.streaming.live import DELAY_SECONDS, run_live
 from eddy.streaming.runner import new_run_dir
 
@@ -22,6 +22,7 @@ class WordGroups(InOrder):
     """The words of one share: their open groups and how many groups each has had."""
 
     waiting = "us BIGINT, id BIGINT, pos INT, word STRING"
+    order = 3
     results = ["word", "group_no", "first_us", "last_us", "occurrences", "filled"]
 
     def __init__(self, size: int, expiry_seconds: float):
@@ -68,6 +69,8 @@ def word_bursts(spark: SparkSession, source: str, job: StreamJob, delay_seconds:
     state; only the number of groups a word has had is kept.  Late rows are
     left out and kept in the side table ``late``.
     """
+    keep_state_on_disk(spark)
+
     def publish(admitted: dict[str, DataFrame], drain: StreamJob) -> None:
         words = parse.tokens(admitted[FEED]).select(
             F.pmod(F.xxhash64("word"), F.lit(SHARES)).alias("share"), F.unix_micros("ts").alias("us"), "id", "pos", "word")
@@ -79,7 +82,7 @@ def word_bursts(spark: SparkSession, source: str, job: StreamJob, delay_seconds:
 
     rows = read_feed_stream(spark, source, FEED, job.max_files_per_trigger).select(
         F.lit(FEED).alias("feed"), F.col("line_id").alias("id"), "ts", "line", F.lit(True).alias("kept"))
-    run_live(spark, rows, [FEED], job, publish, delay_seconds, finish)
+    run_live(spark, rows, [FEED], job, publish, delay_seconds, finish, distinct=False)
     return spark.read.schema(BURSTS).parquet(job.out("bursts"))
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from brute import alerts, java_double, java_split
 from eddy.sources import read_table, table_path
-from eddy.streaming import live_alerts, monitors, word_bursts
+from eddy.streaming import live, live_alerts, monitors, word_bursts
 from eddy.streaming.jobs import StreamJob
 from feeds import feed_dir, stage
 
@@ -181,3 +181,25 @@ def test_odd_and_empty_feeds(spark, sf001, scratch):
     none = os.path.join(scratch, "none.parquet")
     read_table(spark, sf001, "session_lines").limit(0).write.parquet(none)
     assert monitors.abandoned_carts(spark, none, StreamJob(os.path.join(scratch, "b")), finish=True).count() == 0
+
+
+@pytest.mark.parametrize("job_name", ["carts", "alerts"])
+def test_replayed_micro_batches_change_nothing(spark, sf001, scratch, monkeypatch, job_name):
+    """The first attempt to publish fails after its rows were admitted; they are admitted again."""
+    write, failed = live.write_batch, []
+
+    def fail_once(df, path, batch_id):
+        write(df, path, batch_id)
+        if path.endswith("marks") and not failed:
+            failed.append(batch_id)
+            raise OSError("made up for this test: the job fails here")
+
+    monkeypatch.setattr(live, "write_batch", fail_once)
+    job = StreamJob(os.path.join(scratch, "run"))
+    if job_name == "carts":
+        got = monitors.abandoned_carts(spark, table_path(sf001, "session_lines"), job, finish=True)
+        assert sorted(map(tuple, got.collect()), key=str) == expected_carts(spark, sf001)
+    else:
+        got = live_alerts.live_speed_alerts(spark, table_path(sf001, "speed_readings"), job, finish=True)
+        assert plain(map(tuple, got.collect())) == expected_alerts(spark, sf001)
+    assert failed == [0]
