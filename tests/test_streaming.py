@@ -25,7 +25,7 @@ def _rows(df: DataFrame):
 
 def _run_in_two_steps(spark, sf001, scratch, name, run):
     staged = os.path.join(scratch, "staged")
-    paths = stage(spark, sf001, name, staged)
+    paths = stage(sf001, name, staged)
     job = jobs.StreamJob(os.path.join(scratch, "run"), max_files_per_trigger=1)
     src = feed_dir(scratch, paths, 2, name)
     run(src, job)
@@ -66,8 +66,8 @@ def test_stream_resumes_to_batch_result(spark, sf001, scratch, name, stream_fn,
 
 
 def test_join_stream_resumes(spark, sf001, scratch):
-    staged_s = stage(spark, sf001, "salary_lines", os.path.join(scratch, "s"))
-    staged_d = stage(spark, sf001, "dept_lines", os.path.join(scratch, "d"))
+    staged_s = stage(sf001, "salary_lines", os.path.join(scratch, "s"))
+    staged_d = stage(sf001, "dept_lines", os.path.join(scratch, "d"))
     job = jobs.StreamJob(os.path.join(scratch, "run"), max_files_per_trigger=1)
     s = feed_dir(scratch, staged_s, 2, "salary_lines")
     d = feed_dir(scratch, staged_d, 1, "dept_lines")
@@ -90,7 +90,7 @@ def test_ingest_feeds(spark, sf001, scratch):
 
 def test_alerts_on_processing_time_trigger(spark, sf001, scratch):
     """A five-second trigger, stopped once caught up, then resumed after more input lands."""
-    paths = stage(spark, sf001, "speed_readings", os.path.join(scratch, "staged"), parts=2)
+    paths = stage(sf001, "speed_readings", os.path.join(scratch, "staged"), parts=2)
     job = jobs.StreamJob(os.path.join(scratch, "run"), available_now=False, processing_time="5 seconds",
                          stop_when_idle=True)
     src = feed_dir(scratch, paths, 1, "speed_readings")
@@ -112,7 +112,7 @@ def test_failed_batch_is_repeated_whole(spark, sf001, scratch, monkeypatch):
             raise OSError("made up for this test: the job fails here")
 
     monkeypatch.setattr(jobs, "write_text_batch", fail_once)
-    paths = stage(spark, sf001, "number_lines", os.path.join(scratch, "staged"))
+    paths = stage(sf001, "number_lines", os.path.join(scratch, "staged"))
     job = jobs.StreamJob(os.path.join(scratch, "run"), max_files_per_trigger=1)
     got = jobs.numeric_line_filter(spark, feed_dir(scratch, paths, len(paths), "number_lines"), job)
     want = parsing.numeric_line_filter(spark, sf001)
