@@ -158,3 +158,74 @@ def abandoned_carts(spark: SparkSession, source: str, job: StreamJob, delay_seco
 def abandoned_carts_query(spark: SparkSession, base: str) -> DataFrame:
     """Abandoned carts of the whole session feed in ``base``."""
     return abandoned_carts(spark, table_path(base, "session_lines"), StreamJob(new_run_dir(spark, "abandoned_carts")), finish=True)
+
+
+# ---------------------------------------------------- messages per language
+
+LANGUAGE_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, lang STRING, messages BIGINT"
+
+
+def live_language_count(spark: SparkSession, source: str, job: StreamJob, delay_seconds: float = DELAY_SECONDS,
+                        size: str = "10 seconds", finish: bool = False) -> DataFrame:
+    """Messages per language and window; each window is published once, when it closes.
+
+    A message counts once, however often it is delivered, and only if its line
+    is JSON.  ``late_messages`` counts those in the side table ``late``, which
+    came after their window could wait for them.
+    """
+    rows = parse.message_language(_feed(spark, {"feed_messages": source}, "feed_messages", job)).select(
+        "feed", "id", "ts", "lang", F.col("valid").alias("kept"))
+    keys = [F.window("ts", size).alias("w"), "lang"]
+
+    def publish(admitted: dict[str, DataFrame], drain: StreamJob) -> None:
+        counts = admitted["feed_messages"].groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"))
+        drain.file_sink(counts.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "messages"), "languages")
+
+    run_live(spark, rows, ["feed_messages"], job, publish, delay_seconds, finish)
+    late = late_rows(spark, job, "ts TIMESTAMP, lang STRING").groupBy(*keys).agg(F.count(F.lit(1)).alias("late_messages"))
+    late = late.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "late_messages")
+    closed = spark.read.schema(LANGUAGE_SCHEMA).parquet(job.out("languages"))
+    return closed.join(late, ["window_start", "window_end", "lang"], "full").select(
+        "window_start", "window_end", "lang", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", "late_messages")])
+
+
+def live_language_count_query(spark: SparkSession, base: str) -> DataFrame:
+    """Messages per language over the whole message feed in ``base``."""
+    job = StreamJob(new_run_dir(spark, "live_language_count"))
+    return live_language_count(spark, table_path(base, "feed_messages"), job, finish=True)
+
+
+# --------------------------------------------------------- browsing sessions
+
+SESSION_SCHEMA = (
+    "user_key STRING, session_start TIMESTAMP, session_end TIMESTAMP, views BIGINT, max_view_time DOUBLE, longest_page STRING"
+)
+
+
+def live_session_summary(spark: SparkSession, source: str, job: StreamJob, delay_seconds: float = DELAY_SECONDS,
+                         gap: str = "10 seconds", finish: bool = False) -> DataFrame:
+    """Views and longest view of each user's browsing sessions, published once when a session ends.
+
+    Views more than ``gap`` apart belong to different sessions, and a view that
+    arrives between two open sessions joins them.  Of equally long views the
+    last one names ``longest_page``; NaN counts as longer than any number.
+    """
+    rows = parse.parse_session_line(_feed(spark, {"session_lines": source}, "session_lines", job)).select(
+        "feed", "id", "ts", "user_key", "page", "view_time", F.col("valid").alias("kept"))
+
+    def publish(admitted: dict[str, DataFrame], drain: StreamJob) -> None:
+        sessions = admitted["session_lines"].groupBy("user_key", F.session_window("ts", gap).alias("s")).agg(
+            F.count(F.lit(1)).alias("views"), F.max(F.struct("view_time", "ts", "id", "page")).alias("longest"))
+        drain.file_sink(sessions.select(
+            "user_key", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "views",
+            F.col("longest.view_time").alias("max_view_time"), F.col("longest.page").alias("longest_page")), "sessions")
+
+    run_live(spark, rows, ["session_lines"], job, publish, delay_seconds, finish)
+    return spark.read.schema(SESSION_SCHEMA).parquet(job.out("sessions"))
+
+
+def live_session_summary_query(spark: SparkSession, base: str) -> DataFrame:
+    """Browsing sessions of the whole session feed in ``base``."""
+    job = StreamJob(new_run_dir(spark, "live_session_summary"))
+    return live_session_summary(spark, table_path(base, "session_lines"), job, finish=True)

@@ -7,12 +7,14 @@ from collections import Counter, defaultdict
 import pytest
 
 from brute import alerts, java_double, java_split
+from eddy.plans import messages
 from eddy.sources import read_table, table_path
 from eddy.streaming import live, live_alerts, monitors, word_bursts
 from eddy.streaming.jobs import StreamJob
 from feeds import feed_dir, stage
 
 MINUTE = datetime.timedelta(minutes=1)
+GAP = datetime.timedelta(seconds=10)  # of silence, which ends a session
 
 
 def on_time(spark, base, name, delay=datetime.timedelta(minutes=10)):
@@ -89,22 +91,26 @@ def test_lines_without_counterpart(spark, sf001, scratch):
     assert sorted(map(tuple, monitors.unmatched_staff_lines(reconciled).collect()), key=str) == sorted(alone, key=str)
 
 
+def sessions_of(rows):
+    """Cut one user's sorted views where the silence is longer than the gap."""
+    cuts = [0, *(k for k in range(1, len(rows)) if rows[k][0] - rows[k - 1][0] > GAP), len(rows)]
+    return [rows[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def expected_carts(spark, base):
     views = defaultdict(list)
     for r in on_time(spark, base, "session_lines")[0]:
         if session_line(r.line):
             user, page = session_line(r.line)
             views[user].append((r.ts, r.line_id, page))
-    out, gap = [], datetime.timedelta(seconds=10)
+    out = []
     for user, rows in views.items():
-        rows.sort()
-        cuts = [0, *(k for k in range(1, len(rows)) if rows[k][0] - rows[k - 1][0] > gap), len(rows)]
-        for one in (rows[a:b] for a, b in zip(cuts, cuts[1:])):
+        for one in sessions_of(sorted(rows)):
             pages = [page for _, _, page in one]
             if "cart" in pages:
                 last = len(pages) - 1 - pages[::-1].index("cart")
                 if "checkout" not in pages[last:]:
-                    out.append((user, one[0][0], one[-1][0] + gap, one[last][0], len(one)))
+                    out.append((user, one[0][0], one[-1][0] + GAP, one[last][0], len(one)))
     return sorted(out, key=str)
 
 
@@ -115,6 +121,53 @@ def test_abandoned_carts(spark, sf001, scratch):
     assert steps[0] and set(steps[0]) < set(steps[1]) < set(steps[2])
 
 
+def test_sessions_are_published_when_they_end(spark, sf001, scratch):
+    views, want = defaultdict(list), []
+    for r in on_time(spark, sf001, "session_lines")[0]:
+        if session_line(r.line):
+            user, page = session_line(r.line)
+            views[user].append((r.ts, r.line_id, page, java_double(java_split(r.line, ",")[2])))
+    for user, rows in views.items():
+        for one in sessions_of(sorted(rows)):
+            longest = max(one, key=lambda v: (v[3] != v[3], 0.0 if v[3] != v[3] else v[3], v[:2]))
+            want.append((user, one[0][0], one[-1][0] + GAP, len(one), longest[3], longest[2]))
+    steps = list(in_steps(sf001, scratch, ["session_lines"], lambda src, job, end: monitors.live_session_summary(
+        spark, src["session_lines"], job, finish=end)))
+    assert list(map(str, steps[-1])) == list(map(str, sorted(want, key=str)))  # as text, so that NaN equals itself
+    published = [set(map(str, step)) for step in steps]
+    assert published[0] and published[0] < published[1] < published[2]
+
+
+def test_a_view_between_two_open_sessions_joins_them(spark, scratch):
+    start = datetime.datetime(2026, 6, 1, 8, tzinfo=datetime.timezone.utc)
+    feed = os.path.join(scratch, "session_lines")
+    job = StreamJob(os.path.join(scratch, "run"))
+    for day, (first_id, seconds) in enumerate([(1, (0, 16)), (3, (8,)), (4, (3600,))]):  # made-up views of one user
+        rows = [(first_id + k, start + datetime.timedelta(seconds=s), f"u1,home,{s}") for k, s in enumerate(seconds)]
+        spark.createDataFrame(rows, "line_id BIGINT, ts TIMESTAMP, line STRING").coalesce(1).write.mode("append").parquet(feed)
+        got = monitors.live_session_summary(spark, feed, job).collect()
+        assert len(got) == (day == 2)  # nothing is final before time has moved on
+    assert (got[0].views, got[0].max_view_time) == (3, 16.0)
+
+
+def test_language_windows_close_once(spark, sf001, scratch):
+    fine, late = on_time(spark, sf001, "feed_messages")
+    langs = {r.msg_id: r.lang for r in messages.languages(spark, sf001).where("valid").collect()}
+
+    def per_window(rows):
+        return Counter((r.ts.replace(second=r.ts.second // 10 * 10, microsecond=0), langs[r.msg_id])
+                       for r in rows if r.msg_id in langs)
+
+    counts, tardy = per_window(fine), per_window(late)
+    want = [(start, start + datetime.timedelta(seconds=10), lang, counts[start, lang], tardy[start, lang])
+            for start, lang in {*counts, *tardy}]
+    steps = list(in_steps(sf001, scratch, ["feed_messages"], lambda src, job, end: monitors.live_language_count(
+        spark, src["feed_messages"], job, finish=end)))
+    assert steps[-1] == sorted(want, key=str) and tardy
+    published = [{r[:4] for r in step if r[3]} for step in steps]
+    assert published[0] and published[0] < published[1] < published[2]
+
+
 def expected_alerts(spark, base):
     readings = defaultdict(list)
     for r in on_time(spark, base, "speed_readings")[0]:
