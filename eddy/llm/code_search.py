@@ -1,6 +1,8 @@
 """Exact nearest neighbours among binary codes by incremental multi-index hashing.
 
-Codes are cut into 16-bit segments, and every segment is an index of its own.
+Codes are cut into segments, and every segment is an index of its own.  Segments
+are about as wide as the number of codes has bits, so one value is held by few
+codes, however many there are.
 A query looks up all segment values at distance 0, then 1, 2 and so on from
 its own.  After radius r in each of m segments, every code within a Hamming
 distance of m * (r + 1) - 1 has been met, since a code farther away in every
@@ -11,7 +13,6 @@ that near; until then its radius grows.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from eddy.llm.stored import stored
 
-SEGMENT_BITS = 16
+WORD_BITS = 16  # codes are stored as arrays of such numbers
+WIDEST = 32
 
 
 def sign_codes(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -27,64 +29,86 @@ def sign_codes(vectors: DataFrame, dimensions: int) -> DataFrame:
 
     ``vectors`` needs ``vec_id`` and ``embedding``.  Missing values, and all
     values of a NULL embedding, give unset bits.  Returns ``vec_id`` and
-    ``segments``, an array of 16-bit numbers.
+    ``code``, an array of 16-bit numbers.
     """
-    def segment(first: int) -> Column:
+    def word(first: int) -> Column:
         bits = [F.when(F.try_element_at("embedding", F.lit(first + k + 1)) > 0, 1 << k).otherwise(0)
-                for k in range(min(SEGMENT_BITS, dimensions - first))]
+                for k in range(min(WORD_BITS, dimensions - first))]
         return reduce(add, bits)
 
     return vectors.select("vec_id", F.array(
-        *[segment(first) for first in range(0, dimensions, SEGMENT_BITS)]).alias("segments"))
+        *[word(first) for first in range(0, dimensions, WORD_BITS)]).alias("code"))
+
+
+def _segments(bits: int, width: int) -> Column:
+    """Cut ``code`` into numbers of ``width`` bits; the last one may have fewer."""
+    def segment(first: int) -> Column:
+        end, parts = min(first + width, bits), []
+        for word in range(first // WORD_BITS, (end - 1) // WORD_BITS + 1):
+            low, high = max(first, word * WORD_BITS), min(end, (word + 1) * WORD_BITS)
+            own = F.shiftright(F.col("code")[word].cast("long"), low - word * WORD_BITS).bitwiseAND((1 << (high - low)) - 1)
+            parts.append(F.shiftleft(own, low - first))
+        return reduce(add, parts)
+
+    return F.array(*[segment(first) for first in range(0, bits, width)])
+
+
+def _probes(codes: DataFrame, bits: int, width: int, radius: int) -> DataFrame:
+    """All segment values at the distance ``radius`` from those of each code: ``own, part, value``."""
+    probes = codes.select(F.col("code").alias("own"), F.posexplode(_segments(bits, width)).alias("part", "value"), F.lit(0).alias("next"))
+    for _ in range(radius):  # bits are turned over from the lowest up, so every set of them comes once
+        turned = probes.where(F.col("next") < width).withColumn("bit", F.explode(F.sequence("next", F.lit(width - 1))))
+        probes = turned.select("own", "part", F.expr("value ^ shiftleft(1L, bit)").alias("value"), (F.col("bit") + 1).alias("next"))
+    return probes.drop("next")
 
 
 def _least_ids(codes: DataFrame, k: int) -> DataFrame:
     """The ``k`` smallest ids of every code; equal codes can give no more to one result."""
-    rank = F.row_number().over(Window.partitionBy("segments").orderBy("vec_id"))
+    rank = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
     least = codes.withColumn("rank", rank).where(F.col("rank") <= k)
-    return least.groupBy("segments").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    return least.groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
 
 
-def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -> DataFrame:
+def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, words: int) -> DataFrame:
     """The ``k`` codes nearest to each query by Hamming distance, ties by id.
 
-    Both tables have ``vec_id`` and ``segments`` (arrays of ``segments``
+    Both tables have ``vec_id`` (not NULL) and ``code`` (arrays of ``words``
     16-bit numbers).  A query is not its own neighbour.  Returns ``query_id``,
     ``rank`` from 1, ``neighbour_id`` and ``distance``; fewer than ``k`` rows
     for a query only if there are fewer other ids.  Repeated rows count once.
     """
-    index = stored(_least_ids(codes.select("vec_id", "segments").distinct(), k + 1), "code-search")
-    keyed = stored(index.select("segments", F.posexplode("segments").alias("part", "value")), "code-search")
-    asked = queries.select("vec_id", "segments").distinct()
-    waiting = stored(asked.select("segments").distinct(), "code-search")
-    total = index.agg(F.sum(F.size("ids"))).first()[0] or 0
-    apart = reduce(add, [F.bit_count(F.col("own")[j].bitwiseXOR(F.col("segments")[j])) for j in range(segments)])
+    index = stored(_least_ids(codes.select("vec_id", "code").distinct(), k + 1), "code-search")
+    different, total = index.agg(F.count("*"), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
+    bits = words * WORD_BITS
+    segments = max(round(bits / max(different.bit_length(), 1)), -(-bits // WIDEST))
+    width = -(-bits // min(segments, bits))
+    segments = -(-bits // width)
+    keyed = stored(index.select("code", F.posexplode(_segments(bits, width)).alias("part", "value")), "code-search")
+    asked = queries.select("vec_id", "code").distinct()
+    waiting = stored(asked.select("code").distinct(), "code-search")
+    apart = reduce(add, [F.bit_count(F.col("own")[j].bitwiseXOR(F.col("code")[j])) for j in range(words)])
 
     found, met = [], None
-    for radius in range(SEGMENT_BITS + 1):
+    for radius in range(width + 1):
         if waiting.isEmpty():
             break
-        masks = F.array(*[F.lit(sum(1 << bit for bit in bits)) for bits in combinations(range(SEGMENT_BITS), radius)])
-        probes = waiting.select(F.col("segments").alias("own"), F.posexplode("segments").alias("part", "value"))
-        probes = probes.withColumn("mask", F.explode(masks)).select(
-            "own", "part", F.expr("value ^ mask").alias("value"))
         # probes are made from few rows, so their number is easily taken for small enough to broadcast
-        new = probes.hint("merge").join(keyed, ["part", "value"]).select("own", "segments").distinct()
-        new = new.select("own", "segments", apart.alias("distance"))
+        new = _probes(waiting, bits, width, radius).hint("merge").join(keyed, ["part", "value"]).select("own", "code").distinct()
+        new = new.select("own", "code", apart.alias("distance"))
         met = new if met is None else met.join(waiting.toDF("own"), "own", "left_semi").union(new)
         met = stored(met.distinct(), "code-search")
-        ids = met.join(index, "segments").select("own", "distance", F.size("ids").alias("n"))
+        ids = met.join(index, "code").select("own", "distance", F.size("ids").alias("n"))
         covered = segments * (radius + 1) - 1
         counts = ids.where(F.col("distance") <= covered).groupBy("own").agg(F.sum("n").alias("n"))
         done = counts.where(F.col("n") >= min(k + 1, total)).select("own")
         found.append(met.join(done, "own", "left_semi").where(F.col("distance") <= covered))
-        waiting = stored(waiting.join(done.toDF("segments"), "segments", "left_anti"), "code-search")
+        waiting = stored(waiting.join(done.toDF("code"), "code", "left_anti"), "code-search")
     if not found:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"),
                             F.col("vec_id").alias("neighbour_id"), F.lit(0).alias("distance")).limit(0)
 
     near = reduce(DataFrame.union, found)
-    ids = near.join(index, "segments").select("own", "distance", F.explode("ids").alias("neighbour_id"))
+    ids = near.join(index, "code").select("own", "distance", F.explode("ids").alias("neighbour_id"))
     best = Window.partitionBy("own").orderBy("distance", "neighbour_id")
     ids = ids.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     rows = asked.toDF("query_id", "own").join(ids, "own").where("query_id <> neighbour_id")

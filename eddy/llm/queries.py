@@ -30,7 +30,7 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 10 nearest sign codes for every embedding whose id is divisible by 50."""
     codes = sign_codes(_table(spark, base, "embeddings"), dimensions=64)
-    return nearest_codes(codes.where("vec_id % 50 = 0"), codes, k=10, segments=4)
+    return nearest_codes(codes.where("vec_id % 50 = 0"), codes, k=10, words=4)
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:

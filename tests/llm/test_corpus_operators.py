@@ -137,7 +137,7 @@ def test_code_search_is_exact(spark):
     vectors += [(400, None), (401, []), (0, vectors[0][1])]
     codes = code_search.sign_codes(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), 32)
     bits = {i: np.array([x > 0 for x in (v or [0] * 32)]) for i, v in vectors}
-    got = code_search.nearest_codes(codes.where("vec_id % 50 = 0"), codes, k=5, segments=2).collect()
+    got = code_search.nearest_codes(codes.where("vec_id % 50 = 0"), codes, k=5, words=2).collect()
     expected = []
     for i in (i for i in bits if i % 50 == 0):
         near = sorted((int((bits[i] != b).sum()), j) for j, b in bits.items() if j != i)[:5]
@@ -146,6 +146,18 @@ def test_code_search_is_exact(spark):
     assert code_search.nearest_codes(codes.limit(0), codes, 5, 2).count() == 0
 
 
+@pytest.mark.parametrize("width", [5, 13, 16, 22, 32])
+def test_segments_and_probes(spark, width):
+    """Segments put together give the code; probes are all values at one distance."""
+    code = [0xBEEF, 0x1234, 0xFFFF, 0x8001]
+    whole = sum(word << 16 * k for k, word in enumerate(code))
+    table = spark.createDataFrame([(code,)], "code array<int>")
+    parts = table.select(code_search._segments(64, width)).first()[0]
+    assert sum(part << width * k for k, part in enumerate(parts)) == whole and len(parts) == -(-64 // width)
+    probes = [(r.part, r.value ^ parts[r.part]) for r in code_search._probes(table, 64, width, 2).collect()]
+    assert sorted(probes) == sorted((k, 1 << a | 1 << b) for k in range(len(parts)) for a in range(width) for b in range(a))
+
+
 def test_quality_selects_target_like_texts(spark):
     good = [(k, prose(80, k)) for k in range(60)]
     junk = [(100 + k, " ".join(["#$%!!"] * 60)) for k in range(10)] + [(200 + k, "ta " * 90) for k in range(10)]
