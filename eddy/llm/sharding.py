@@ -8,8 +8,10 @@ target has left.  At the end the documents are laid out in the order of their sh
 cut into equal ranges, so row counts differ by one at most and only groups at
 the seams are cut.
 
-Links are given as groups (documents that share a key), never as pairs: a
-group's shards are counted, so its size does not matter.
+Links are given as groups (documents that share a key): a group's shards are
+counted, so its size does not matter.  In :func:`balanced_shards` a row belongs
+to one group, which moves as a whole; in :func:`linked_shards` it may belong to
+many that overlap, and moves by itself.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from eddy.llm.stored import stored
 
 ROUNDS = 3
 ROOM = 2.5  # a shard may hold this many times its even share while groups gather
+TIGHT = 1.05  # the same where rows move one by one
 RANGE_ROWS = 5000
 
 
@@ -43,6 +46,19 @@ def _requests(placed: DataFrame, shards: int, total: int) -> DataFrame:
         "wish", ((F.col("main") + F.col("dealt") % F.col("span")) % shards).cast("int"))
 
 
+def _quotas(asked: DataFrame, shards: int, capacity: float) -> DataFrame:
+    """The ``share`` of requests that is granted from each ``shard`` to each ``wish``: shards x shards rows.
+
+    As many rows may move as come back, and some more while the target holds less than ``capacity``.
+    """
+    flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
+    back = flows.select(F.col("wish").alias("shard"), F.col("shard").alias("wish"), F.col("n").alias("returning"))
+    sizes = flows.groupBy(F.col("shard").alias("wish")).agg(F.sum("n").alias("size"))
+    flows = flows.join(back, ["shard", "wish"], "left").join(sizes, "wish", "left")
+    room = F.greatest(F.lit(0), (capacity - F.coalesce("size", F.lit(0))) / shards)
+    return flows.select("shard", "wish", ((F.coalesce("returning", F.lit(0)) + room) / F.col("n")).alias("share"))
+
+
 def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Spread rows over ``shards`` so that rows with an equal ``link`` stay together.
 
@@ -56,13 +72,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     total = placed.count()
     for turn in range(ROUNDS):
         asked = _requests(placed, shards, total)
-        flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
-        back = flows.select(F.col("wish").alias("shard"), F.col("shard").alias("wish"), F.col("n").alias("returning"))
-        sizes = placed.groupBy("shard").agg(F.count("*").alias("size"))
-        flows = flows.join(back, ["shard", "wish"], "left").join(sizes.toDF("wish", "size"), "wish")
-        room = F.greatest(F.lit(0), (ROOM * total / shards - F.col("size")) / shards)
-        share = (F.coalesce("returning", F.lit(0)) + room) / F.col("n")
-        quotas = flows.select("shard", "wish", share.alias("share"))  # shards x shards rows
+        quotas = _quotas(asked, shards, ROOM * total / shards)
         # a group that fits a shard moves as a whole or not at all
         draw = F.pmod(F.xxhash64("link", "dealt", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
         moved = asked.join(F.broadcast(quotas), ["shard", "wish"])
@@ -72,6 +82,40 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     return _even_ranges(placed, shards, total)
 
 
+def linked_shards(rows: DataFrame, links: DataFrame, shards: int = 16, rounds: int = 6) -> DataFrame:
+    """Spread rows over ``shards`` so that few links are cut, where a row may have many links.
+
+    ``rows`` needs ``row_id`` (not NULL), ``links`` a ``row_id`` and a ``link``
+    for every membership: rows with an equal ``link`` are neighbours, and a
+    plain edge is a link of two rows.  Every link has one vote, dealt over the
+    shards by where its rows are.  NULL links, repeated memberships and those
+    of unknown rows count for nothing.  Returns a row for every row of
+    ``rows``: ``row_id``, ``shard`` and ``slot``, as :func:`balanced_shards`
+    does, with row counts that differ by one at most.
+    """
+    links = stored(links.select("row_id", "link").where("link IS NOT NULL").distinct(), "sharding")
+    # rows begin beside the neighbours of their first link, those without links anywhere
+    first = links.groupBy("row_id").agg(F.xxhash64(F.min("link")).alias("link"))
+    placed = rows.select("row_id").join(first, "row_id", "left").withColumn("link", F.coalesce("link", F.xxhash64("row_id")))
+    placed = stored(placed.withColumn("shard", F.pmod(F.xxhash64("link"), F.lit(shards)).cast("int")), "sharding")
+    total = placed.count()
+    for turn in range(rounds):
+        spread = links.join(placed, "row_id").groupBy(links["link"]).agg(
+            F.array(*[F.count_if(F.col("shard") == k) / F.count("*") for k in range(shards)]).alias("part"))
+        votes = links.join(spread, "link").groupBy("row_id").agg(
+            F.array(*[F.round(F.sum(F.col("part")[k]), 6) for k in range(shards)]).alias("votes"))
+        most = F.array_max("votes")
+        better = most > F.col("votes")[F.col("shard")]
+        wish = F.when(better, F.array_position("votes", most).cast("int") - 1).otherwise(F.col("shard"))
+        asked = stored(placed.join(votes, "row_id", "left").select("row_id", "link", "shard", wish.alias("wish")), "sharding")
+        draw = F.pmod(F.xxhash64("row_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+        moved = asked.join(F.broadcast(_quotas(asked, shards, TIGHT * total / shards)), ["shard", "wish"])
+        placed = stored(moved.select(
+            "row_id", "link", F.when(draw < F.col("share"), F.col("wish")).otherwise(F.col("shard")).alias("shard")),
+            "sharding")
+    return _even_ranges(placed, shards, total).drop("link")
+
+
 def _even_ranges(placed: DataFrame, shards: int, total: int) -> DataFrame:
     """Number all rows in shard order and cut the numbers into equal ranges."""
     parts = total // (shards * RANGE_ROWS) + 1

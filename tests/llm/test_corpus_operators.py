@@ -208,6 +208,27 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_overlapping_groups_are_rarely_cut(spark):
+    """Rows of a ring, each in three groups that overlap with the next ones."""
+    groups, size = 120, 20
+    memberships = [(k, (k // size + step) % groups) for k in range(groups * size) for step in range(3)]
+    links = spark.createDataFrame(memberships + memberships[:5] + [(3, None), (99999, 1)], "row_id long, link long")
+    rows = spark.createDataFrame([(k,) for k in range(groups * size + 7)], "row_id long")
+    shard = {r.row_id: r.shard for r in sharding.linked_shards(rows, links, 8).collect()}
+    assert len(shard) == groups * size + 7
+    sizes = np.bincount(list(shard.values()), minlength=8)
+    assert sizes.max() - sizes.min() <= 1
+
+    def cuts(place):
+        found = {}
+        for row, link in memberships:
+            found.setdefault(link, set()).add(place(row))
+        return sum(len(shards) - 1 for shards in found.values())
+
+    assert 3 * cuts(shard.get) < cuts(lambda k: zlib.crc32(str(k).encode()) % 8)
+    assert sharding.linked_shards(rows.limit(0), links).count() == 0
+
+
 QUESTION = "A train leaves the old station with 120 people while Maria waits 15 minutes and then 120 more people come in"
 
 
