@@ -6,8 +6,8 @@ ratio of its likelihoods, taken for a text of common length.  Gumbel noise on th
 log weights turns the top k into a sample without replacement in proportion to
 the weights.
 
-Only quality should tell the two models apart.  Near copies therefore count as
-one text, however many there are, and raw texts are weighted so that every
+Only quality should tell the two models apart.  Near copies therefore share the
+weight of one text, however many there are, and raw texts are weighted so that every
 language has the share that it has in the target.
 
 N-grams are runs of characters and, since junk often repeats words that are
@@ -58,19 +58,23 @@ def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _model_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """One text of each group of near copies, with what it counts in the raw and in the target model."""
+    """Every text with words, with what it counts in the raw and in the target model.
+
+    The texts of a group of near copies share the weight of one text.
+    """
     good = target.select("doc_id").distinct().withColumn("good", F.lit(1))
     lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), lang.alias("lang"),
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text", lang).alias("row"), lang.alias("lang"),
                         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"), "text")
     rows = texts.mapInArrow(_least_shingles, texts.drop("text").withColumn("kin", F.lit(0).cast("long")).schema)
-    rows = rows.where("kin <> 0").join(good, "doc_id", "left").withColumn("other", F.expr("1 - coalesce(good, 0)"))
-    fields = ["other", "row", "lang", "size"]
-    rows = rows.groupBy("kin", *fields).agg(F.count("*").alias("repeats"))
-    heads = stored(rows.groupBy("kin").agg(F.min(F.struct(*fields, "repeats")).alias("head")).select("head.*"), "quality")
-    shares = heads.groupBy("lang").agg((F.sum(F.expr("size * (1 - other)")) / F.sum("size")).alias("share"))
-    counted = heads.join(F.broadcast(shares), "lang").select(
-        "row", (F.col("share") / F.col("repeats")).alias("raw"), F.expr("(1 - other) / repeats").alias("target"))
+    rows = rows.where("kin <> 0").join(good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(0)))
+    rows = stored(rows.groupBy("kin", "row", "lang", "size", "good").agg(F.count("*").alias("repeats")), "quality")
+    groups = rows.groupBy("kin").agg(F.count("*").alias("texts"), F.sum("good").alias("good_texts")).where("texts > 1")
+    rows = rows.join(groups, "kin", "left").withColumns({
+        "part": 1 / F.coalesce("texts", F.lit(1)), "target": F.col("good") / F.greatest("good_texts", F.lit(1))})
+    shares = rows.groupBy("lang").agg((F.sum(F.expr("size * target")) / F.sum(F.expr("size * part"))).alias("share"))
+    counted = rows.join(F.broadcast(shares), "lang").select(
+        "row", F.expr("share * part / repeats").alias("raw"), F.expr("target / repeats").alias("target"))
     return texts.select("row", "text").join(counted, "row").select("raw", "target", "text")
 
 

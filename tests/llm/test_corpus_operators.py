@@ -192,6 +192,18 @@ def test_rare_languages_and_copied_texts_are_drawn(spark):
     assert drawn == {i for i, _, _ in rows if i < 2000}
 
 
+def test_every_text_counts_in_the_models(spark):
+    """Near copies share the weight of one text, but what only one of them says is counted too."""
+    shared = prose(80, 1)
+    rows = [(k, f"{shared} {prose(8, 50 + k)}") for k in range(40)] + [(100 + k, prose(80, 100 + k)) for k in range(10)]
+    rows += [(200, "twice the same row"), (200, "twice the same row"), (300, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    counted = quality._model_texts(table, table.where("doc_id < 2 or doc_id in (100, 200)")).collect()
+    assert sorted(r.text for r in counted) == sorted(t for _, t in rows if t)
+    assert sum(r.raw for r in counted if r.text.startswith(shared)) < 15 * max(r.raw for r in counted)
+    assert all(r.raw > 0 for r in counted) and sum(r.target for r in counted if r.text.startswith("twice")) == 1
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k, f"text {k if k % 3 else k // 30}") for k in range(1000)] + [(k, "hot") for k in range(1000, 1500)]
     rows += [(2000, None), (2001, ""), (2001, "")]
