@@ -1,6 +1,6 @@
 """Sources and sinks: feed tables, ordered line files, text and Parquet output."""
 
-from eddy.sources.sinks import tuple_text, write_table, write_text
+from eddy.sources.sinks import tuple_text, write_ordered_text, write_table, write_text
 from eddy.sources.tables import (
     FEED_SCHEMAS,
     ID_COLUMN,
@@ -24,6 +24,7 @@ __all__ = [
     "read_table_stream",
     "table_path",
     "tuple_text",
+    "write_ordered_text",
     "write_table",
     "write_text",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eddy.plans import parsing
 from eddy.plans.publish import publish
-from eddy.sources import read_lines, read_numbered_lines, read_table, read_table_stream, tuple_text
+from eddy.sources import read_lines, read_numbered_lines, read_table, read_table_stream, tuple_text, write_ordered_text
 
 
 def test_read_lines_keeps_order_and_edges(spark, scratch):
@@ -61,6 +61,20 @@ def test_numbered_lines_of_shared_files(spark, scratch, head, tail):
         assert list(map(tuple, rows)) == want
 
 
+def test_ordered_text_is_one_file(spark, scratch):
+    """Many tasks order the lines; the file has them all, in order, as they are."""
+    ids = [k * 997 for k in range(-300, 3000)]
+    rows = [(k, ["", " a\r", "b\nc", "é漢", None][k % 5]) for k in ids]
+    lines = spark.createDataFrame(rows[::-1], "id long, line string").repartition(7)
+    for name, table in (("all", lines), ("none", lines.where("id is null"))):
+        write_ordered_text(table, "line", "id", os.path.join(scratch, name))
+    parts = [n for n in os.listdir(os.path.join(scratch, "all")) if n.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(scratch, "all", parts[0]), "rb") as file:
+        assert file.read().decode() == "".join(f"{line or ''}\n" for _, line in rows)
+    assert spark.read.text(os.path.join(scratch, "none")).count() == 0
+
+
 def test_feeds_on_another_default_file_system(spark, sf001, scratch):
     """A path without a scheme is looked up where the session keeps its files, also when the table is a folder."""
     read_table(spark, sf001, "number_lines").repartition(3).write.parquet(os.path.join(scratch, "number_lines.parquet"))
