@@ -10,6 +10,7 @@ from eddy.sources.tables import (
     read_numbered_lines,
     read_table,
     read_table_stream,
+    small_tasks,
     table_path,
 )
 
@@ -22,6 +23,7 @@ __all__ = [
     "read_numbered_lines",
     "read_table",
     "read_table_stream",
+    "small_tasks",
     "table_path",
     "tuple_text",
     "write_ordered_text",

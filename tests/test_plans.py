@@ -42,3 +42,15 @@ def test_running_join_reuses_window_partitioning(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert not any("coalesce(" in e or "isnull(" in e for e in exchanges)
+
+
+def test_window_statistics_run_in_small_tasks(spark, sf001):
+    """Shuffles are cut finely for this query alone, and the caller's settings hold."""
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        used = speeds.tumbling_speed_stats_per_sensor(spark, sf001).sparkSession.conf
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert used.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+    assert used.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
