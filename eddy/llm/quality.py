@@ -58,16 +58,16 @@ def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _model_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Every text with words, with what it counts in the raw and in the target model.
+    """Every text that is not empty, with what it counts in the raw and in the target model.
 
-    The texts of a group of near copies share the weight of one text.
+    The texts of a group of near copies share the weight of one text, and so do those without words.
     """
     good = target.select("doc_id").distinct().withColumn("good", F.lit(1))
     lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text", lang).alias("row"), lang.alias("lang"),
                         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"), "text")
     rows = texts.mapInArrow(_least_shingles, texts.drop("text").withColumn("kin", F.lit(0).cast("long")).schema)
-    rows = rows.where("kin <> 0").join(good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(0)))
+    rows = rows.where("size > 0").join(good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(0)))
     rows = stored(rows.groupBy("kin", "row", "lang", "size", "good").agg(F.count("*").alias("repeats")), "quality")
     groups = rows.groupBy("kin").agg(F.count("*").alias("texts"), F.sum("good").alias("good_texts")).where("texts > 1")
     rows = rows.join(groups, "kin", "left").withColumns({

@@ -204,6 +204,15 @@ def test_every_text_counts_in_the_models(spark):
     assert all(r.raw > 0 for r in counted) and sum(r.target for r in counted if r.text.startswith("twice")) == 1
 
 
+def test_blank_texts_count_in_the_quality_models(spark):
+    """Runs of blanks are n-grams as well; texts of nothing else share the weight of one text."""
+    rows = [(1, "some words between blanks"), (2, "   \n   "), (3, "\t\t\t\t"), (4, ""), (5, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    counted = {r.text: r.raw for r in quality._model_texts(table, table.where("doc_id = 1")).collect()}
+    assert set(counted) == {text for _, text in rows if text}
+    assert counted["   \n   "] == counted["\t\t\t\t"] == counted["some words between blanks"] / 2 > 0
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k, f"text {k if k % 3 else k // 30}") for k in range(1000)] + [(k, "hot") for k in range(1000, 1500)]
     rows += [(2000, None), (2001, ""), (2001, "")]
