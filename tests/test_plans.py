@@ -54,3 +54,10 @@ def test_window_statistics_run_in_small_tasks(spark, sf001):
     assert used.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
     assert used.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+@pytest.mark.parametrize("job", [
+    speeds.speed_alerts_integer_average_per_sensor,
+])
+def test_large_feeds_are_cut_into_small_tasks(spark, sf001, job):
+    assert job(spark, sf001).sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
