@@ -12,7 +12,7 @@ from eddy.operators.combine import tumbling_window_join, union_streams
 from eddy.operators.running import order_bucket, running_max_before, running_totals
 from eddy.operators.windows import sliding_sums, windowed_agg
 from eddy.plans.parsing import languages, name_detail_lines
-from eddy.sources import ID_COLUMN, read_table
+from eddy.sources import ID_COLUMN, read_table, small_tasks
 
 
 def _lang_counts(df: DataFrame, size: str, slide: str | None = None) -> DataFrame:
@@ -163,6 +163,7 @@ def feed_arrival_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     The quantiles are delays that occur: at least that part of the rows has
     the delay or less.  A feed without rows gives 0 rows and NULL quantiles.
     """
+    spark = small_tasks(spark)
     delays = []
     for name, id_col in ID_COLUMN.items():
         rows = read_table(spark, base, name).where("ts is not null").select(id_col, "ts")

@@ -59,6 +59,7 @@ def test_window_statistics_run_in_small_tasks(spark, sf001):
 @pytest.mark.parametrize("job", [
     speeds.speed_alerts_integer_average_per_sensor,
     speeds.speed_alerts_integer_average,
+    messages.feed_arrival_delay_quantiles,
 ])
 def test_large_feeds_are_cut_into_small_tasks(spark, sf001, job):
     assert job(spark, sf001).sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
