@@ -9,7 +9,7 @@ from eddy.functions import split_fields
 from eddy.operators import parse
 from eddy.operators.running import count_windows, running_totals
 from eddy.operators.windows import sliding_sums, split_session_agg, windowed_agg
-from eddy.sources import read_table
+from eddy.sources import read_table, small_tasks
 
 WORD_ORDER = ["line_id", "pos"]
 
@@ -38,7 +38,9 @@ def word_count_every_third(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _windowed_words(spark: SparkSession, base: str, size: str, slide: str | None, per_channel: bool = False):
-    toks = word_tokens(spark, base, trimmed=True)
+    # dealt out first, as a file is only cut between its row groups and a line may hold thousands of words
+    lines = read_table(small_tasks(spark), base, "word_lines").repartition("line_id")
+    toks = parse.tokens(lines, trimmed=True)
     keys = ["channel", "word"] if per_channel else ["word"]
     if slide:
         return sliding_sums(toks, keys, {"count": F.lit(1)}, size, slide)

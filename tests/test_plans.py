@@ -60,6 +60,7 @@ def test_window_statistics_run_in_small_tasks(spark, sf001):
     speeds.speed_alerts_integer_average_per_sensor,
     speeds.speed_alerts_integer_average,
     messages.feed_arrival_delay_quantiles,
+    words.sliding_word_count_per_channel,
 ])
 def test_large_feeds_are_cut_into_small_tasks(spark, sf001, job):
     assert job(spark, sf001).sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
