@@ -10,6 +10,7 @@ from eddy.sources.tables import (
     read_numbered_lines,
     read_table,
     read_table_stream,
+    sized_state,
     small_tasks,
     table_path,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "read_numbered_lines",
     "read_table",
     "read_table_stream",
+    "sized_state",
     "small_tasks",
     "table_path",
     "tuple_text",

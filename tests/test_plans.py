@@ -3,6 +3,7 @@
 import pytest
 
 from eddy.plans import messages, parsing, speeds, views, words
+from eddy.sources import sized_state
 
 BATCH = [
     parsing.numeric_line_filter, parsing.view_line_parsing, parsing.line_tokens, parsing.message_language,
@@ -64,3 +65,10 @@ def test_window_statistics_run_in_small_tasks(spark, sf001):
 ])
 def test_large_feeds_are_cut_into_small_tasks(spark, sf001, job):
     assert job(spark, sf001).sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_stream_state_has_more_parts_for_a_larger_feed(spark, scratch):
+    with open(f"{scratch}/rows.parquet", "wb") as file:
+        file.truncate(100 << 20)
+    assert int(sized_state(spark, scratch).conf.get("spark.sql.shuffle.partitions")) == 13
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
