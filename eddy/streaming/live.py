@@ -73,7 +73,7 @@ def _marks_before(spark: SparkSession, job: StreamJob, batch_id: int) -> DataFra
 
 def run_live(spark: SparkSession, rows: DataFrame, feeds: list[str], job: StreamJob,
              publish: Callable[[dict[str, DataFrame], StreamJob], None], delay_seconds: float = DELAY_SECONDS,
-             finish: bool = False, distinct: bool = True) -> None:
+             finish: bool = False, distinct: bool = True, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Admit the stream ``rows`` (``feed, id, ts, kept`` and more) and publish after each micro-batch.
 
     Rows whose ``kept`` is false only move time forward.  ``publish`` gets the
@@ -82,6 +82,8 @@ def run_live(spark: SparkSession, rows: DataFrame, feeds: list[str], job: Stream
     decides what is final.  Without ``distinct``, ``publish`` must expect rows
     again that a failed and replayed micro-batch has written twice.  The
     watermark frees all state, so the session's default store will do.
+    ``condense`` may combine the admitted rows of a micro-batch to fewer rows of
+    the same columns, each with the greatest ``id`` and ``ts`` of those it stands for.
     """
     schema = StructType([StructField(f.name, f.dataType) for f in rows.drop("kept").schema])
     drain = StreamJob(job.run_dir)
@@ -100,8 +102,13 @@ def run_live(spark: SparkSession, rows: DataFrame, feeds: list[str], job: Stream
         before = _marks_before(spark, job, batch_id)
         marked = mark_late(batch, feeds, before.collect(), delay_seconds).persist()
         kept = marked.where("kept").drop("kept")
+        in_time = kept.where(~F.col("late")).drop("late")
+        if condense:
+            in_time = condense(in_time).select(schema.names).persist()
         for feed in feeds:
-            write_batch(kept.where((F.col("feed") == feed) & ~F.col("late")).drop("late"), job.out(f"admitted/{feed}"), batch_id)
+            write_batch(in_time.where(F.col("feed") == feed), job.out(f"admitted/{feed}"), batch_id)
+        if condense:
+            in_time.unpersist()
         write_batch(kept.where("late").drop("late"), job.out("late"), batch_id)
         write_batch(_newest_marks(before.unionByName(newest(marked))), job.out("marks"), batch_id)
         marked.unpersist()

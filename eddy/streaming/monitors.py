@@ -44,17 +44,22 @@ def feed_volume(spark: SparkSession, sources: dict[str, str], job: StreamJob, de
     """
     parts = [
         with_validity(name, _feed(spark, sources, name, job)).select(
-            "feed", "id", "ts", (F.col("line").isNull() | ~F.col("valid")).alias("rejected"), F.lit(True).alias("kept"))
+            "feed", "id", "ts", F.lit(1).cast("bigint").alias("rows"),
+            F.when(F.col("line").isNull() | ~F.col("valid"), 1).otherwise(0).cast("bigint").alias("rejected"), F.lit(True).alias("kept"))
         for name in sources
     ]
+    minute_of_feed = ["feed", F.window("ts", "1 minute").alias("w")]
+    sums = [F.sum(c).alias(c) for c in ("rows", "rejected")]
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*minute_of_feed).agg(F.max("id").alias("id"), F.max("ts").alias("ts"), *sums)
 
     def publish(admitted: dict[str, DataFrame], drain: StreamJob) -> None:
-        counts = union_streams(*admitted.values()).groupBy("feed", F.window("ts", "1 minute").alias("w")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if("rejected").alias("rejected"))
+        counts = union_streams(*admitted.values()).groupBy(*minute_of_feed).agg(*sums)
         drain.file_sink(counts.select("feed", "w.start", "w.end", "rows", "rejected").toDF(
             "feed", "window_start", "window_end", "rows", "rejected"), "minutes")
 
-    run_live(spark, union_streams(*parts), list(sources), job, publish, delay_seconds, finish)
+    run_live(spark, union_streams(*parts), list(sources), job, publish, delay_seconds, finish, condense=by_minute)
     late = late_rows(spark, job, "feed STRING, ts TIMESTAMP").groupBy(
         "feed", F.date_trunc("minute", "ts").alias("window_start")).agg(F.count(F.lit(1)).alias("late_rows"))
     closed = spark.read.schema(MINUTE_SCHEMA).parquet(job.out("minutes")).drop("window_end")

@@ -74,6 +74,14 @@ def test_minutes_close_once(spark, sf001, scratch):
     assert published[0] and published[0] < published[1] < published[2]
 
 
+def test_minutes_keep_one_row_for_each_micro_batch(spark, sf001, scratch):
+    """Rows are added up before they enter the state, which so grows with the minutes and not with the feed."""
+    job = StreamJob(scratch)
+    rows = monitors.feed_volume(spark, {"speed_readings": f"{sf001}/speed_readings.parquet"}, job, finish=True)
+    admitted = spark.read.option("recursiveFileLookup", "true").parquet(job.out("admitted/speed_readings")).where("id is not null")
+    assert admitted.count() == rows.where("rows > 0").count()
+
+
 def test_lines_without_counterpart(spark, sf001, scratch):
     names = ["salary_lines", "dept_lines"]
     groups = defaultdict(list)
