feed_volume_monitor: read each feed once for every micro-batch

Symptom: feed_volume_monitor parsed, shuffled and sorted every feed three times to find late rows.
Evidence: Over 0.12 GB three stages each scanned all 6,365,360 rows: one for the rows and two for the newest times of earlier id ranges. Rows read 19,128,367, shuffle 367 MB.
Fix: running_max_before can persist its rows once they are sorted and takes the newest times from there; live jobs persist these instead of the finished rows. Each feed has an order of its own, so rows no longer carry their feed and id twice through the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3333 -> 2457 s, shuffle 3.66 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 6.45 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 805 -> 101 MB; at 6 GB of input CPU 8116 -> 5126 s, shuffle 21.98 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 35.63 -> 38.58 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 839 -> 268 MB; with hot keys, at 1 GB of input CPU 3163 -> 2497 s, shuffle 3.66 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 6.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 805 -> 101 MB.

@@ -20,7 +20,7 @@ broadcasts it when its measured size allows and shuffles it otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,38 +192,47 @@ def running_max_before(
     bucket: Column | None = None,
     out: str = "high_mark",
     unique: bool = False,
+    keys: Sequence[str] = (),
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add the greatest ``value`` over rows strictly earlier in ``order_col``.
 
-    One global order, split into order-range buckets: a window inside each
-    bucket plus the maximum of all earlier buckets (a per-bucket table whose
-    prefix maxima are taken within groups of buckets and across groups).  Rows equal in ``order_col`` must be one row;
-    with ``unique`` such identical copies are dropped here, where they sit
-    next to each other, instead of by a shuffle of their own.  NULL for the
-    first row.
+    One global order, or one for each of ``keys``, which hold no NULL.  It is
+    split into order-range buckets: a window inside each bucket plus the
+    maximum of all earlier buckets (a per-bucket table whose prefix maxima are
+    taken within groups of buckets and across groups).  Rows equal in
+    ``order_col`` must be one row; with ``unique`` such identical copies are
+    dropped here, where they sit next to each other, instead of by a shuffle
+    of their own.  NULL for the first row.
+
+    The rows are needed for both steps, and by each user of the result.
+    ``keep`` may persist them after the first step, so that ``df`` is read and
+    sorted once; it also gets the table of earlier buckets.
     """
     b = bucket if bucket is not None else order_bucket(order_col)
-    w_order = Window.partitionBy("__b").orderBy(order_col)
+    keys = list(keys)
+    part = ["__b", *keys]
+    w_order = Window.partitionBy(*part).orderBy(order_col)
     w_local = w_order.rowsBetween(Window.unboundedPreceding, -1)
     staged = df.withColumn("__b", b)
     if unique:
         copy = F.coalesce(F.lag(order_col).over(w_order) == F.col(order_col), F.lit(False))
         staged = staged.withColumn("__copy", copy).where(~F.col("__copy")).drop("__copy")
-    staged = staged.withColumn("__lm", F.max(value).over(w_local))
+    staged = keep(staged.withColumn("__lm", F.max(value).over(w_local)))
     # Maxima of earlier buckets, in two levels so no single task scans every
     # bucket: inside groups of 1024 buckets, then across the groups.
-    per_bucket = staged.groupBy("__b").agg(F.max(value).alias("__bm")).withColumn(
+    per_bucket = staged.groupBy(*part).agg(F.max(value).alias("__bm")).withColumn(
         "__sb", F.floor(F.col("__b") / F.lit(1024)).cast("bigint")
     )
-    w_in = Window.partitionBy("__sb").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    w_groups = Window.orderBy("__sb").rowsBetween(Window.unboundedPreceding, -1)
-    group_prefix = per_bucket.groupBy("__sb").agg(F.max("__bm").alias("__gm")).select(
-        "__sb", F.max("__gm").over(w_groups).alias("__go")
+    w_in = Window.partitionBy("__sb", *keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    w_groups = Window.partitionBy(*keys).orderBy("__sb").rowsBetween(Window.unboundedPreceding, -1)
+    group_prefix = per_bucket.groupBy("__sb", *keys).agg(F.max("__bm").alias("__gm")).select(
+        "__sb", *keys, F.max("__gm").over(w_groups).alias("__go")
     )
-    offsets = (
-        per_bucket.select("__b", "__sb", F.max("__bm").over(w_in).alias("__io"))
-        .join(group_prefix, "__sb")
-        .select("__b", F.greatest("__io", "__go").alias("__om"))
+    offsets = keep(
+        per_bucket.select(*part, "__sb", F.max("__bm").over(w_in).alias("__io"))
+        .join(group_prefix, ["__sb", *keys])
+        .select(*part, F.greatest("__io", "__go").alias("__om"))
     )
-    out_df = staged.join(offsets, "__b", "left")
+    out_df = staged.join(offsets, part, "left")
     return out_df.withColumn(out, F.greatest(F.col("__lm"), F.col("__om"))).drop("__b", "__lm", "__om")

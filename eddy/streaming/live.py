@@ -16,7 +16,8 @@ closed and published, and rows that come later are not read.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,24 @@ MARKS = "feed STRING, newest_id BIGINT, newest_us BIGINT"
 END = datetime.datetime(9999, 1, 1, tzinfo=datetime.timezone.utc)
 
 
-def mark_late(rows: DataFrame, feeds: list[str], marks: list, delay_seconds: float) -> DataFrame:
+@contextmanager
+def kept_until_done() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that persists what it is given until the block ends."""
+    with ExitStack() as stack:
+        def keep(rows: DataFrame) -> DataFrame:
+            stack.callback(rows.persist().unpersist)
+            return rows
+
+        yield keep
+
+
+def mark_late(rows: DataFrame, feeds: list[str], marks: list, delay_seconds: float,
+              keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each new row of ``feed, id, ts`` once, with ``late``; rows without a time are dropped.
 
     ``marks`` holds the newest id and time that each feed had before; rows up
-    to that id are copies.
+    to that id are copies.  ``keep`` persists the rows, so that ``rows`` is
+    read once however often the result is used.
     """
     def known(value: str, default: int) -> F.Column:
         pairs = [F.lit(x) for m in marks if m[value] is not None for x in (m["feed"], m[value])]
@@ -44,16 +58,11 @@ def mark_late(rows: DataFrame, feeds: list[str], marks: list, delay_seconds: flo
         return F.coalesce(found, F.lit(default))
 
     lowest = -(1 << 62)
-    number = F.element_at(F.create_map(*[F.lit(x) for k, f in enumerate(sorted(feeds)) for x in (f, k)]), F.col("feed"))
     fresh = rows.where(F.col("ts").isNotNull() & (F.col("id") > known("newest_id", lowest)))
-    # feeds follow each other in one order; the newest time so far is that of the last feed seen, the row's own or one before
-    placed = fresh.withColumn("__at", F.struct("feed", "id")).withColumn("__seen", F.struct("feed", F.unix_micros("ts").alias("us")))
-    bucket = number.cast("bigint") * (1 << 48) + F.floor(F.col("id") / (1 << 14)).cast("bigint")
-    marked = running_max_before(placed, "__at", "__seen", bucket=bucket, unique=True)
-    here = F.when(F.col("high_mark.feed") == F.col("feed"), F.col("high_mark.us"))
-    mark = F.greatest(here, known("newest_us", lowest))
+    marked = running_max_before(fresh, "id", "ts", unique=True, keys=["feed"] if len(feeds) > 1 else [], keep=keep)
+    mark = F.greatest(F.unix_micros("high_mark"), known("newest_us", lowest))
     late = F.unix_micros("ts") < mark - int(delay_seconds * 1e6)
-    return marked.withColumn("late", late).drop("__at", "__seen", "high_mark")
+    return marked.withColumn("late", late).drop("high_mark")
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -100,18 +109,16 @@ def run_live(spark: SparkSession, rows: DataFrame, feeds: list[str], job: Stream
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         before = _marks_before(spark, job, batch_id)
-        marked = mark_late(batch, feeds, before.collect(), delay_seconds).persist()
-        kept = marked.where("kept").drop("kept")
-        in_time = kept.where(~F.col("late")).drop("late")
-        if condense:
-            in_time = condense(in_time).select(schema.names).persist()
-        for feed in feeds:
-            write_batch(in_time.where(F.col("feed") == feed), job.out(f"admitted/{feed}"), batch_id)
-        if condense:
-            in_time.unpersist()
-        write_batch(kept.where("late").drop("late"), job.out("late"), batch_id)
-        write_batch(_newest_marks(before.unionByName(newest(marked))), job.out("marks"), batch_id)
-        marked.unpersist()
+        with kept_until_done() as keep:
+            marked = mark_late(batch, feeds, before.collect(), delay_seconds, keep)
+            kept = marked.where("kept").drop("kept")
+            in_time = kept.where(~F.col("late")).drop("late")
+            if condense:
+                in_time = keep(condense(in_time).select(schema.names))
+            for feed in feeds:
+                write_batch(in_time.where(F.col("feed") == feed), job.out(f"admitted/{feed}"), batch_id)
+            write_batch(kept.where("late").drop("late"), job.out("late"), batch_id)
+            write_batch(_newest_marks(before.unionByName(newest(marked))), job.out("marks"), batch_id)
         publish({feed: admitted(feed) for feed in feeds}, drain)
 
     job.batches(rows, "admission", admit, mode="append")

@@ -21,7 +21,7 @@ from eddy.operators.running import time_bucket
 from eddy.sources import read_feed_stream, read_table, table_path
 from eddy.streaming.in_order import InOrder
 from eddy.streaming.jobs import StreamJob, keep_state_on_disk
-from eddy.streaming.live import DELAY_SECONDS, mark_late, newest, run_live
+from eddy.streaming.live import DELAY_SECONDS, kept_until_done, mark_late, newest, run_live
 from eddy.streaming.runner import new_run_dir, read_batches, write_batch
 
 FEED = "speed_readings"
@@ -73,23 +73,23 @@ def record_history(spark: SparkSession, history: DataFrame, job: StreamJob, dela
 
     Readings that live ones could still precede are handed to the stream.
     """
-    marked = mark_late(_readings(history), [FEED], [], delay_seconds).persist()
-    marks = newest(marked)
-    limit = marks.select("newest_us").collect()
-    kept = marked.where("kept").drop("kept")
-    fine = kept.where("not late").drop("late")
-    settled = F.unix_micros("ts") < (limit[0][0] if limit else 0) - int(delay_seconds * 1e6)
-    past = fine.where(settled).withColumnRenamed("id", "reading_id")
-    order, ranges = ["ts", "reading_id"], time_bucket("ts", span_seconds=60)
-    alerts = threshold_alerts(past, ["sensor_id"], order, threshold=threshold, bucket=ranges).where("exceeded")
-    write_batch(alerts.select("sensor_id", "reading_id", "ts", "speed", "prior_count", "prior_avg"), job.out("recorded"), -1)
-    state = alert_state(past, ["sensor_id"], order, threshold=threshold, bucket=ranges)
-    write_batch(state.select("sensor_id", F.col("open_count").alias("readings"),
-                             (F.col("open_avg") * F.col("open_count")).alias("total")), job.out("segments"), -1)
-    write_batch(fine.where(~settled), job.out(f"admitted/{FEED}"), -1)
-    write_batch(kept.where("late").drop("late"), job.out("late"), -1)
-    write_batch(marks, job.out("marks"), -1)  # last, as it tells that history is complete
-    marked.unpersist()
+    with kept_until_done() as keep:
+        marked = mark_late(_readings(history), [FEED], [], delay_seconds, keep)
+        marks = newest(marked)
+        limit = marks.select("newest_us").collect()
+        kept = marked.where("kept").drop("kept")
+        fine = kept.where("not late").drop("late")
+        settled = F.unix_micros("ts") < (limit[0][0] if limit else 0) - int(delay_seconds * 1e6)
+        past = fine.where(settled).withColumnRenamed("id", "reading_id")
+        order, ranges = ["ts", "reading_id"], time_bucket("ts", span_seconds=60)
+        alerts = threshold_alerts(past, ["sensor_id"], order, threshold=threshold, bucket=ranges).where("exceeded")
+        write_batch(alerts.select("sensor_id", "reading_id", "ts", "speed", "prior_count", "prior_avg"), job.out("recorded"), -1)
+        state = alert_state(past, ["sensor_id"], order, threshold=threshold, bucket=ranges)
+        write_batch(state.select("sensor_id", F.col("open_count").alias("readings"),
+                                 (F.col("open_avg") * F.col("open_count")).alias("total")), job.out("segments"), -1)
+        write_batch(fine.where(~settled), job.out(f"admitted/{FEED}"), -1)
+        write_batch(kept.where("late").drop("late"), job.out("late"), -1)
+        write_batch(marks, job.out("marks"), -1)  # last, as it tells that history is complete
 
 
 def live_speed_alerts(spark: SparkSession, source: str, job: StreamJob, history: DataFrame | None = None,

@@ -300,3 +300,15 @@ def test_high_mark_across_bucket_groups(spark, sf001):
     small = running_max_before(rows, "reading_id", "ts", bucket=order_bucket("reading_id", 7), unique=True)
     big = running_max_before(rows, "reading_id", "ts", unique=True)
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in big.collect())
+
+
+def test_high_marks_of_each_key(spark):
+    """Every key has an order of its own; rows that come twice count once."""
+    from eddy.operators.running import order_bucket, running_max_before
+
+    values = {"a": [5, None, 3, 9, 1, 9, 2], "b": [1, 7, None, 2, 8, 0, 3]}
+    rows = [(key, k, v) for key in values for k, v in enumerate(values[key])]
+    df = spark.createDataFrame(rows + rows[3:9], "key STRING, id BIGINT, v BIGINT")
+    got = running_max_before(df, "id", "v", bucket=order_bucket("id", 2), unique=True, keys=["key"]).collect()
+    want = [(key, k, v, max((x for x in values[key][:k] if x is not None), default=None)) for key, k, v in rows]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)

@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from brute import alerts, java_double, java_split
 from eddy.plans import messages
@@ -82,6 +83,24 @@ def test_minutes_keep_one_row_for_each_micro_batch(spark, sf001, scratch):
     assert admitted.count() == rows.where("rows > 0").count()
 
 
+@pytest.mark.parametrize("module,run", [
+    (monitors, lambda spark, path, job: monitors.feed_volume(spark, {"speed_readings": path}, job)),
+    (live_alerts, live_alerts.live_speed_alerts)], ids=["minutes", "alerts"])
+def test_each_row_is_read_once(spark, sf001, scratch, monkeypatch, module, run):
+    """However often a micro-batch is used, its feed is not read again."""
+    seen, read = spark.sparkContext.accumulator(0), module.read_feed_stream
+
+    @F.udf("boolean")
+    def count(_):
+        seen.add(1)
+        return True
+
+    monkeypatch.setattr(module, "read_feed_stream", lambda *args: read(*args).where(count("reading_id")))
+    path = table_path(sf001, "speed_readings")
+    run(spark, path, StreamJob(scratch))
+    assert 0 < seen.value <= spark.read.parquet(path).count()
+
+
 def test_lines_without_counterpart(spark, sf001, scratch):
     names = ["salary_lines", "dept_lines"]
     groups = defaultdict(list)
