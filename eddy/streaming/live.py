live_speed_alerts: sort recorded readings once for alerts and state

Symptom: Starting live_speed_alerts from recorded history shuffled and sorted the same readings five times: three times for the alerts, twice for each sensor's open segment.
Evidence: Event log of a check run over 0.033 GB, second large run: shuffle 314 MB with 14,355,214 rows, JVM CPU 128 s; the stages that order the history repeat each other.
Fix: threshold_alerts can persist the ordered readings with their running values, and alert_state takes them from there. Persisted rows are stored before their first use, so that executors don't compute the same part twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1925 -> 1729 s, shuffle 2.75 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 6.89 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 6580 -> 4295 s, shuffle 14.28 -> 4.54 GB, spill 0.65 -> 0.00 GB, read 34.85 -> 36.87 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 839 -> 168 MB; with hot keys, at 1 GB of input CPU 2167 -> 1643 s, shuffle 2.71 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 6.84 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -39,6 +39,7 @@ def kept_until_done() -> Iterator[Callable[[DataFrame], DataFrame]]:
     with ExitStack() as stack:
         def keep(rows: DataFrame) -> DataFrame:
             stack.callback(rows.persist().unpersist)
+            rows.count()  # a plan that uses them several times at once would compute them on several executors
             return rows
 
         yield keep

@@ -82,7 +82,7 @@ def record_history(spark: SparkSession, history: DataFrame, job: StreamJob, dela
         settled = F.unix_micros("ts") < (limit[0][0] if limit else 0) - int(delay_seconds * 1e6)
         past = fine.where(settled).withColumnRenamed("id", "reading_id")
         order, ranges = ["ts", "reading_id"], time_bucket("ts", span_seconds=60)
-        alerts = threshold_alerts(past, ["sensor_id"], order, threshold=threshold, bucket=ranges).where("exceeded")
+        alerts = threshold_alerts(past, ["sensor_id"], order, threshold=threshold, bucket=ranges, keep=keep).where("exceeded")
         write_batch(alerts.select("sensor_id", "reading_id", "ts", "speed", "prior_count", "prior_avg"), job.out("recorded"), -1)
         state = alert_state(past, ["sensor_id"], order, threshold=threshold, bucket=ranges)
         write_batch(state.select("sensor_id", F.col("open_count").alias("readings"),

@@ -312,3 +312,19 @@ def test_high_marks_of_each_key(spark):
     got = running_max_before(df, "id", "v", bucket=order_bucket("id", 2), unique=True, keys=["key"]).collect()
     want = [(key, k, v, max((x for x in values[key][:k] if x is not None), default=None)) for key, k, v in rows]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_alerts_and_state_share_one_pass(spark):
+    """A kept pass over the readings serves the alerts and the state after them, with the same results."""
+    from eddy.operators.alerts import alert_state, threshold_alerts
+    from eddy.streaming.live import kept_until_done
+
+    rows = [(None if k % 5 == 0 else k % 3, k, float("nan") if k % 11 == 0 else float(k * 37 % 90)) for k in range(300)]
+    df = spark.createDataFrame(rows, "sensor_id BIGINT, reading_id BIGINT, speed DOUBLE")
+    args = df, ["sensor_id"], ["reading_id"]
+    want = [sorted(map(str, f(*args).collect())) for f in (threshold_alerts, alert_state)]
+    with kept_until_done() as keep:
+        alerts, state = threshold_alerts(*args, keep=keep), alert_state(*args)
+        assert "InMemoryTableScan" in state._jdf.queryExecution().executedPlan().toString()
+        assert [sorted(map(str, f.collect())) for f in (alerts, state)] == want
+    assert "InMemoryTableScan" not in alert_state(*args)._jdf.queryExecution().executedPlan().toString()
