@@ -117,12 +117,15 @@ def reconciled_staff_lines(spark: SparkSession, sources: dict[str, str], job: St
 
 def unmatched_staff_lines(reconciled: DataFrame) -> DataFrame:
     """The lines of :func:`reconciled_staff_lines` that found no counterpart."""
-    def alone(kind: str, other: str) -> DataFrame:
-        return reconciled.where(F.col(f"{other}_line_id").isNull()).select(
-            F.lit(f"{kind}_lines").alias("feed"), F.col(f"{kind}_line_id").alias("line_id"), "window_start", "window_end",
-            "name", F.col(kind).alias("detail"))
+    salary = F.col("dept_line_id").isNull()
 
-    return alone("salary", "dept").unionByName(alone("dept", "salary"))
+    def own(of_salary: F.Column, of_dept: F.Column) -> F.Column:
+        return F.when(salary, of_salary).otherwise(of_dept)
+
+    return reconciled.where(salary | F.col("salary_line_id").isNull()).select(
+        own(F.lit("salary_lines"), F.lit("dept_lines")).alias("feed"),
+        own(F.col("salary_line_id"), F.col("dept_line_id")).alias("line_id"), "window_start", "window_end",
+        "name", own(F.col("salary"), F.col("dept")).alias("detail"))
 
 
 def unmatched_staff_lines_query(spark: SparkSession, base: str) -> DataFrame:

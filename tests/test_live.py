@@ -118,6 +118,19 @@ def test_lines_without_counterpart(spark, sf001, scratch):
     assert sorted(map(tuple, monitors.unmatched_staff_lines(reconciled).collect()), key=str) == sorted(alone, key=str)
 
 
+def test_lines_left_alone_are_read_once(spark, scratch):
+    """One pass over the reconciled lines finds those of both feeds, also with empty or missing details."""
+    start = datetime.datetime(2026, 6, 1, 8)
+    span = (start, start + MINUTE / 2)
+    rows = [(*span, "ann", 1, "10", 2, "x"), (*span, "bob", 3, "", None, None), (*span, None, None, None, 4, None)]
+    path = os.path.join(scratch, "reconciled")
+    spark.createDataFrame(rows, monitors.RECONCILED_SCHEMA).write.parquet(path)
+    alone = monitors.unmatched_staff_lines(spark.read.schema(monitors.RECONCILED_SCHEMA).parquet(path))
+    assert alone._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    got = sorted(map(tuple, alone.collect()), key=str)
+    assert got == [("dept_lines", 4, *span, None, None), ("salary_lines", 3, *span, "bob", "")]
+
+
 def sessions_of(rows):
     """Cut one user's sorted views where the silence is longer than the gap."""
     cuts = [0, *(k for k in range(1, len(rows)) if rows[k][0] - rows[k - 1][0] > GAP), len(rows)]
